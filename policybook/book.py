@@ -1,11 +1,16 @@
 """The book: the four stored tables as one immutable bundle of DataFrames.
 
-A table is a set of Parquet folders already written plus, optionally, rows not yet
-written.  Appending rows to a table therefore never copies what is stored: the new
-version lists the old folders and one new folder.  Removing rows rewrites the table.
+A stored table is a list of segments.  A segment is a set of Parquet folders of rows
+plus the folders of keys removed from those rows since they were written.  Appending
+rows adds a segment; removing rows (a cancelled sale) writes only the removed keys.
+A change therefore costs what it changes, not the size of the table, and every
+earlier version stays readable.  ``compact`` rewrites a table as one clean segment
+when the removal lists grow long.
+
 A written book version is a folder holding a small manifest (``_book.parquet``) that
-names each table's folders and the next free ids, so later runs continue numbering
-where earlier runs stopped.
+names each table's segments and the next free ids, so later runs continue numbering
+where earlier runs stopped.  A plain folder of ``<table>.parquet`` extracts also
+opens as a book.
 """
 
 from __future__ import annotations
@@ -14,20 +19,36 @@ from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-from policybook.schema import AGENTS, BOOK_TABLES, CLIENTS, POLICY, SALES, SCHEMAS
+from policybook.schema import BOOK_TABLES, KEYS, SCHEMAS
 from policybook.session import path_exists
 
 MANIFEST = "_book.parquet"
+MANIFEST_SCHEMA = "table_name string, segment int, paths array<string>, removed array<string>, next_id bigint"
+
+
+@dataclass(frozen=True)
+class Segment:
+    """Rows written in ``paths``, less the keys listed in the ``removed`` folders."""
+
+    paths: tuple[str, ...]
+    removed: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """Rows of one table: folders already written, plus rows pending a write."""
+    """A table: written segments, plus rows and removed keys pending a write."""
 
-    paths: tuple[str, ...] = ()
+    segments: tuple[Segment, ...] = ()
     pending: DataFrame | None = None
+    pending_removed: DataFrame | None = None
+
+
+def _union(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
 
 
 @dataclass(frozen=True)
@@ -36,47 +57,68 @@ class Book:
     tables: dict[str, StoredTable]
     next_ids: dict[str, int] = field(default_factory=dict)
 
+    def _keys(self, table: str, paths: tuple[str, ...]) -> DataFrame:
+        key = KEYS[table]
+        return self.spark.read.schema(f"{key} bigint").parquet(*paths)
+
     def df(self, table: str) -> DataFrame:
         stored = self.tables[table]
+        key = KEYS[table]
         parts = []
-        if stored.paths:
-            parts.append(self.spark.read.schema(SCHEMAS[table]).parquet(*stored.paths))
+        for seg in stored.segments:
+            rows = self.spark.read.schema(SCHEMAS[table]).parquet(*seg.paths)
+            removed = [self._keys(table, seg.removed)] if seg.removed else []
+            if stored.pending_removed is not None:
+                removed.append(stored.pending_removed.select(key))
+            if removed:
+                rows = rows.join(_union(removed), key, "left_anti")
+            parts.append(rows)
         if stored.pending is not None:
             parts.append(stored.pending.select(*SCHEMAS[table].fieldNames()))
         if not parts:
             return self.spark.createDataFrame([], SCHEMAS[table])
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        return _union(parts)
 
     @property
     def policy(self) -> DataFrame:
-        return self.df(POLICY)
+        return self.df("policy_catalog")
 
     @property
     def agents(self) -> DataFrame:
-        return self.df(AGENTS)
+        return self.df("agents")
 
     @property
     def clients(self) -> DataFrame:
-        return self.df(CLIENTS)
+        return self.df("policyholders")
 
     @property
     def sales(self) -> DataFrame:
-        return self.df(SALES)
+        return self.df("policies_sold")
+
+    def _with(self, table: str, stored: StoredTable) -> "Book":
+        return replace(self, tables={**self.tables, table: stored})
 
     def append(self, table: str, rows: DataFrame) -> "Book":
-        """A new book whose ``table`` also holds ``rows``; stored folders are reused."""
+        """A new book whose ``table`` also holds ``rows``; stored segments are reused."""
         stored = self.tables[table]
         rows = rows.select(*SCHEMAS[table].fieldNames())
         pending = rows if stored.pending is None else stored.pending.unionByName(rows)
-        return replace(self, tables={**self.tables, table: StoredTable(stored.paths, pending)})
+        return self._with(table, replace(stored, pending=pending))
+
+    def remove(self, table: str, keys: DataFrame) -> "Book":
+        """A new book without the rows (all copies) whose key is in ``keys``."""
+        stored = self.tables[table]
+        key = KEYS[table]
+        keys = keys.select(F.col(key).cast("long").alias(key)).where(F.col(key).isNotNull())
+        pending = stored.pending
+        if pending is not None:
+            pending = pending.join(keys, key, "left_anti")
+        removed = keys if stored.pending_removed is None else stored.pending_removed.unionByName(keys)
+        return self._with(table, StoredTable(stored.segments, pending, removed))
 
     def rewrite(self, table: str, rows: DataFrame) -> "Book":
         """A new book whose ``table`` holds exactly ``rows``."""
-        rows = rows.select(*SCHEMAS[table].fieldNames())
-        return replace(self, tables={**self.tables, table: StoredTable((), rows)})
+        return self._with(table, StoredTable((), rows.select(*SCHEMAS[table].fieldNames())))
 
     def with_next_ids(self, next_ids: dict[str, int]) -> "Book":
         return replace(self, next_ids={**self.next_ids, **next_ids})
@@ -94,19 +136,21 @@ def table_path(folder: str, table: str) -> str:
 def read_book(spark: SparkSession, folder: str) -> Book:
     """Open a book: a written version (with a manifest) or a folder of table extracts."""
     manifest = f"{folder.rstrip('/')}/{MANIFEST}"
-    try:
-        rows = spark.read.parquet(manifest).collect() if path_exists(spark, manifest) else []
-    except AnalysisException:
-        rows = []
-    if rows:
-        tables = {r["table_name"]: StoredTable(tuple(r["paths"])) for r in rows}
-        next_ids = {r["table_name"]: r["next_id"] for r in rows if r["next_id"] is not None}
-        return Book(spark, {t: tables.get(t, StoredTable()) for t in BOOK_TABLES}, next_ids)
-    return Book(spark, {t: StoredTable((table_path(folder, t),)) for t in BOOK_TABLES})
+    if path_exists(spark, manifest):
+        rows = spark.read.parquet(manifest).orderBy("table_name", "segment").collect()
+        segments: dict[str, list[Segment]] = {t: [] for t in BOOK_TABLES}
+        next_ids: dict[str, int] = {}
+        for r in rows:
+            if r["paths"]:
+                segments[r["table_name"]].append(Segment(tuple(r["paths"]), tuple(r["removed"] or ())))
+            if r["next_id"] is not None:
+                next_ids[r["table_name"]] = r["next_id"]
+        return Book(spark, {t: StoredTable(tuple(segments[t])) for t in BOOK_TABLES}, next_ids)
+    return Book(spark, {t: StoredTable((Segment((table_path(folder, t),)),)) for t in BOOK_TABLES})
 
 
 def write_book(book: Book, folder: str) -> Book:
-    """Write pending rows into ``folder`` and a manifest naming every table's folders.
+    """Write pending rows and removed keys into ``folder``, plus a manifest of every segment.
 
     The folder must be new; folders of earlier versions are referenced, not copied,
     so the previous version stays intact and readable.
@@ -115,22 +159,32 @@ def write_book(book: Book, folder: str) -> Book:
     tables: dict[str, StoredTable] = {}
     for t in BOOK_TABLES:
         stored = book.tables[t]
-        paths = stored.paths
+        segments = list(stored.segments)
+        if stored.pending_removed is not None and segments:
+            target = f"{folder.rstrip('/')}/{t}.removed.parquet"
+            stored.pending_removed.select(KEYS[t]).distinct().write.mode("errorifexists").parquet(target)
+            segments = [Segment(s.paths, s.removed + (target,)) for s in segments]
         if stored.pending is not None:
             target = table_path(folder, t)
             stored.pending.select(*SCHEMAS[t].fieldNames()).write.mode("errorifexists").parquet(target)
-            paths = paths + (target,)
-        tables[t] = StoredTable(paths)
-    rows = [(t, list(tables[t].paths), book.next_ids.get(t)) for t in BOOK_TABLES]
-    (
-        spark.createDataFrame(rows, "table_name string, paths array<string>, next_id bigint")
-        .coalesce(1)
-        .write.mode("errorifexists")
-        .parquet(f"{folder.rstrip('/')}/{MANIFEST}")
+            segments.append(Segment((target,)))
+        tables[t] = StoredTable(tuple(segments))
+    rows = []
+    for t in BOOK_TABLES:
+        segs = tables[t].segments or (Segment(()),)
+        for i, s in enumerate(segs):
+            rows.append((t, i, list(s.paths), list(s.removed), book.next_ids.get(t) if i == 0 else None))
+    spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(
+        f"{folder.rstrip('/')}/{MANIFEST}"
     )
     return Book(spark, tables, dict(book.next_ids))
 
 
+def compact(book: Book, table: str) -> Book:
+    """A book whose ``table`` is rewritten as one segment when next written."""
+    return book.rewrite(table, book.df(table))
+
+
 def book_from_frames(spark: SparkSession, frames: dict[str, DataFrame], next_ids: dict[str, int] | None = None) -> Book:
     """A book over in-memory DataFrames (all rows pending a write)."""
     tables = {}
@@ -140,17 +194,3 @@ def book_from_frames(spark: SparkSession, frames: dict[str, DataFrame], next_ids
             df = spark.createDataFrame([], SCHEMAS[t])
         tables[t] = StoredTable((), df.select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS[t].fields]))
     return Book(spark, tables, dict(next_ids or {}))
-
-
-__all__ = [
-    "AGENTS",
-    "CLIENTS",
-    "POLICY",
-    "SALES",
-    "Book",
-    "StoredTable",
-    "book_from_frames",
-    "read_book",
-    "table_path",
-    "write_book",
-]

@@ -55,7 +55,7 @@ def parse_zip(c: Column | str) -> Column:
 def parse_date(c: Column | str) -> Column:
     """Year-month-day text to a date; impossible calendar dates give NULL."""
     t = clean(c)
-    return F.when(t.rlike(YEAR_MONTH_DAY), F.try_to_date(t, F.lit("yyyy-M-d")))
+    return F.when(t.rlike(YEAR_MONTH_DAY), F.try_to_date(t, "yyyy-M-d"))
 
 
 def parse_amount(c: Column | str, dtype: T.DecimalType = AMOUNT_TYPE) -> Column:
