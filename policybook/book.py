@@ -116,6 +116,11 @@ class Book:
         removed = keys if stored.pending_removed is None else stored.pending_removed.unionByName(keys)
         return self._with(table, StoredTable(stored.segments, pending, removed))
 
+    def with_segment(self, table: str, paths: tuple[str, ...]) -> "Book":
+        """A new book whose ``table`` also holds the rows already written in ``paths``."""
+        stored = self.tables[table]
+        return self._with(table, replace(stored, segments=stored.segments + (Segment(tuple(paths)),)))
+
     def rewrite(self, table: str, rows: DataFrame) -> "Book":
         """A new book whose ``table`` holds exactly ``rows``."""
         return self._with(table, StoredTable((), rows.select(*SCHEMAS[table].fieldNames())))
@@ -149,11 +154,12 @@ def read_book(spark: SparkSession, folder: str) -> Book:
     return Book(spark, {t: StoredTable((Segment((table_path(folder, t),)),)) for t in BOOK_TABLES})
 
 
-def write_book(book: Book, folder: str) -> Book:
+def write_book(book: Book, folder: str, mode: str = "errorifexists") -> Book:
     """Write pending rows and removed keys into ``folder``, plus a manifest of every segment.
 
-    The folder must be new; folders of earlier versions are referenced, not copied,
-    so the previous version stays intact and readable.
+    The folder should be new; folders of earlier versions are referenced, not copied,
+    so the previous version stays intact and readable.  ``mode="overwrite"`` lets a
+    replayed step rewrite the same version with the same content.
     """
     spark = book.spark
     tables: dict[str, StoredTable] = {}
@@ -162,11 +168,11 @@ def write_book(book: Book, folder: str) -> Book:
         segments = list(stored.segments)
         if stored.pending_removed is not None and segments:
             target = f"{folder.rstrip('/')}/{t}.removed.parquet"
-            stored.pending_removed.select(KEYS[t]).distinct().write.mode("errorifexists").parquet(target)
+            stored.pending_removed.select(KEYS[t]).distinct().write.mode(mode).parquet(target)
             segments = [Segment(s.paths, s.removed + (target,)) for s in segments]
         if stored.pending is not None:
             target = table_path(folder, t)
-            stored.pending.select(*SCHEMAS[t].fieldNames()).write.mode("errorifexists").parquet(target)
+            stored.pending.select(*SCHEMAS[t].fieldNames()).write.mode(mode).parquet(target)
             segments.append(Segment((target,)))
         tables[t] = StoredTable(tuple(segments))
     rows = []
@@ -174,7 +180,7 @@ def write_book(book: Book, folder: str) -> Book:
         segs = tables[t].segments or (Segment(()),)
         for i, s in enumerate(segs):
             rows.append((t, i, list(s.paths), list(s.removed), book.next_ids.get(t) if i == 0 else None))
-    spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(
+    spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode(mode).parquet(
         f"{folder.rstrip('/')}/{MANIFEST}"
     )
     return Book(spark, tables, dict(book.next_ids))
