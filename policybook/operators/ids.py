@@ -47,18 +47,18 @@ def rank_in_order(
     ranged = (
         df.repartitionByRange(n, *cols)
         .sortWithinPartitions(*cols)
-        .withColumn("_part", part)
-        .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), _PARTITION_SHIFT))
+        .withColumn("__rank_part", part)
+        .withColumn("__rank_pos", F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), _PARTITION_SHIFT))
         .checkpoint(eager=True)
     )
-    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    sizes = ranged.groupBy("__rank_part").agg(F.count(F.lit(1)).alias("__rank_n"))
+    before = Window.orderBy("__rank_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("__rank_part", F.coalesce(F.sum("__rank_n").over(before), F.lit(0)).alias("__rank_off"))
     # One row per range partition: a size fixed by the partition count, not by the data.
     return (
-        ranged.join(F.broadcast(offsets), "_part")
-        .withColumn(name, F.col("_off") + F.col("_pos"))
-        .drop("_part", "_pos", "_off")
+        ranged.join(F.broadcast(offsets), "__rank_part")
+        .withColumn(name, F.col("__rank_off") + F.col("__rank_pos"))
+        .drop("__rank_part", "__rank_pos", "__rank_off")
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from policybook.operators import sql
-from policybook.plans import changes, jobs, storage, streams
+from policybook.plans import analytics, changes, jobs, storage, streams
 from tests.conftest import rows_of, same_rows, sql_rows
 
 NAMES = sql.names()
@@ -15,5 +15,5 @@ NAMES = sql.names()
 @pytest.mark.parametrize("where", ["small", "odd"])
 def test_job_matches_sql(spark, request, where, name):
     folder = request.getfixturevalue(where)
-    job = getattr(jobs, name, None) or getattr(changes, name, None) or getattr(storage, name, None) or getattr(streams, name)
+    job = getattr(jobs, name, None) or getattr(changes, name, None) or getattr(storage, name, None) or getattr(streams, name, None) or getattr(analytics, name)
     same_rows(rows_of(job(spark, folder)), sql_rows(folder, sql.statement(name)))
