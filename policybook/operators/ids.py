@@ -8,9 +8,9 @@ sizes of the earlier partitions - one small number per partition - are added.  T
 result is the row's 0-based rank in the total order, whatever the input partitioning.
 
 Range bounds come from sampling, so two evaluations of the same plan may cut the
-ranges differently.  The partition id and position are therefore frozen with a
-reliable checkpoint (in the session's shared checkpoint folder) before the sizes are
-counted; that also cuts the lineage and survives the loss of an executor.
+ranges differently.  The partition id and position are therefore frozen by writing
+them once to the session's shared folder before the sizes are counted; that also
+cuts the lineage and survives the loss of an executor.
 The order key must be unique, so that ties cannot reorder rows.
 """
 
@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from policybook.schema import AGENTS, CLIENTS, FIRST_IDS, KEYS, SALES
-from policybook.session import shared_dir
+from policybook.session import materialize
 
 # Bit offset of the partition index inside monotonically_increasing_id().
 _PARTITION_SHIFT = 33
@@ -40,7 +40,6 @@ def rank_in_order(
 ) -> DataFrame:
     """Add ``name``: the 0-based position of each row in ``order_by`` (ascending unless a column says otherwise)."""
     spark = df.sparkSession
-    shared_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = _order_columns(order_by)
     part = F.spark_partition_id()
@@ -49,8 +48,8 @@ def rank_in_order(
         .sortWithinPartitions(*cols)
         .withColumn("__rank_part", part)
         .withColumn("__rank_pos", F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), _PARTITION_SHIFT))
-        .checkpoint(eager=True)
     )
+    ranged = materialize(ranged, "rank")
     sizes = ranged.groupBy("__rank_part").agg(F.count(F.lit(1)).alias("__rank_n"))
     before = Window.orderBy("__rank_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("__rank_part", F.coalesce(F.sum("__rank_n").over(before), F.lit(0)).alias("__rank_off"))
@@ -74,32 +73,36 @@ def assign_consecutive(
     return ranked.withColumn(name, (first_col + F.col("_rank")).cast("long")).drop("_rank")
 
 
-def next_free_id(table_df: DataFrame, table: str, stored_next: int | None = None) -> int:
-    """The next id for ``table``: above its largest key, never below the first id or a stored counter."""
-    top = table_df.agg(F.max(KEYS[table]).alias("m")).first()["m"]
-    candidates = [FIRST_IDS[table]]
-    if top is not None:
-        candidates.append(int(top) + 1)
-    if stored_next is not None:
-        candidates.append(int(stored_next))
-    return max(candidates)
-
-
 def next_free_ids(book) -> dict[str, int]:
-    """Next ids for clients, agents and sales, honouring counters stored with the book."""
-    return {
-        CLIENTS: next_free_id(book.clients, CLIENTS, book.next_ids.get(CLIENTS)),
-        AGENTS: next_free_id(book.agents, AGENTS, book.next_ids.get(AGENTS)),
-        SALES: next_free_id(book.sales, SALES, book.next_ids.get(SALES)),
-    }
+    """Next ids for clients, agents and sales, honouring counters stored with the book.
+
+    Each is the larger of the first id, the table's largest key plus one and the
+    counter stored with the book; the three maxima come from one job.
+    """
+    tops = (
+        book.clients.select(F.lit(CLIENTS).alias("t"), F.col("c_id").alias("k"))
+        .unionByName(book.agents.select(F.lit(AGENTS).alias("t"), F.col("a_id").alias("k")))
+        .unionByName(book.sales.select(F.lit(SALES).alias("t"), F.col("purchase_id").alias("k")))
+        .groupBy("t")
+        .agg(F.max("k").alias("m"))
+        .collect()
+    )
+    top = {r["t"]: r["m"] for r in tops}
+    out = {}
+    for t in (CLIENTS, AGENTS, SALES):
+        candidates = [FIRST_IDS[t]]
+        if top.get(t) is not None:
+            candidates.append(int(top[t]) + 1)
+        if book.next_ids.get(t) is not None:
+            candidates.append(int(book.next_ids[t]))
+        out[t] = max(candidates)
+    return out
 
 
 def next_free_ids_table(book) -> DataFrame:
     """One row per table that hands out ids: table_name and next_id."""
     ids = next_free_ids(book)
-    return book.spark.createDataFrame(
-        [(t, ids[t]) for t in (CLIENTS, AGENTS, SALES)], "table_name string, next_id bigint"
-    )
+    return book.spark.createDataFrame([(t, ids[t]) for t in (CLIENTS, AGENTS, SALES)], "table_name string, next_id bigint")
 
 
-__all__ = ["AGENTS", "CLIENTS", "SALES", "assign_consecutive", "next_free_id", "next_free_ids", "next_free_ids_table", "rank_in_order"]
+__all__ = ["KEYS", "assign_consecutive", "next_free_ids", "next_free_ids_table", "rank_in_order"]

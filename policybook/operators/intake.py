@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from policybook.book import Book
 from policybook.functions.parse import amount_within, is_present, parse_amount, parse_date, parse_id
-from policybook.schema import DEFAULT_MAX_AMOUNT, SALE_INTAKE, SALES
+from policybook.schema import DEFAULT_MAX_AMOUNT, SALE_INTAKE, SALES, SCHEMAS
 
 ID_COLUMNS = ("purchase_id", "agent_id", "client_id", "policy_id")
 VALUE_COLUMNS = (*ID_COLUMNS, "date_purchased", "amount")
@@ -101,7 +101,9 @@ def validate_intake(
         parent = parent.withColumn(f"_{c}_ok", F.lit(True))
         typed = typed.join(parent, c, "left")
         orphan = orphan | (F.col(c).isNotNull() & F.col(f"_{c}_ok").isNull())
-    stored = book.sales.select("purchase_id").where(F.col("purchase_id").isNotNull()).distinct()
+    # Only stored sales whose id the feed names can collide: filter the fact by those ids first.
+    named = lines.select(parse_id("purchase_id").alias("purchase_id")).where(F.col("purchase_id").isNotNull()).distinct()
+    stored = book.sales.select("purchase_id").join(named, "purchase_id", "left_semi").distinct()
     typed = typed.join(stored.withColumn("_stored", F.lit(True)), "purchase_id", "left")
     pre = (
         F.when(F.col("_missing"), "NOT_NULL")
@@ -127,8 +129,6 @@ def validate_intake(
 
 def accepted_sales(validated: DataFrame) -> DataFrame:
     """The accepted lines as rows of the sales table."""
-    from policybook.schema import SCHEMAS
-
     return validated.where(F.col("status") == ACCEPTED).select(
         *[F.col(f.name).cast(f.dataType) for f in SCHEMAS[SALES].fields]
     )

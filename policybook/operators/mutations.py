@@ -214,7 +214,8 @@ def _first_claims(reqs: DataFrame, key: str, available: DataFrame) -> DataFrame:
 def cancel_purchases(book: Book, requests: DataFrame) -> Outcome:
     """Delete the sales named by cancel requests; the first request naming a sale removes it."""
     reqs = requests_of(requests, "cancel").select("request_id", "purchase_id")
-    stored = book.sales.select("purchase_id").where(F.col("purchase_id").isNotNull()).distinct()
+    named = reqs.select("purchase_id").where(F.col("purchase_id").isNotNull()).distinct()
+    stored = book.sales.select("purchase_id").join(named, "purchase_id", "left_semi").distinct()
     judged = _first_claims(reqs, "purchase_id", stored)
     out = judged.select(
         "request_id", "purchase_id", F.when(F.col("_wins"), REMOVED).otherwise(NOT_FOUND).alias("status")

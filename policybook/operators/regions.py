@@ -4,7 +4,7 @@ Nodes are normalised cities and zip values; every agent and client row is an edg
 (city, zip).  Labels start at each city's smallest zip and are propagated by
 alternating minimum-joins - city to zip, zip to city - until no city's label
 changes.  Each round is two joins and two grouped minimums over the distinct edges,
-and its result is checkpointed so the lineage does not grow with the number of
+and its result is written to the shared folder so the lineage does not grow with the number of
 rounds.  The final label of a city is the smallest zip of its component.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from policybook.book import Book
 from policybook.functions.text import normalize_text
-from policybook.session import shared_dir
+from policybook.session import materialize
 
 
 def city_zip_edges(book: Book) -> DataFrame:
@@ -30,13 +30,12 @@ def city_zip_edges(book: Book) -> DataFrame:
 
 def zip_city_regions(book: Book) -> DataFrame:
     """Per city: region_id (smallest zip of its component) and the number of cities in it."""
-    shared_dir(book.spark)
-    edges = city_zip_edges(book).checkpoint()
-    labels = edges.groupBy("city").agg(F.min("zip").alias("label")).checkpoint()
+    edges = materialize(city_zip_edges(book), "regions")
+    labels = materialize(edges.groupBy("city").agg(F.min("zip").alias("label")), "regions")
     while True:
         zip_labels = edges.join(labels, "city").groupBy("zip").agg(F.min("label").alias("label"))
         new = (
-            edges.join(zip_labels, "zip").groupBy("city").agg(F.min("label").alias("label")).checkpoint()
+            materialize(edges.join(zip_labels, "zip").groupBy("city").agg(F.min("label").alias("label")), "regions")
         )
         changed = new.join(labels.withColumnRenamed("label", "old"), "city").where(F.col("label") != F.col("old")).limit(1).count()
         labels = new

@@ -32,6 +32,7 @@ from policybook.functions.text import normalize_text
 from policybook.operators.ids import assign_consecutive, next_free_ids
 from policybook.operators.mutations import OK, NOT_FOUND, Outcome, _with_person, requests_of
 from policybook.schema import AGENTS, CLIENTS, DEFAULT_MAX_AMOUNT, SALES
+from policybook.session import materialize
 
 LOG_KINDS = ("add_agent", "onboard", "cancel")
 OUTCOME_COLUMNS = ["request_id", "kind", "status", "new_client_id", "new_agent_id", "new_purchase_id"]
@@ -61,12 +62,13 @@ def apply_request_log(
     new_purchase_id.
     """
     order = list(order_by)
-    reqs = requests_of(requests, *LOG_KINDS).withColumn("_at", F.struct(*[F.col(c) for c in order]))
+    # The log is read by every branch below: deduplicate it once and keep the result.
+    reqs = materialize(requests_of(requests, *LOG_KINDS).withColumn("_at", F.struct(*[F.col(c) for c in order])), "request-log")
     ids = next_free_ids(book)
 
     # Agents: validity from the text alone; ids in log order.
     agent_reqs = _with_person(reqs.where(F.col("kind") == "add_agent"))
-    agent_reqs = _numbered(agent_reqs, F.col("person_status") == OK, order, ids[AGENTS], "new_agent_id")
+    agent_reqs = materialize(_numbered(agent_reqs, F.col("person_status") == OK, order, ids[AGENTS], "new_agent_id"), "request-log")
     new_agents = agent_reqs.where(F.col("person_status") == OK).select(
         F.col("new_agent_id").alias("a_id"),
         F.col("new_name").alias("a_name"),
@@ -111,7 +113,7 @@ def apply_request_log(
         .otherwise(OK)
     )
     checked = checked.withColumn("status", status).withColumn("sale_amount", amount)
-    checked = _numbered(checked, F.col("status") == OK, order, ids[SALES], "new_purchase_id")
+    checked = materialize(_numbered(checked, F.col("status") == OK, order, ids[SALES], "new_purchase_id"), "request-log")
     new_clients = checked.where(F.col("person_status") == OK).select(
         F.col("new_client_id").alias("c_id"),
         F.col("new_name").alias("c_name"),
@@ -130,8 +132,10 @@ def apply_request_log(
 
     # Cancels: a sale exists if stored or created earlier; the earliest qualifying cancel wins.
     cancels = reqs.where(F.col("kind") == "cancel").select("request_id", "kind", "purchase_id", "_at")
+    # Only the stored sales that some cancel names matter: filter the fact by them first.
+    named = cancels.select("purchase_id").where(F.col("purchase_id").isNotNull()).distinct()
     existing = (
-        book.sales.select("purchase_id").where(F.col("purchase_id").isNotNull()).distinct()
+        book.sales.select("purchase_id").join(named, "purchase_id", "left_semi").distinct()
         .withColumn("_sale_at", F.lit(None).cast(reqs.schema["_at"].dataType))
         .unionByName(new_sales.select("purchase_id", F.col("_at").alias("_sale_at")))
         .withColumn("_exists", F.lit(True))
@@ -140,8 +144,11 @@ def apply_request_log(
         "_eligible", F.col("_exists").isNotNull() & _before(F.col("_sale_at"), F.col("_at"))
     )
     first_claim = claims.where("_eligible").groupBy("purchase_id").agg(F.min("_at").alias("_first"))
-    judged = claims.join(first_claim, "purchase_id", "left").withColumn(
-        "status", F.when(F.col("_eligible") & (F.col("_at") == F.col("_first")), OK).otherwise(NOT_FOUND)
+    judged = materialize(
+        claims.join(first_claim, "purchase_id", "left").withColumn(
+            "status", F.when(F.col("_eligible") & (F.col("_at") == F.col("_first")), OK).otherwise(NOT_FOUND)
+        ),
+        "request-log",
     )
 
     null_id = F.lit(None).cast("long")
@@ -155,11 +162,10 @@ def apply_request_log(
     )
 
     removed = judged.where(F.col("status") == OK).select("purchase_id")
-    counts = outcome.agg(
-        F.count_if(F.col("new_client_id").isNotNull()).alias("c"),
-        F.count_if(F.col("new_agent_id").isNotNull()).alias("a"),
-        F.count_if(F.col("new_purchase_id").isNotNull()).alias("s"),
+    made = checked.agg(
+        F.count("new_client_id").alias("c"), F.count("new_purchase_id").alias("s")
     ).first()
+    counts = {"a": agent_reqs.where(F.col("new_agent_id").isNotNull()).count(), "c": made["c"], "s": made["s"]}
     new_book = (
         book.append(AGENTS, new_agents.drop("_at"))
         .append(CLIENTS, new_clients)

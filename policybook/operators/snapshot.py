@@ -18,6 +18,7 @@ from policybook.book import Book, book_from_frames, table_path
 from policybook.functions.text import normalize_text
 from policybook.operators.integrity import DOMAIN, FOREIGN_KEY, NOT_NULL, PRIMARY_KEY
 from policybook.schema import AGENTS, BOOK_TABLES, CLIENTS, FOREIGN_KEYS, KEYS, MAX_TEXT_LENGTH, POLICY, SALES, SCHEMAS, TEXT_COLUMNS, required_columns
+from policybook.session import materialize
 from policybook.sources.parquet import check_schema, scan_table
 
 
@@ -74,7 +75,8 @@ def load_snapshot(spark: SparkSession, folder: str) -> Snapshot:
     judged: dict[str, DataFrame] = {}
     loaded: dict[str, DataFrame] = {}
     for t in (POLICY, AGENTS, CLIENTS, SALES):
-        judged[t] = _judge(t, raws[t], loaded)
+        # Three outputs read the verdicts: compute each table's once.
+        judged[t] = materialize(_judge(t, raws[t], loaded), "snapshot")
         loaded[t] = judged[t].where(F.col("rule").isNull()).drop("rule")
     quarantine = None
     counts = None

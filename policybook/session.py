@@ -62,3 +62,14 @@ def qualified(spark: SparkSession, path: str) -> str:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return str(fs.makeQualified(hpath)).rstrip("/")
+
+
+def materialize(df, label: str = "stage"):
+    """Write ``df`` once to a new folder under the shared folder and read it back.
+
+    This cuts the lineage like a reliable checkpoint, survives the loss of an
+    executor, and costs one job, where an eager checkpoint recomputes its input.
+    """
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
