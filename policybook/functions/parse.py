@@ -67,3 +67,23 @@ def parse_amount(c: Column | str, dtype: T.DecimalType = AMOUNT_TYPE) -> Column:
 def amount_within(amount: Column, max_amount: str | Decimal) -> Column:
     """Absolute value at most ``max_amount``; negative amounts (refunds) are legal."""
     return F.abs(amount) <= F.lit(Decimal(str(max_amount)))
+
+
+_WHOLE_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+
+
+def coerce(c: Column | str, dtype: T.DataType) -> Column:
+    """Typed-in text as ``dtype``: NULL where it does not parse or does not fit.
+
+    Whole numbers for integral types, decimals rounded half up to the type's scale,
+    year-month-day dates; text stays as it is.
+    """
+    if isinstance(dtype, T.DecimalType):
+        return parse_amount(c, dtype)
+    if isinstance(dtype, _WHOLE_TYPES):
+        return parse_whole(c, dtype)
+    if isinstance(dtype, T.DateType):
+        return parse_date(c)
+    if isinstance(dtype, T.StringType):
+        return _col(c)
+    raise TypeError(f"no rule for typing text as {dtype.simpleString()}")

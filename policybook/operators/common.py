@@ -3,20 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from policybook.book import Book
 
 SALE_COLUMNS = ["purchase_id", "agent_id", "client_id", "policy_id", "date_purchased", "amount"]
 
 
-class AmbiguousMatch(ValueError):
-    """A value that must match at most one row matched several."""
+def match_scalar(df: DataFrame, column: str, sub: DataFrame) -> DataFrame:
+    """Rows of ``df`` where ``column = (sub)``, ``sub`` being a one-column subquery.
 
-
-def require_single(rows: DataFrame, what: str) -> None:
-    """Fail when ``rows`` holds two or more rows, as a single-valued subquery does."""
-    if len(rows.limit(2).collect()) > 1:
-        raise AmbiguousMatch(f"more than one row matched the {what}")
+    As in SQL, a subquery with no row matches nothing, and one with two or more rows
+    fails when the plan runs (SCALAR_SUBQUERY_TOO_MANY_ROWS), even if the values are
+    equal.  The check runs inside the query plan; no value passes through the driver.
+    """
+    return df.where(F.col(column) == sub.scalar())
 
 
 def distinct_sales(book: Book) -> DataFrame:

@@ -82,7 +82,7 @@ def check_primary_key(book: Book) -> DataFrame:
     return _union([key_repeats(t, book.df(t)) for t in BOOK_TABLES])
 
 
-def _with_parent_flags(book: Book, sales: DataFrame) -> DataFrame:
+def parent_flags(book: Book, sales: DataFrame) -> DataFrame:
     """Sales with ``<column>_orphan`` flags: a non-NULL key naming no parent row.
 
     Each parent contributes its distinct keys; a left join keeps every sale, and a
@@ -106,7 +106,7 @@ def _with_parent_flags(book: Book, sales: DataFrame) -> DataFrame:
 def check_foreign_keys(book: Book) -> DataFrame:
     """One row per distinct sale and key column whose non-NULL value names no parent."""
     sales = distinct_sales(book).select("purchase_id", *[fk[0] for fk in FOREIGN_KEYS])
-    flagged = _with_parent_flags(book, sales)
+    flagged = parent_flags(book, sales)
     flags = {column: F.col(f"{column}_orphan") for column, *_ in FOREIGN_KEYS}
     return flagged.select(
         F.lit(SALES).alias("table_name"),
@@ -119,7 +119,7 @@ def check_foreign_keys(book: Book) -> DataFrame:
 def foreign_key_report(book: Book) -> DataFrame:
     """The sales table's three foreign keys with counts of NULL and orphan values."""
     sales = distinct_sales(book).select("purchase_id", *[fk[0] for fk in FOREIGN_KEYS])
-    flagged = _with_parent_flags(book, sales)
+    flagged = parent_flags(book, sales)
     aggs = []
     for column, *_ in FOREIGN_KEYS:
         aggs.append(F.count_if(F.col(column).isNull()).alias(f"{column}_null"))
@@ -187,7 +187,7 @@ def integrity_audit(book: Book, max_amount: str | Decimal = DEFAULT_MAX_AMOUNT)
         rows = book.df(t)
         orphan = F.lit(0).cast("long")
         if t == SALES:
-            rows = _with_parent_flags(book, rows)
+            rows = parent_flags(book, rows)
             for column, *_ in FOREIGN_KEYS:
                 orphan = orphan + F.col(f"{column}_orphan").cast("long")
         nulls = F.lit(0).cast("long")

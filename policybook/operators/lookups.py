@@ -13,9 +13,7 @@ from pyspark.sql import functions as F
 
 from policybook.book import Book
 from policybook.functions.text import normalize_text, text_equals
-from policybook.operators.common import SALE_COLUMNS, AmbiguousMatch, distinct_sales, require_single
-
-__all__ = ["AmbiguousMatch"]
+from policybook.operators.common import SALE_COLUMNS, distinct_sales, match_scalar
 
 
 def list_agents(book: Book) -> DataFrame:
@@ -73,22 +71,18 @@ def agents_near_client(book: Book, client_name: str | None, strict: bool = False
     With ``strict`` the name must match at most one client row; two or more fail.
     """
     named = book.clients.where(text_equals("c_name", client_name))
-    if strict:
-        require_single(named.select("c_id"), f"client name {client_name!r}")
     cities = named.select(normalize_text("c_city").alias("city"))
-    return (
-        book.agents.withColumn("city", normalize_text("a_city"))
-        .join(cities, "city", "left_semi")
-        .select("a_id", "a_name", "a_city", "a_zip")
-    )
+    agents = book.agents.withColumn("city", normalize_text("a_city"))
+    near = match_scalar(agents, "city", cities) if strict else agents.join(cities, "city", "left_semi")
+    return near.select("a_id", "a_name", "a_city", "a_zip")
 
 
 def sales_in_client_city(book: Book, city: str, strict: bool = False) -> DataFrame:
     """Distinct sales whose client lives in the city; the agent's city plays no part."""
     clients = book.clients.where(text_equals("c_city", city)).select(F.col("c_id").alias("client_id"))
-    if strict:
-        require_single(clients, f"client in city {city!r}")
-    return distinct_sales(book).join(clients, "client_id", "left_semi").select(*SALE_COLUMNS)
+    sales = distinct_sales(book)
+    found = match_scalar(sales, "client_id", clients) if strict else sales.join(clients, "client_id", "left_semi")
+    return found.select(*SALE_COLUMNS)
 
 
 def policies_sold_by_agent(book: Book, agent_id: int | None, strict: bool = False) -> DataFrame:
@@ -96,9 +90,8 @@ def policies_sold_by_agent(book: Book, agent_id: int | None, strict: bool = Fals
     if agent_id is None:
         return book.policy.select("name", "type", "commission_percentage").limit(0)
     sold = book.sales.where(F.col("agent_id") == F.lit(agent_id).cast("long")).select("policy_id")
-    if strict:
-        require_single(sold, f"sale by agent {agent_id}")
-    return book.policy.join(sold, "policy_id", "left_semi").select("name", "type", "commission_percentage")
+    found = match_scalar(book.policy, "policy_id", sold) if strict else book.policy.join(sold, "policy_id", "left_semi")
+    return found.select("name", "type", "commission_percentage")
 
 
 def offered_types(book: Book) -> DataFrame:

@@ -17,13 +17,15 @@ from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from policybook.book import Book
-from policybook.functions.parse import amount_within, clean, parse_amount, parse_zip
+from policybook.functions.parse import amount_within, clean, coerce, is_present, parse_amount, parse_zip
 from policybook.functions.text import is_missing, normalize_text, too_long
 from policybook.operators.common import distinct_sales
 from policybook.operators.ids import assign_consecutive, next_free_ids
-from policybook.schema import AGENTS, CLIENTS, DEFAULT_MAX_AMOUNT, MAX_TEXT_LENGTH, SALES
+from policybook.operators.integrity import DOMAIN, FOREIGN_KEY, NOT_NULL, PRIMARY_KEY, domain_flags, parent_flags
+from policybook.schema import AGENTS, CLIENTS, DEFAULT_MAX_AMOUNT, FOREIGN_KEYS, KEYS, MAX_TEXT_LENGTH, SALES, SCHEMAS, required_columns
 
 OK = "OK"
 NOT_FOUND = "NOT_FOUND"
@@ -44,6 +46,60 @@ def requests_of(requests: DataFrame, *kinds: str) -> DataFrame:
     return requests.where(F.col("kind").isin(list(kinds))).dropDuplicates(["request_id"])
 
 
+def insert_rows(book: Book, table: str, rows: DataFrame, max_amount: str | Decimal = DEFAULT_MAX_AMOUNT) -> Outcome:
+    """Insert rows into any of the four tables, subject to the table's constraints.
+
+    ``rows`` holds the table's columns, typed or as text; text is parsed to the
+    declared types.  Exact copies count once.  Each distinct row is accepted (OK) or
+    refused with the first rule it breaks, in the order NOT_NULL, DOMAIN (text that
+    does not parse or is too long, an amount out of range), PRIMARY_KEY (another row
+    of the batch holds its key, or the key is stored already) and FOREIGN_KEY (a sale
+    naming a missing agent, client or product).  The outcome has one row per
+    distinct row: its columns and ``status``.
+    """
+    key = KEYS[table]
+    found = {f.name: f.dataType for f in rows.schema.fields}
+    typed, unparsable = [], {}
+    for f in SCHEMAS[table].fields:
+        if isinstance(found[f.name], T.StringType) and not isinstance(f.dataType, T.StringType):
+            value = coerce(f.name, f.dataType)
+            unparsable[f.name] = f"_unparsable_{f.name}"
+            typed.append((is_present(f.name) & value.isNull()).alias(unparsable[f.name]))
+        else:
+            value = F.col(f.name).cast(f.dataType)
+        typed.append(value.alias(f.name))
+    batch = rows.select(*typed).distinct()
+    # Keys held by two distinct rows of the batch, and batch keys already stored; the
+    # stored side contributes only its key column, cut down to the batch's keys.
+    keys = batch.where(F.col(key).isNotNull()).groupBy(key).agg((F.count(F.lit(1)) >= 2).alias("_shared"))
+    stored = book.df(table).select(key).join(keys.select(key), key, "left_semi").distinct().withColumn("_stored", F.lit(True))
+    judged = batch.join(keys, key, "left").join(stored, key, "left")
+    orphan = F.lit(False)
+    if table == SALES:
+        judged = parent_flags(book, judged)
+        for column, *_ in FOREIGN_KEYS:
+            orphan = orphan | F.col(f"{column}_orphan")
+    # A value typed but unparsable is a domain error, not a missing value.
+    has_null = F.lit(False)
+    for c in required_columns(table):
+        has_null = has_null | (F.col(c).isNull() & ~F.col(unparsable[c]) if c in unparsable else F.col(c).isNull())
+    bad_value = F.lit(False)
+    for flag in unparsable.values():
+        bad_value = bad_value | F.col(flag)
+    for flag in domain_flags(table, max_amount).values():
+        bad_value = bad_value | flag
+    status = (
+        F.when(has_null, NOT_NULL)
+        .when(bad_value, DOMAIN)
+        .when(F.coalesce(F.col("_shared"), F.lit(False)) | F.col("_stored").isNotNull(), PRIMARY_KEY)
+        .when(orphan, FOREIGN_KEY)
+        .otherwise(OK)
+    )
+    out = judged.select(*SCHEMAS[table].fieldNames(), status.alias("status"))
+    accepted = out.where(F.col("status") == OK).drop("status")
+    return Outcome(book.append(table, accepted), out)
+
+
 def person_status(name: str = "name", city: str = "city", zip_: str = "zip") -> Column:
     """NOT_NULL, DOMAIN or OK for a new client or agent typed as name, city and zip text."""
     return (

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from policybook.book import Book
 from policybook.functions.money import commission, total_amount, total_commission
 from policybook.functions.text import normalize_text, text_equals
-from policybook.operators.common import SALE_COLUMNS, distinct_sales, require_single
+from policybook.functions.dates import purchase_year
+from policybook.operators.common import SALE_COLUMNS, distinct_sales, match_scalar
 from policybook.operators.ids import rank_in_order
 
 
@@ -102,12 +103,9 @@ def policy_counts_for_city(book: Book, city: str, strict: bool = False) -> DataF
     With ``strict`` the city must match at most one client, as a single-valued
     subquery requires; more raise an error.
     """
-    clients = book.clients.where(text_equals("c_city", city))
-    if strict:
-        require_single(clients.select("c_id"), f"client in city {city!r}")
-    sales = distinct_sales(book).join(
-        clients.select(F.col("c_id").alias("client_id")), "client_id", "left_semi"
-    )
+    clients = book.clients.where(text_equals("c_city", city)).select(F.col("c_id").alias("client_id"))
+    sales = distinct_sales(book)
+    sales = match_scalar(sales, "client_id", clients) if strict else sales.join(clients, "client_id", "left_semi")
     counts = sales.where(F.col("policy_id").isNotNull()).groupBy("policy_id").agg(F.count(F.lit(1)).alias("num_sold"))
     return counts.join(book.policy.select("policy_id", "name", "type"), "policy_id", "inner").select(
         "num_sold", "name", "type"
@@ -174,7 +172,7 @@ def agent_commission_by_year(book: Book) -> DataFrame:
     """Per agent and calendar year of purchase: sales and exact total commission."""
     per_year = (
         _agent_commissions(book)
-        .groupBy("agent_id", F.year("date_purchased").alias("year"))
+        .groupBy("agent_id", purchase_year("date_purchased").alias("year"))
         .agg(F.count(F.lit(1)).alias("sales"), total_commission("commission").alias("total_commission"))
     )
     agents = book.agents.select(F.col("a_id").alias("agent_id"))
@@ -198,7 +196,7 @@ def policy_sales_by_year(book: Book) -> DataFrame:
     per_year = (
         distinct_sales(book)
         .where(F.col("policy_id").isNotNull())
-        .groupBy("policy_id", F.year("date_purchased").alias("year"))
+        .groupBy("policy_id", purchase_year("date_purchased").alias("year"))
         .agg(F.count(F.lit(1)).alias("num_sold"), total_amount("amount").alias("total_amount"))
     )
     return per_year.join(book.policy.select("policy_id"), "policy_id", "left_semi")

@@ -29,6 +29,7 @@ from policybook.book import Book
 from policybook.functions.text import normalize_text
 from policybook.operators.common import distinct_sales
 from policybook.operators.ids import assign_consecutive
+from policybook.session import materialize
 
 # Columns the cancellation model sees, all derived from the sale, product, agent and client.
 RISK_FEATURES = ("type", "year", "amount_bucket", "rate", "same_city", "refund")
@@ -74,9 +75,17 @@ def held_out(df: DataFrame) -> DataFrame:
     return df.where(F.col("purchase_id") % HOLD_OUT_MODULUS == 0)
 
 
-def fit_cancellation_model(book: Book, requests: DataFrame) -> RiskModel:
-    """Fit on sales that are not held out."""
-    data = cancel_labels(sale_features(book), requests)
+def labelled_sales(book: Book, requests: DataFrame) -> DataFrame:
+    """One row per distinct sale: the raw features and the cancellation label."""
+    return cancel_labels(sale_features(book), requests)
+
+
+def fit_cancellation_model(data: DataFrame) -> RiskModel:
+    """Fit on the rows of ``labelled_sales`` that are not held out.
+
+    The pipeline reads its input once per fitted stage and once per optimiser pass,
+    so ``data`` should be a written table rather than a chain of joins.
+    """
     train = data.where(F.col("purchase_id") % HOLD_OUT_MODULUS != 0)
     stages = [
         StringIndexer(inputCol="type", outputCol="type_ix", handleInvalid="keep"),
@@ -93,9 +102,9 @@ def fit_cancellation_model(book: Book, requests: DataFrame) -> RiskModel:
     return RiskModel(Pipeline(stages=stages).fit(train), RISK_FEATURES)
 
 
-def cancellation_risk_scores(book: Book, model: RiskModel) -> DataFrame:
-    """Every distinct sale with its probability of being cancelled."""
-    scored = model.model.transform(sale_features(book))
+def cancellation_risk_scores(data: DataFrame, model: RiskModel) -> DataFrame:
+    """Every row of ``labelled_sales`` (or ``sale_features``) with its probability of being cancelled."""
+    scored = model.model.transform(data)
     return scored.select("purchase_id", vector_to_array("probability")[1].alias("score"))
 
 
@@ -111,8 +120,12 @@ def policy_type_propensity(book: Book, top: int = 3, rank: int = 4, seed: int =
     )
     type_ids = assign_consecutive(types.select("type").distinct(), ["type"], 0, "item")
     client_ids = assign_consecutive(held.select("client_id").distinct(), ["client_id"], 0, "user")
-    ratings = held.join(type_ids, "type").join(client_ids, "client_id").select(
-        F.col("user").cast("int").alias("user"), F.col("item").cast("int").alias("item"), "bought"
+    # ALS reads its ratings once per pass; write them once rather than re-joining.
+    ratings = materialize(
+        held.join(type_ids, "type").join(client_ids, "client_id").select(
+            F.col("user").cast("int").alias("user"), F.col("item").cast("int").alias("item"), "bought"
+        ),
+        "propensity-ratings",
     )
     als = ALS(
         userCol="user", itemCol="item", ratingCol="bought", implicitPrefs=True, rank=rank, seed=seed,

@@ -35,11 +35,15 @@ def cancellation_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Fit on sales not held out, store the model with its feature list, write and return the scores."""
     book = read_book(spark, folder)
     requests = read_feed(spark, folder, REQUESTS)
-    fitted = scoring.fit_cancellation_model(book, requests)
     out = fresh_dir(spark, "cancellation-risk")
+    # Training reads its input many times; join the features once and read them back.
+    data = scoring.labelled_sales(book, requests)
+    data.write.parquet(f"{out}/labelled.parquet")
+    data = spark.read.parquet(f"{out}/labelled.parquet")
+    fitted = scoring.fit_cancellation_model(data)
     fitted.model.write().save(f"{out}/model")
     spark.createDataFrame([(f,) for f in fitted.features], "feature string").coalesce(1).write.parquet(f"{out}/features.parquet")
-    scoring.cancellation_risk_scores(book, fitted).write.parquet(f"{out}/scores.parquet")
+    scoring.cancellation_risk_scores(data, fitted).write.parquet(f"{out}/scores.parquet")
     return spark.read.parquet(f"{out}/scores.parquet")
 
 

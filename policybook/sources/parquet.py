@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from policybook.book import Book, table_path
+from policybook.functions.parse import coerce
 from policybook.schema import BOOK_TABLES, SCHEMAS
 from policybook.session import qualified
 
@@ -61,8 +62,20 @@ def check_schema(spark: SparkSession, path: str, table: str) -> None:
 
 
 def load_table(raw: DataFrame, table: str) -> DataFrame:
-    """Type any DataFrame holding a table's columns: cast each to its declared type, by name."""
-    return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SCHEMAS[table].fields])
+    """Type any DataFrame holding a table's columns, by name.
+
+    Text columns that should hold numbers or dates are parsed (``coerce``), so a
+    value that does not parse becomes NULL for the NOT NULL and domain checks to
+    report instead of failing the job; typed columns are cast to the declared type.
+    """
+    found = {f.name: f.dataType for f in raw.schema.fields}
+
+    def typed(f: T.StructField) -> F.Column:
+        if isinstance(found.get(f.name), T.StringType) and not isinstance(f.dataType, T.StringType):
+            return coerce(f.name, f.dataType).alias(f.name)
+        return F.col(f.name).cast(f.dataType).alias(f.name)
+
+    return raw.select(*[typed(f) for f in SCHEMAS[table].fields])
 
 
 def save_tables(book: Book, folder: str, mode: str = "errorifexists") -> dict[str, str]:

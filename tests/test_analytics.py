@@ -14,6 +14,7 @@ from policybook.book import book_from_frames, read_book
 from policybook.operators import approx, sampling, scoring
 from policybook.plans import analytics
 from policybook.schema import REQUESTS
+from policybook.session import materialize
 from policybook.sources.parquet import read_feed
 from tests.conftest import duck
 
@@ -128,8 +129,9 @@ def test_cancellation_scores_rank_held_out_sales(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     book = read_book(spark, folder)
     requests = read_feed(spark, folder, REQUESTS)
-    model = scoring.fit_cancellation_model(book, requests)
-    scores = scoring.cancellation_risk_scores(book, model)
+    data = materialize(scoring.labelled_sales(book, requests), "labelled-sales")
+    model = scoring.fit_cancellation_model(data)
+    scores = scoring.cancellation_risk_scores(data, model)
     labelled = scoring.cancel_labels(scores, requests)
     test = scoring.held_out(labelled)
     assert test.where("label = 1").count() >= 1000
