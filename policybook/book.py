@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from policybook.schema import BOOK_TABLES, KEYS, SCHEMAS
-from policybook.session import path_exists
+from policybook.session import literal_rows, path_exists
 
 MANIFEST = "_book.parquet"
 MANIFEST_SCHEMA = "table_name string, segment int, paths array<string>, removed array<string>, next_id bigint"
@@ -180,7 +180,7 @@ def write_book(book: Book, folder: str, mode: str = "errorifexists") -> Book:
         segs = tables[t].segments or (Segment(()),)
         for i, s in enumerate(segs):
             rows.append((t, i, list(s.paths), list(s.removed), book.next_ids.get(t) if i == 0 else None))
-    spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode(mode).parquet(
+    literal_rows(spark, rows, MANIFEST_SCHEMA).coalesce(1).write.mode(mode).parquet(
         f"{folder.rstrip('/')}/{MANIFEST}"
     )
     return Book(spark, tables, dict(book.next_ids))

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from policybook.schema import AGENTS, CLIENTS, FIRST_IDS, KEYS, SALES
-from policybook.session import materialize
+from policybook.session import literal_rows, materialize
 
 # Bit offset of the partition index inside monotonically_increasing_id().
 _PARTITION_SHIFT = 33
@@ -102,7 +102,7 @@ def next_free_ids(book) -> dict[str, int]:
 def next_free_ids_table(book) -> DataFrame:
     """One row per table that hands out ids: table_name and next_id."""
     ids = next_free_ids(book)
-    return book.spark.createDataFrame([(t, ids[t]) for t in (CLIENTS, AGENTS, SALES)], "table_name string, next_id bigint")
+    return literal_rows(book.spark, [(t, ids[t]) for t in (CLIENTS, AGENTS, SALES)], "table_name string, next_id bigint")
 
 
 __all__ = ["KEYS", "assign_consecutive", "next_free_ids", "next_free_ids_table", "rank_in_order"]

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from policybook.book import Book
 from policybook.operators.common import distinct_sales
+from policybook.session import literal_rows
 from policybook.schema import (
     AGENTS,
     BOOK_TABLES,
@@ -203,7 +204,7 @@ def integrity_audit(book: Book, max_amount: str | Decimal = DEFAULT_MAX_AMOUNT)
         parts.append(key_repeats(t, book.df(t)).agg(F.sum("row_count").alias("violations")).select(
             F.lit(t).alias("table_name"), F.lit(PRIMARY_KEY).alias("rule"), "violations"))
     counts = _union(parts)
-    every = book.spark.createDataFrame([(t, r) for t in BOOK_TABLES for r in RULES], "table_name string, rule string")
+    every = literal_rows(book.spark, [(t, r) for t in BOOK_TABLES for r in RULES], "table_name string, rule string")
     return every.join(counts, ["table_name", "rule"], "left").select(
         "table_name", "rule", F.coalesce(F.col("violations"), F.lit(0)).cast("long").alias("violations")
     )

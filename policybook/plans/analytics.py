@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from policybook.book import read_book
 from policybook.operators import approx, regions, sampling, scoring
 from policybook.schema import REQUESTS
-from policybook.session import fresh_dir
+from policybook.session import fresh_dir, literal_rows
 from policybook.sources.parquet import read_feed
 
 
@@ -42,7 +42,7 @@ def cancellation_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
     data = spark.read.parquet(f"{out}/labelled.parquet")
     fitted = scoring.fit_cancellation_model(data)
     fitted.model.write().save(f"{out}/model")
-    spark.createDataFrame([(f,) for f in fitted.features], "feature string").coalesce(1).write.parquet(f"{out}/features.parquet")
+    literal_rows(spark, [(f,) for f in fitted.features], "feature string").coalesce(1).write.parquet(f"{out}/features.parquet")
     scoring.cancellation_risk_scores(data, fitted).write.parquet(f"{out}/scores.parquet")
     return spark.read.parquet(f"{out}/scores.parquet")
 

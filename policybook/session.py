@@ -10,7 +10,9 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "policybook") -> SparkSession:
@@ -73,3 +75,19 @@ def materialize(df, label: str = "stage"):
     path = fresh_dir(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def literal_rows(spark: SparkSession, rows: list[tuple], schema: str | T.StructType) -> DataFrame:
+    """A DataFrame of a few rows held by the caller, built from literals in the JVM.
+
+    Unlike ``createDataFrame`` over a Python list, running it needs no Python worker
+    on the executors.  Meant for small, fixed-size tables such as manifests and
+    per-table counts.
+    """
+    struct = schema if isinstance(schema, T.StructType) else T._parse_datatype_string(schema)
+    if not rows:
+        return spark.createDataFrame([], struct)
+    records = [
+        F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, struct.fields)]) for row in rows
+    ]
+    return spark.range(1).select(F.inline(F.array(*records)))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from policybook.book import Book, book_from_frames
 from policybook.schema import AGENTS, BOOK_TABLES, CLIENTS, KEYS, POLICY, SALES, SCHEMAS, TEXT_COLUMNS
+from policybook.session import literal_rows
 
 DATABASE_TABLES = {CLIENTS: "CLIENTS", AGENTS: "AGENTS", POLICY: "POLICY", SALES: "POLICIES_SOLD"}
 MISSPELT_RATE = "commision_percentage"
@@ -83,7 +84,7 @@ def export_book(book: Book, url: str, options: dict | None = None, batch_size: i
         before = _count(spark, url, t, options)
         jdbc_write(book.df(t), url, t, options, batch_size)
         rows.append((t, _count(spark, url, t, options) - before))
-    return spark.createDataFrame(rows, "table_name string, rows_exported bigint")
+    return literal_rows(spark, rows, "table_name string, rows_exported bigint")
 
 
 def _count(spark: SparkSession, url: str, table: str, options: dict | None) -> int:
