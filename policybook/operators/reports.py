@@ -8,15 +8,16 @@ product is collapsed by the map-side partial aggregation instead of being shuffl
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from policybook.book import Book
 from policybook.functions.money import commission, total_amount, total_commission
-from policybook.functions.text import normalize_text, text_equals
 from policybook.functions.dates import purchase_year
+from policybook.functions.text import normalize_text, text_equals
 from policybook.operators.common import SALE_COLUMNS, distinct_sales, match_scalar
 from policybook.operators.ids import rank_in_order
+from policybook.schema import TOTAL_COMMISSION_TYPE
 
 
 def sales_with_policy(book: Book) -> DataFrame:
@@ -181,6 +182,61 @@ def agent_commission_by_year(book: Book) -> DataFrame:
     )
 
 
+def agent_monthly_commission(book: Book) -> DataFrame:
+    """Per agent and month of purchase: sales, commission, and the running total to that month.
+
+    Sales are summed per (agent, month) before the window, so a window partition holds
+    one agent's months - a few hundred rows however many sales the agent made.
+    """
+    monthly = (
+        _agent_commissions(book)
+        .groupBy("agent_id", F.trunc("date_purchased", "month").alias("month"))
+        .agg(F.count(F.lit(1)).alias("sales"), total_commission("commission").alias("commission"))
+    )
+    agents = book.agents.select(F.col("a_id").alias("agent_id"))
+    to_date = Window.partitionBy("agent_id").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return monthly.join(agents, "agent_id", "left_semi").select(
+        F.col("agent_id").alias("a_id"),
+        "month",
+        "sales",
+        "commission",
+        F.sum("commission").over(to_date).cast(TOTAL_COMMISSION_TYPE).alias("running_commission"),
+    )
+
+
+def policy_line_share_by_city(book: Book) -> DataFrame:
+    """Per client city and line of cover: sales, premium, share of the city's sales, rank in the city.
+
+    Sales are first summed per (client, product) on the fact side, so the joins to
+    clients and products see at most one row per pair; the windows then run over one
+    city's lines of cover at a time.
+    """
+    pairs = (
+        distinct_sales(book)
+        .where(F.col("client_id").isNotNull() & F.col("policy_id").isNotNull())
+        .groupBy("client_id", "policy_id")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("paid"))
+    )
+    clients = book.clients.select(F.col("c_id").alias("client_id"), normalize_text("c_city").alias("city"))
+    types = book.policy.select("policy_id", normalize_text("type").alias("type"))
+    lines = (
+        pairs.join(clients, "client_id", "inner")
+        .join(types, "policy_id", "inner")
+        .groupBy("city", "type")
+        .agg(F.sum("n").alias("sales"), total_amount("paid").alias("premium"))
+    )
+    city = Window.partitionBy("city")
+    by_sales = Window.partitionBy("city").orderBy(F.col("sales").desc())
+    return lines.select(
+        "city",
+        "type",
+        "sales",
+        "premium",
+        (F.col("sales") / F.sum("sales").over(city)).alias("sales_share"),
+        F.rank().over(by_sales).alias("rank_in_city"),
+    )
+
+
 def top_agents_by_commission(book: Book, k: int = 10) -> DataFrame:
     """The k agents with the largest total commission, ties by lower a_id."""
     return (

@@ -122,6 +122,14 @@ def top_agents_by_commission(spark: SparkSession, folder: str, k: int = 10) -> D
     return reports.top_agents_by_commission(_book(spark, folder), k)
 
 
+def agent_monthly_commission(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.agent_monthly_commission(_book(spark, folder))
+
+
+def policy_line_share_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.policy_line_share_by_city(_book(spark, folder))
+
+
 def policy_sales_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return reports.policy_sales_by_year(_book(spark, folder))
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from policybook.book import book_from_frames
+from policybook.book import book_from_frames, read_book
 from policybook.functions.dates import purchase_year
 from policybook.functions.parse import coerce
 from policybook.operators import lookups, reports
@@ -179,3 +179,44 @@ def test_insert_clients_from_text(spark):
     assert status == {20: "OK", 21: "DOMAIN", 22: "DOMAIN", 10: "PRIMARY_KEY", 23: "NOT_NULL"}
     added = outcome.book.clients.where(F.col("c_id") == 20).collect()
     assert [(r.c_name, r.c_zip) for r in added] == [("GUS", 85281)]
+
+
+def test_monthly_running_commission_ends_at_agent_total(spark, medium):
+    book = read_book(spark, medium)
+    monthly = reports.agent_monthly_commission(book)
+    last = latest_running(monthly)
+    totals = {r.a_id: r.total_commission for r in reports.agent_commission_totals(book).collect()}
+    assert last and last == totals
+    sales = {r.a_id: r.sales for r in reports.agent_commission_totals(book).collect()}
+    summed = {}
+    for r in monthly.collect():
+        summed[r.a_id] = summed.get(r.a_id, 0) + r.sales
+    assert summed == sales
+
+
+def latest_running(monthly):
+    """The running commission of each agent's latest month."""
+    latest = {}
+    for r in monthly.collect():
+        if r.a_id not in latest or r.month > latest[r.a_id][0]:
+            latest[r.a_id] = (r.month, r.running_commission)
+    return {k: v for k, (_, v) in latest.items()}
+
+
+def test_line_share_by_city_on_built_rows(spark):
+    book = _book(spark)
+    extra = spark.createDataFrame(
+        [
+            (503, 3, 10, 100, dt.date(2024, 5, 5), Decimal("1.50")),
+            (504, None, None, 100, dt.date(2024, 5, 6), Decimal("9.00")),  # no client: not in any city
+        ],
+        SCHEMAS[SALES],
+    )
+    book = book.append(SALES, extra)
+    got = sorted(tuple(r) for r in reports.policy_line_share_by_city(book).collect())
+    # TEMPE: DEE bought HOME twice (500, 503); eve bought AUTO once (502, stored twice).
+    assert got == [
+        ("MESA", "AUTO", 1, Decimal("20.00"), 1.0, 1),
+        ("TEMPE", "AUTO", 1, Decimal("30.00"), 1 / 3, 2),
+        ("TEMPE", "HOME", 2, Decimal("11.50"), 2 / 3, 1),
+    ]
