@@ -24,7 +24,9 @@ from policybook.schema import BOOK_TABLES, KEYS, SCHEMAS
 from policybook.session import literal_rows, path_exists
 
 MANIFEST = "_book.parquet"
-MANIFEST_SCHEMA = "table_name string, segment int, paths array<string>, removed array<string>, next_id bigint"
+MANIFEST_SCHEMA = (
+    "table_name string, segment int, paths array<string>, removed array<string>, next_id bigint, unique_keys boolean"
+)
 
 
 @dataclass(frozen=True)
@@ -37,11 +39,17 @@ class Segment:
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table: written segments, plus rows and removed keys pending a write."""
+    """A table: written segments, plus rows and removed keys pending a write.
+
+    ``unique_keys`` records that no two rows of the whole table share a key, so
+    readers may skip removing exact copies - a full shuffle of the table.  It holds
+    for validated loads and stays true while only rows with fresh keys are added.
+    """
 
     segments: tuple[Segment, ...] = ()
     pending: DataFrame | None = None
     pending_removed: DataFrame | None = None
+    unique_keys: bool = False
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -98,12 +106,19 @@ class Book:
     def _with(self, table: str, stored: StoredTable) -> "Book":
         return replace(self, tables={**self.tables, table: stored})
 
-    def append(self, table: str, rows: DataFrame) -> "Book":
-        """A new book whose ``table`` also holds ``rows``; stored segments are reused."""
+    def has_unique_keys(self, table: str) -> bool:
+        return self.tables[table].unique_keys
+
+    def append(self, table: str, rows: DataFrame, fresh_keys: bool = False) -> "Book":
+        """A new book whose ``table`` also holds ``rows``; stored segments are reused.
+
+        ``fresh_keys`` promises that the rows' keys are unique and held by no row
+        of the table, which keeps a table with unique keys marked as such.
+        """
         stored = self.tables[table]
         rows = rows.select(*SCHEMAS[table].fieldNames())
         pending = rows if stored.pending is None else stored.pending.unionByName(rows)
-        return self._with(table, replace(stored, pending=pending))
+        return self._with(table, replace(stored, pending=pending, unique_keys=stored.unique_keys and fresh_keys))
 
     def remove(self, table: str, keys: DataFrame) -> "Book":
         """A new book without the rows (all copies) whose key is in ``keys``."""
@@ -114,16 +129,19 @@ class Book:
         if pending is not None:
             pending = pending.join(keys, key, "left_anti")
         removed = keys if stored.pending_removed is None else stored.pending_removed.unionByName(keys)
-        return self._with(table, StoredTable(stored.segments, pending, removed))
+        return self._with(table, StoredTable(stored.segments, pending, removed, stored.unique_keys))
 
-    def with_segment(self, table: str, paths: tuple[str, ...]) -> "Book":
+    def with_segment(self, table: str, paths: tuple[str, ...], fresh_keys: bool = False) -> "Book":
         """A new book whose ``table`` also holds the rows already written in ``paths``."""
         stored = self.tables[table]
-        return self._with(table, replace(stored, segments=stored.segments + (Segment(tuple(paths)),)))
+        return self._with(
+            table,
+            replace(stored, segments=stored.segments + (Segment(tuple(paths)),), unique_keys=stored.unique_keys and fresh_keys),
+        )
 
-    def rewrite(self, table: str, rows: DataFrame) -> "Book":
+    def rewrite(self, table: str, rows: DataFrame, unique_keys: bool = False) -> "Book":
         """A new book whose ``table`` holds exactly ``rows``."""
-        return self._with(table, StoredTable((), rows.select(*SCHEMAS[table].fieldNames())))
+        return self._with(table, StoredTable((), rows.select(*SCHEMAS[table].fieldNames()), unique_keys=unique_keys))
 
     def with_next_ids(self, next_ids: dict[str, int]) -> "Book":
         return replace(self, next_ids={**self.next_ids, **next_ids})
@@ -145,12 +163,15 @@ def read_book(spark: SparkSession, folder: str) -> Book:
         rows = spark.read.parquet(manifest).orderBy("table_name", "segment").collect()
         segments: dict[str, list[Segment]] = {t: [] for t in BOOK_TABLES}
         next_ids: dict[str, int] = {}
+        unique = {t: False for t in BOOK_TABLES}
         for r in rows:
             if r["paths"]:
                 segments[r["table_name"]].append(Segment(tuple(r["paths"]), tuple(r["removed"] or ())))
             if r["next_id"] is not None:
                 next_ids[r["table_name"]] = r["next_id"]
-        return Book(spark, {t: StoredTable(tuple(segments[t])) for t in BOOK_TABLES}, next_ids)
+            if r["segment"] == 0 and "unique_keys" in r.asDict():
+                unique[r["table_name"]] = bool(r["unique_keys"])
+        return Book(spark, {t: StoredTable(tuple(segments[t]), unique_keys=unique[t]) for t in BOOK_TABLES}, next_ids)
     return Book(spark, {t: StoredTable((Segment((table_path(folder, t),)),)) for t in BOOK_TABLES})
 
 
@@ -174,12 +195,14 @@ def write_book(book: Book, folder: str, mode: str = "errorifexists") -> Book:
             target = table_path(folder, t)
             stored.pending.select(*SCHEMAS[t].fieldNames()).write.mode(mode).parquet(target)
             segments.append(Segment((target,)))
-        tables[t] = StoredTable(tuple(segments))
+        tables[t] = StoredTable(tuple(segments), unique_keys=stored.unique_keys)
     rows = []
     for t in BOOK_TABLES:
         segs = tables[t].segments or (Segment(()),)
         for i, s in enumerate(segs):
-            rows.append((t, i, list(s.paths), list(s.removed), book.next_ids.get(t) if i == 0 else None))
+            rows.append(
+                (t, i, list(s.paths), list(s.removed), book.next_ids.get(t) if i == 0 else None, tables[t].unique_keys)
+            )
     literal_rows(spark, rows, MANIFEST_SCHEMA).coalesce(1).write.mode(mode).parquet(
         f"{folder.rstrip('/')}/{MANIFEST}"
     )
@@ -191,12 +214,17 @@ def compact(book: Book, table: str) -> Book:
     return book.rewrite(table, book.df(table))
 
 
-def book_from_frames(spark: SparkSession, frames: dict[str, DataFrame], next_ids: dict[str, int] | None = None) -> Book:
-    """A book over in-memory DataFrames (all rows pending a write)."""
+def book_from_frames(
+    spark: SparkSession, frames: dict[str, DataFrame], next_ids: dict[str, int] | None = None, unique_keys: bool = False
+) -> Book:
+    """A book over in-memory DataFrames (all rows pending a write).
+
+    ``unique_keys`` promises that no two rows of any given table share a key.
+    """
     tables = {}
     for t in BOOK_TABLES:
         df = frames.get(t)
         if df is None:
             df = spark.createDataFrame([], SCHEMAS[t])
-        tables[t] = StoredTable((), df.select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS[t].fields]))
+        tables[t] = StoredTable((), df.select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS[t].fields]), unique_keys=unique_keys)
     return Book(spark, tables, dict(next_ids or {}))

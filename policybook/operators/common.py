@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from policybook.book import Book
+from policybook.schema import SALES
 
 SALE_COLUMNS = ["purchase_id", "agent_id", "client_id", "policy_id", "date_purchased", "amount"]
 
@@ -21,5 +22,12 @@ def match_scalar(df: DataFrame, column: str, sub: DataFrame) -> DataFrame:
 
 
 def distinct_sales(book: Book) -> DataFrame:
-    """Sales with exact copies removed (copies share their purchase_id)."""
+    """Sales with exact copies removed (copies share their purchase_id).
+
+    Removing copies shuffles the whole fact table by purchase_id, so it is skipped
+    when the book knows the table's keys are unique (a validated load, extended
+    only with fresh keys).
+    """
+    if book.has_unique_keys(SALES):
+        return book.sales
     return book.sales.dropDuplicates(["purchase_id"])

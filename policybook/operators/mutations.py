@@ -97,7 +97,7 @@ def insert_rows(book: Book, table: str, rows: DataFrame, max_amount: str | Decim
     )
     out = judged.select(*SCHEMAS[table].fieldNames(), status.alias("status"))
     accepted = out.where(F.col("status") == OK).drop("status")
-    return Outcome(book.append(table, accepted), out)
+    return Outcome(book.append(table, accepted, fresh_keys=True), out)
 
 
 def person_status(name: str = "name", city: str = "city", zip_: str = "zip") -> Column:
@@ -146,7 +146,7 @@ def _add_people(book: Book, requests: DataFrame, kind: str, table: str, prefix:
         F.when(ok, F.col("new_zip")).alias(f"{prefix}_zip"),
     )
     added = out.where(ok).drop("request_id", "status")
-    return Outcome(book.append(table, added), out)
+    return Outcome(book.append(table, added, fresh_keys=True), out)
 
 
 def add_clients(book: Book, requests: DataFrame) -> Outcome:
@@ -227,7 +227,7 @@ def purchase_policies(
         "purchase_id",
         F.when(F.col("purchase_status") == OK, F.col("sale_amount")).alias("amount"),
     )
-    return Outcome(book.append(SALES, _new_sales(numbered, purchase_date, "client_id")), out)
+    return Outcome(book.append(SALES, _new_sales(numbered, purchase_date, "client_id"), fresh_keys=True), out)
 
 
 def onboard_and_purchase(
@@ -256,7 +256,7 @@ def onboard_and_purchase(
     clients = numbered.where(F.col("person_status") == OK).select(
         "c_id", F.col("new_name").alias("c_name"), F.col("new_city").alias("c_city"), F.col("new_zip").alias("c_zip")
     )
-    new_book = book.append(CLIENTS, clients).append(SALES, _new_sales(numbered, purchase_date, "c_id"))
+    new_book = book.append(CLIENTS, clients, fresh_keys=True).append(SALES, _new_sales(numbered, purchase_date, "c_id"), fresh_keys=True)
     return Outcome(new_book, out)
 
 

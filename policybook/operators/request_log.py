@@ -167,9 +167,9 @@ def apply_request_log(
     ).first()
     counts = {"a": agent_reqs.where(F.col("new_agent_id").isNotNull()).count(), "c": made["c"], "s": made["s"]}
     new_book = (
-        book.append(AGENTS, new_agents.drop("_at"))
-        .append(CLIENTS, new_clients)
-        .append(SALES, new_sales.drop("_at"))
+        book.append(AGENTS, new_agents.drop("_at"), fresh_keys=True)
+        .append(CLIENTS, new_clients, fresh_keys=True)
+        .append(SALES, new_sales.drop("_at"), fresh_keys=True)
         .remove(SALES, removed)
         .with_next_ids({CLIENTS: ids[CLIENTS] + counts["c"], AGENTS: ids[AGENTS] + counts["a"], SALES: ids[SALES] + counts["s"]})
     )

@@ -94,4 +94,4 @@ def load_snapshot(spark: SparkSession, folder: str) -> Snapshot:
             kept.select(F.lit(t).alias("table_name"), "rows_loaded", "rows_quarantined"), "table_name"
         )
         counts = row if counts is None else counts.unionByName(row)
-    return Snapshot(book_from_frames(spark, loaded), quarantine, counts)
+    return Snapshot(book_from_frames(spark, loaded, unique_keys=True), quarantine, counts)

@@ -103,7 +103,7 @@ def bulk_sale_load(spark: SparkSession, folder: str, max_amount: str | Decimal =
     out_dir = fresh_dir(spark, "bulk-sale-load")
     judged = _written(spark, validated, f"{out_dir}/validated.parquet")
     judged.where(F.col("status") != intake.ACCEPTED).write.parquet(f"{out_dir}/quarantine.parquet")
-    write_book(book.append(SALES, intake.accepted_sales(judged)), f"{out_dir}/book")
+    write_book(book.append(SALES, intake.accepted_sales(judged), fresh_keys=True), f"{out_dir}/book")
     return judged.select("request_id", "purchase_id", "status")
 
 

@@ -113,7 +113,7 @@ def sale_intake_stream(
         decided = earlier_batches(spark, out_dir, "outcome", batch_id)
         lines = batch if decided is None else batch.join(decided.select("request_id"), "request_id", "left_anti")
         accepted_before = earlier_batches(spark, out_dir, "accepted", batch_id)
-        book = base if accepted_before is None else base.append(SALES, accepted_before.drop("batch_id"))
+        book = base if accepted_before is None else base.append(SALES, accepted_before.drop("batch_id"), fresh_keys=True)
         validated = intake.validate_intake(book, lines, max_amount, order_by=ARRIVAL_ORDER)
         judged_path = batch_path(out_dir, "validated", batch_id)
         validated.write.mode("overwrite").parquet(judged_path)
@@ -124,7 +124,7 @@ def sale_intake_stream(
         )
         version = base
         for b in sorted({r[0] for r in spark.read.parquet(f"{out_dir}/accepted").where(F.col("batch_id") <= batch_id).select("batch_id").distinct().collect()}):
-            version = version.with_segment(SALES, (batch_path(out_dir, "accepted", b),))
+            version = version.with_segment(SALES, (batch_path(out_dir, "accepted", b),), fresh_keys=True)
         write_book(version, f"{out_dir}/versions/{batch_id}", mode="overwrite")
         judged.select("request_id", "purchase_id", "status").write.mode("overwrite").parquet(
             batch_path(out_dir, "outcome", batch_id)
