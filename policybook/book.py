@@ -20,6 +20,7 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from policybook.operators.ids import next_free_ids
 from policybook.schema import BOOK_TABLES, KEYS, SCHEMAS
 from policybook.session import path_exists
 
@@ -87,6 +88,23 @@ class Book:
             return self.spark.createDataFrame([], SCHEMAS[table])
         return _union(parts)
 
+    def key_history(self, table: str) -> DataFrame:
+        """Every key the table has held: written keys, removed ones included, and pending keys.
+
+        Removal only lists keys, so the written segments still hold removed rows;
+        this is what a new id must stay clear of.
+        """
+        stored = self.tables[table]
+        key = KEYS[table]
+        parts = [self._keys(table, seg.paths) for seg in stored.segments]
+        if stored.pending is not None:
+            parts.append(stored.pending.select(key))
+        if stored.pending_removed is not None:
+            parts.append(stored.pending_removed.select(key))
+        if not parts:
+            return self.spark.createDataFrame([], f"{key} bigint")
+        return _union(parts)
+
     @property
     def policy(self) -> DataFrame:
         return self.df("policy_catalog")
@@ -210,8 +228,12 @@ def write_book(book: Book, folder: str, mode: str = "errorifexists") -> Book:
 
 
 def compact(book: Book, table: str) -> Book:
-    """A book whose ``table`` is rewritten as one segment when next written."""
-    return book.rewrite(table, book.df(table))
+    """A book whose ``table`` is rewritten as one segment when next written.
+
+    Rewriting drops the removed rows for good, so the next free ids are stored
+    first; later runs still never hand out a removed key.
+    """
+    return book.with_next_ids(next_free_ids(book)).rewrite(table, book.df(table), book.has_unique_keys(table))
 
 
 def book_from_frames(

@@ -76,13 +76,15 @@ def assign_consecutive(
 def next_free_ids(book) -> dict[str, int]:
     """Next ids for clients, agents and sales, honouring counters stored with the book.
 
-    Each is the larger of the first id, the table's largest key plus one and the
-    counter stored with the book; the three maxima come from one job.
+    Each is the larger of the first id, the largest key the table has held plus one
+    (removed keys included, so a cancelled key is never handed out again) and the
+    counter stored with the book; the three maxima come from one job that reads only
+    the key columns.
     """
     tops = (
-        book.clients.select(F.lit(CLIENTS).alias("t"), F.col("c_id").alias("k"))
-        .unionByName(book.agents.select(F.lit(AGENTS).alias("t"), F.col("a_id").alias("k")))
-        .unionByName(book.sales.select(F.lit(SALES).alias("t"), F.col("purchase_id").alias("k")))
+        book.key_history(CLIENTS).select(F.lit(CLIENTS).alias("t"), F.col("c_id").alias("k"))
+        .unionByName(book.key_history(AGENTS).select(F.lit(AGENTS).alias("t"), F.col("a_id").alias("k")))
+        .unionByName(book.key_history(SALES).select(F.lit(SALES).alias("t"), F.col("purchase_id").alias("k")))
         .groupBy("t")
         .agg(F.max("k").alias("m"))
         .collect()

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from policybook.book import read_book, write_book
+from pyspark.sql import functions as F
+
+from policybook.book import compact, read_book, write_book
 from policybook.operators import reports
 from policybook.operators.common import distinct_sales
+from policybook.operators.ids import next_free_ids
 from policybook.operators.mutations import insert_rows
 from policybook.operators.snapshot import load_snapshot
 from policybook.schema import BOOK_TABLES, SALES
@@ -48,3 +51,22 @@ def test_appends_keep_the_mark_only_with_fresh_keys(spark, odd):
     outcome = insert_rows(book, SALES, some)
     assert {r.status for r in outcome.outcome.collect()} == {"PRIMARY_KEY"}
     assert outcome.book.has_unique_keys(SALES)
+
+
+def test_cancelled_largest_key_is_never_handed_out_again(spark, small):
+    book = read_book(spark, small)
+    top = book.sales.agg(F.max("purchase_id")).first()[0]
+    before = next_free_ids(book)[SALES]
+    assert before == top + 1
+    cancelled = book.remove(SALES, book.sales.where(F.col("purchase_id") == top).select("purchase_id"))
+    assert next_free_ids(cancelled)[SALES] == before
+
+    folder = f"{fresh_dir(spark, 'test-ids')}/book"
+    write_book(cancelled, folder)
+    reopened = read_book(spark, folder)
+    assert reopened.sales.where(F.col("purchase_id") == top).count() == 0
+    assert next_free_ids(reopened)[SALES] == before
+    # Compaction drops the removed rows for good but keeps the counter.
+    compacted_folder = f"{fresh_dir(spark, 'test-ids')}/book"
+    write_book(compact(reopened, SALES), compacted_folder)
+    assert next_free_ids(read_book(spark, compacted_folder))[SALES] == before
