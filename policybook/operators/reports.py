@@ -237,6 +237,41 @@ def policy_line_share_by_city(book: Book) -> DataFrame:
     )
 
 
+def client_repeat_purchase_gaps(book: Book, accuracy: int = 10000) -> DataFrame:
+    """Per client with a purchase: purchases, first and last date, and the days between consecutive purchases.
+
+    A per-client ``lag`` window would place all of one client's sales in one task.
+    Instead every distinct sale of an existing client gets its rank in (client,
+    date, purchase_id) order - a range-partitioned ranking that splits a busy
+    client over many tasks - and the previous purchase is the row ranked one
+    lower when it belongs to the same client: an equi-join on a unique key.  The
+    median is ``percentile_approx`` (a mergeable summary; exact while a client has
+    fewer than ``accuracy`` gaps), so no client's gaps are gathered in one place.
+    """
+    clients = book.clients.select(F.col("c_id").alias("client_id"))
+    sales = (
+        distinct_sales(book)
+        .where(F.col("client_id").isNotNull())
+        .join(clients, "client_id", "left_semi")
+        .select("client_id", "date_purchased", "purchase_id")
+    )
+    ranked = rank_in_order(sales, ["client_id", "date_purchased", "purchase_id"], name="pos")
+    previous = ranked.select(
+        (F.col("pos") + 1).alias("pos"), F.col("client_id").alias("_prev_client"), F.col("date_purchased").alias("_prev_date")
+    )
+    gap = F.when(F.col("_prev_client") == F.col("client_id"), F.datediff("date_purchased", "_prev_date"))
+    with_gaps = ranked.join(previous, "pos", "left").select("client_id", "date_purchased", gap.alias("gap"))
+    return with_gaps.groupBy("client_id").agg(
+        F.count(F.lit(1)).alias("purchases"),
+        F.min("date_purchased").alias("first_purchase"),
+        F.max("date_purchased").alias("last_purchase"),
+        F.count("gap").alias("gaps"),
+        F.avg("gap").alias("mean_gap_days"),
+        F.percentile_approx("gap", 0.5, accuracy).alias("median_gap_days"),
+        F.max("gap").alias("max_gap_days"),
+    ).select(F.col("client_id").alias("c_id"), "*").drop("client_id")
+
+
 def top_agents_by_commission(book: Book, k: int = 10) -> DataFrame:
     """The k agents with the largest total commission, ties by lower a_id."""
     return (

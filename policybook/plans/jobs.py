@@ -130,6 +130,10 @@ def policy_line_share_by_city(spark: SparkSession, folder: str) -> DataFrame:
     return reports.policy_line_share_by_city(_book(spark, folder))
 
 
+def client_repeat_purchase_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.client_repeat_purchase_gaps(_book(spark, folder))
+
+
 def policy_sales_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return reports.policy_sales_by_year(_book(spark, folder))
 

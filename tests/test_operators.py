@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from decimal import Decimal
 
 import pytest
@@ -220,3 +221,40 @@ def test_line_share_by_city_on_built_rows(spark):
         ("TEMPE", "AUTO", 1, Decimal("30.00"), 1 / 3, 2),
         ("TEMPE", "HOME", 2, Decimal("11.50"), 2 / 3, 1),
     ]
+
+
+def test_repeat_purchase_gaps_split_a_busy_client(spark):
+    rng = random.Random(7)
+    start = dt.date(2020, 1, 1)
+    rows, pid = [], 1000
+    # Client 10 holds most sales, so its ranks span several range partitions.
+    for client, n in ((10, 400), (11, 3), (12, 1)):
+        for _ in range(n):
+            rows.append((pid, 1, client, 100, start + dt.timedelta(days=rng.randrange(0, 900)), Decimal("1.00")))
+            pid += 1
+    rows.append(rows[0])  # an exact copy counts once
+    rows.append((pid, 1, None, 100, start, Decimal("1.00")))  # no client
+    rows.append((pid + 1, 1, 99, 100, start, Decimal("1.00")))  # a client id naming no client
+    book = _book(spark)
+    book = book_from_frames(
+        spark,
+        {t: book.df(t) for t in (AGENTS, CLIENTS, POLICY)} | {SALES: spark.createDataFrame(rows, SCHEMAS[SALES])},
+    )
+    got = {r.c_id: r for r in reports.client_repeat_purchase_gaps(book).collect()}
+
+    want = {}
+    for client in (10, 11, 12):
+        dates = sorted((r[4], r[0]) for r in set(rows) if r[2] == client)
+        gaps = sorted((b[0] - a[0]).days for a, b in zip(dates, dates[1:]))
+        want[client] = (
+            len(dates), dates[0][0], dates[-1][0], len(gaps),
+            sum(gaps) / len(gaps) if gaps else None,
+            gaps[(len(gaps) + 1) // 2 - 1] if gaps else None,
+            max(gaps) if gaps else None,
+        )
+    assert set(got) == set(want)
+    for client, w in want.items():
+        r = got[client]
+        assert (r.purchases, r.first_purchase, r.last_purchase, r.gaps) == w[:4]
+        assert (r.mean_gap_days is None and w[4] is None) or abs(r.mean_gap_days - w[4]) < 1e-9
+        assert (r.median_gap_days, r.max_gap_days) == w[5:]
