@@ -88,8 +88,8 @@ def fit_cancellation_model(data: DataFrame) -> RiskModel:
     """
     train = data.where(F.col("purchase_id") % HOLD_OUT_MODULUS != 0)
     stages = [
-        StringIndexer(inputCol="type", outputCol="type_ix", handleInvalid="keep"),
-        StringIndexer(inputCol="year", outputCol="year_ix", handleInvalid="keep"),
+        # One indexer for both text features: one pass over the data, not two.
+        StringIndexer(inputCols=["type", "year"], outputCols=["type_ix", "year_ix"], handleInvalid="keep"),
         QuantileDiscretizer(inputCol="amount", outputCol="amount_bucket", numBuckets=10, handleInvalid="keep"),
         OneHotEncoder(
             inputCols=["type_ix", "year_ix", "amount_bucket"],
