@@ -49,21 +49,23 @@ def approx_amount_quantiles_by_type(book: Book, accuracy: int = 1000) -> DataFra
     )
 
 
-def _misra_gries(counts: dict, k: int) -> dict:
-    """Keep at most ``k`` counters: subtract the (k+1)-th largest count from all, drop the rest."""
-    if len(counts) <= k:
-        return counts
-    cut = sorted(counts.values(), reverse=True)[k]
-    return {key: c - cut for key, c in counts.items() if c > cut}
+def _partition_summary(k: int):
+    """The Misra-Gries summary of one partition's product ids, with at most ``k`` counters.
 
+    After each batch, when more than ``k`` products are counted, the (k+1)-th largest
+    count is subtracted from all and the counters that reach zero are dropped.  The
+    function is nested and calls nothing else of this package, so it travels to the
+    Python workers by value: they need pandas, not this package on their path.
+    """
 
-def _partition_summary(k: int):
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: dict = {}
         for pdf in batches:
             for key, c in pdf["policy_id"].value_counts().items():
                 counts[key] = counts.get(key, 0) + int(c)
-            counts = _misra_gries(counts, k)
+            if len(counts) > k:
+                cut = sorted(counts.values(), reverse=True)[k]
+                counts = {key: c - cut for key, c in counts.items() if c > cut}
         yield pd.DataFrame({"policy_id": list(counts.keys()), "n": list(counts.values())}, dtype="int64")
 
     return summarise
