@@ -34,6 +34,8 @@ from policybook.session import materialize
 # Columns the cancellation model sees, all derived from the sale, product, agent and client.
 RISK_FEATURES = ("type", "year", "amount_bucket", "rate", "same_city", "refund")
 HOLD_OUT_MODULUS = 5
+# The largest id ALS accepts.
+_INT_MAX = 2**31 - 1
 
 
 @dataclass(frozen=True)
@@ -109,21 +111,38 @@ def cancellation_risk_scores(data: DataFrame, model: RiskModel) -> DataFrame:
 
 
 def policy_type_propensity(book: Book, top: int = 3, rank: int = 4, seed: int = 0) -> DataFrame:
-    """Per client with purchases: up to ``top`` lines of cover they hold no policy of, best first."""
+    """Per client with purchases: up to ``top`` lines of cover they hold no policy of, best first.
+
+    ALS needs int ids.  Client ids are used as they are when they all fit an int,
+    and numbered consecutively otherwise.  Lines of cover are numbered from the
+    sorted list of those bought, which is as short as the catalog's list of lines.
+    """
     types = book.policy.select("policy_id", normalize_text("type").alias("type"))
-    held = (
+    held = materialize(
         distinct_sales(book)
         .where(F.col("client_id").isNotNull())
         .join(types, "policy_id", "inner")
         .groupBy("client_id", "type")
-        .agg(F.count(F.lit(1)).cast("float").alias("bought"))
+        .agg(F.count(F.lit(1)).cast("float").alias("bought")),
+        "propensity-held",
     )
-    type_ids = assign_consecutive(types.select("type").distinct(), ["type"], 0, "item")
-    client_ids = assign_consecutive(held.select("client_id").distinct(), ["client_id"], 0, "user")
+    stats = held.agg(
+        F.min("client_id").alias("lo"), F.max("client_id").alias("hi"), F.array_sort(F.collect_set("type")).alias("types")
+    ).first()
+    if stats["types"] is None or not stats["types"]:
+        return book.spark.createDataFrame([], "c_id bigint, rank int, type string, score double")
+    lines = F.lit(list(stats["types"]))
+    n_lines = len(stats["types"])
+    if 0 <= stats["lo"] and stats["hi"] <= _INT_MAX:
+        client_ids = None
+        users = held.withColumn("user", F.col("client_id").cast("int"))
+    else:
+        client_ids = assign_consecutive(held.select("client_id").distinct(), ["client_id"], 0, "user")
+        users = held.join(client_ids, "client_id")
     # ALS reads its ratings once per pass; write them once rather than re-joining.
     ratings = materialize(
-        held.join(type_ids, "type").join(client_ids, "client_id").select(
-            F.col("user").cast("int").alias("user"), F.col("item").cast("int").alias("item"), "bought"
+        users.select(
+            F.col("user").cast("int").alias("user"), (F.array_position(lines, F.col("type")) - 1).cast("int").alias("item"), "bought"
         ),
         "propensity-ratings",
     )
@@ -132,17 +151,19 @@ def policy_type_propensity(book: Book, top: int = 3, rank: int = 4, seed: int =
         coldStartStrategy="drop", nonnegative=True,
     )
     model = als.fit(ratings)
-    n_types = type_ids.count()
-    recs = model.recommendForAllUsers(n_types).select("user", F.explode("recommendations").alias("r"))
+    recs = model.recommendForAllUsers(n_lines).select("user", F.explode("recommendations").alias("r"))
     recs = recs.select("user", F.col("r.item").alias("item"), F.col("r.rating").cast("double").alias("score"))
     owned = ratings.select("user", "item")
     fresh = recs.join(owned, ["user", "item"], "left_anti")
+    # A user's candidates are at most the number of lines of cover.
     ranked = fresh.groupBy("user").agg(F.slice(F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("neg"), "item", "score"))), 1, top).alias("best"))
     out = ranked.select("user", F.posexplode("best").alias("pos", "b")).select(
         "user", (F.col("pos") + 1).alias("rank"), F.col("b.item").alias("item"), F.col("b.score").alias("score")
     )
-    return (
-        out.join(client_ids, "user")
-        .join(type_ids, "item")
-        .select(F.col("client_id").alias("c_id"), "rank", "type", "score")
+    if client_ids is None:
+        out = out.withColumn("client_id", F.col("user").cast("long"))
+    else:
+        out = out.join(client_ids, "user")
+    return out.select(
+        F.col("client_id").alias("c_id"), "rank", F.element_at(lines, F.col("item") + 1).alias("type"), "score"
     )

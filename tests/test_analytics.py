@@ -152,3 +152,28 @@ def test_propensity_recommends_new_lines_only(spark, small):
     for r in recs:
         assert (r["c_id"], r["type"]) not in held
         assert r["type"] in types
+
+
+def test_propensity_maps_large_client_ids_back(spark):
+    big = 2**40
+    policy = spark.createDataFrame(
+        [(1, "A", "HOME", 5), (2, "B", "AUTO", 5), (3, "C", "BOAT", 5), (4, "D", "LIFE", 5)],
+        "policy_id long, name string, type string, commission_percentage int",
+    )
+    # Four made-up clients with ids beyond the int range; each holds two lines of cover.
+    held = {big + 1: (1, 2), big + 2: (2, 3), big + 3: (3, 4), big + 4: (1, 4)}
+    rows, pid = [], 1
+    for client, products in held.items():
+        for p in products:
+            rows.append((pid, None, client, p, dt.date(2024, 1, 1), 1))
+            pid += 1
+    sales = spark.createDataFrame(rows, "purchase_id long, agent_id long, client_id long, policy_id long, date_purchased date, amount int")
+    sales = sales.withColumn("amount", F.col("amount").cast("decimal(12,2)"))
+    book = book_from_frames(spark, {"policy_catalog": policy, "policies_sold": sales})
+    recs = scoring.policy_type_propensity(book, top=3).collect()
+    names = {1: "HOME", 2: "AUTO", 3: "BOAT", 4: "LIFE"}
+    assert {r.c_id for r in recs} == set(held)
+    for r in recs:
+        assert r.type in names.values()
+        assert r.type not in {names[p] for p in held[r.c_id]}
+    assert all(n == 2 for n in Counter(r.c_id for r in recs).values())
