@@ -17,6 +17,7 @@ from policybook.operators import lookups, reports
 from policybook.operators.common import match_scalar
 from policybook.operators.mutations import insert_rows
 from policybook.schema import AGENTS, CLIENTS, POLICY, SALES, SCHEMAS
+from policybook.sources.parquet import load_table
 
 TOO_MANY = "SCALAR_SUBQUERY_TOO_MANY_ROWS"
 
@@ -258,3 +259,42 @@ def test_repeat_purchase_gaps_split_a_busy_client(spark):
         assert (r.purchases, r.first_purchase, r.last_purchase, r.gaps) == w[:4]
         assert (r.mean_gap_days is None and w[4] is None) or abs(r.mean_gap_days - w[4]) < 1e-9
         assert (r.median_gap_days, r.max_gap_days) == w[5:]
+
+
+def test_load_table_types_raw_text_without_failing(spark):
+    raw = spark.createDataFrame(
+        [
+            ("1", " 7", "3", "100", "2024-1-5", "12.345"),
+            ("2", "", None, "x", "2024-13-01", "abc"),  # unparsable values become NULL
+        ],
+        "purchase_id string, agent_id string, client_id string, policy_id string, date_purchased string, amount string",
+    )
+    got = [tuple(r) for r in load_table(raw, SALES).orderBy("purchase_id").collect()]
+    assert got == [
+        (1, 7, 3, 100, dt.date(2024, 1, 5), Decimal("12.35")),
+        (2, None, None, None, None, None),
+    ]
+    assert load_table(raw, SALES).schema == SCHEMAS[SALES]
+
+
+def test_insert_agents_and_products(spark):
+    book = _book(spark)
+    agents = spark.createDataFrame(
+        [
+            (4, "DAN", "MESA", 85201),
+            (4, "DAN", "MESA", 85201),  # exact copy, counts once
+            (1, "ANN", "TEMPE", 85281),  # key already stored
+            (5, "EDDA", None, 85201),  # no city
+        ],
+        SCHEMAS[AGENTS],
+    )
+    out = insert_rows(book, AGENTS, agents)
+    assert sorted((r.a_id, r.status) for r in out.outcome.collect()) == [(1, "PRIMARY_KEY"), (4, "OK"), (5, "NOT_NULL")]
+    assert sorted(r.a_id for r in out.book.agents.collect()) == [1, 2, 3, 4]
+    products = spark.createDataFrame(
+        [(102, "GOLD", "LIFE", 9), (103, "SILVER", "LIFE", None), (104, "L" * 60, "LIFE", 3)], SCHEMAS[POLICY]
+    )
+    out = insert_rows(book, POLICY, products)
+    assert sorted((r.policy_id, r.status) for r in out.outcome.collect()) == [
+        (102, "OK"), (103, "NOT_NULL"), (104, "DOMAIN"),
+    ]
