@@ -10,10 +10,12 @@ from policybook.book import compact, read_book, write_book
 from policybook.operators import reports
 from policybook.operators.common import distinct_sales
 from policybook.operators.ids import next_free_ids
-from policybook.operators.mutations import insert_rows
+from policybook.operators.mutations import cancel_purchases, insert_rows
 from policybook.operators.snapshot import load_snapshot
-from policybook.schema import BOOK_TABLES, SALES
+from policybook.schema import BOOK_TABLES, REQUESTS, SALES
+from policybook.plans import changes
 from policybook.session import fresh_dir
+from policybook.sources.parquet import read_feed
 from tests.conftest import rows_of, same_rows
 
 
@@ -70,3 +72,15 @@ def test_cancelled_largest_key_is_never_handed_out_again(spark, small):
     compacted_folder = f"{fresh_dir(spark, 'test-ids')}/book"
     write_book(compact(reopened, SALES), compacted_folder)
     assert next_free_ids(read_book(spark, compacted_folder))[SALES] == before
+
+
+def test_change_jobs_keep_the_unique_mark_of_a_version(spark, odd):
+    folder = f"{fresh_dir(spark, 'test-book')}/book"
+    write_book(load_snapshot(spark, odd).book, folder)
+    change = cancel_purchases(read_book(spark, folder), read_feed(spark, odd, REQUESTS))
+    _, _, out_dir = changes.commit(change, "test-cancel", ("REMOVED",))
+    book = read_book(spark, f"{out_dir}/book")
+    assert all(book.has_unique_keys(t) for t in BOOK_TABLES)
+    assert "HashAggregate" not in distinct_sales(book)._jdf.queryExecution().executedPlan().toString()
+    removed = {r.purchase_id for r in change.outcome.where("status = 'REMOVED'").collect()}
+    assert removed and book.sales.where(F.col("purchase_id").isin(list(removed))).count() == 0
