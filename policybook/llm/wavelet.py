@@ -201,7 +201,7 @@ def read_token_shards(spark, folder: str) -> DataFrame:
                 doc_ids, starts, matrix = open_shard(data.as_buffer().to_pybytes())
                 ids = matrix.tokens().astype("<u4")
                 for i in range(0, len(starts), 1000):
-                    some = np.append(starts[i : i + 1001], [matrix.size] if i + 1000 >= len(starts) else [])
+                    some = np.append(starts, matrix.size)[i : i + 1001]
                     yield pa.record_batch({
                         "doc_id": doc_ids[i : i + 1000], "start": pa.array(some[:-1] + start, pa.int64()),
                         "n_tokens": pa.array(np.diff(some), pa.int64()),
