@@ -118,9 +118,11 @@ def remove_repeated_windows(docs: DataFrame, window: int = 35) -> DataFrame:
     """
     spark = docs.sparkSession
     ship_package(spark)
-    blocks = 4 * shuffle_partitions(spark)
+    # Blocks send a bundle of hashes to each bucket, so both follow the number of tasks, not the rows.
+    buckets = shuffle_partitions(spark)
+    blocks = 2 * buckets
     texts = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int").alias("block"))
-    hashes = texts.groupBy("block").applyInArrow(_hash_block(window, blocks), "bucket int, block int, hashes binary")
+    hashes = texts.groupBy("block").applyInArrow(_hash_block(window, buckets), "bucket int, block int, hashes binary")
     marks = hashes.groupBy("bucket").applyInArrow(_count_bucket, "bucket int, block int, marks binary, n int")
     return (
         texts.groupBy("block")
