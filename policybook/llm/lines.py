@@ -2,50 +2,25 @@
 
 Lines within ``e`` edits agree on at least one of ``e + 1`` equal segments, at a place that
 the difference in length bounds.  Segments are matched by hash, and only lines that share
-one are compared, by an edit distance that keeps the diagonals within reach as bits of one
-number.  Everything here is DataFrame expressions, joins and groupings.
+one are compared, first by letter counts and then by an edit distance that stays within the
+diagonals in reach.  Everything here is DataFrame expressions, joins and groupings.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from policybook.llm.shared import join_small
 from policybook.session import materialize
 
-def within_edits(a: Column, b: Column, edits: int) -> Column:
-    """Whether two arrays of characters are at most ``edits`` insertions, deletions or changes apart.
-
-    For each number of edits, one bit per diagonal says whether the characters read so far
-    can be matched there.  A character of ``b`` moves all diagonals at once.
-    """
-    band = (1 << 2 * edits + 1) - 1
-    start = [reduce(int.__or__, (1 << edits + i for i in range(e + 1))) for e in range(edits + 1)]
-
-    def step(state: Column, j: Column) -> Column:
-        char = F.get(b, j)
-        equal = [F.when(F.get(a, j + (d - edits)) == char, F.lit(1 << d)).otherwise(0) for d in range(2 * edits + 1)]
-        return F.struct(F.transform(F.array(sum(equal[1:], equal[0])), lambda m: _next(state, m, edits, band))[0].alias("rows"))
-
-    reached = F.aggregate(
-        F.sequence(F.lit(0), F.size(b) - 1), F.struct(F.array(*[F.lit(x) for x in start]).alias("rows")), step,
-        lambda state: state["rows"][edits],
-    )
-    at_end = F.size(a) - F.size(b) + edits
-    near = reached.bitwiseAND(F.pow(F.lit(2), at_end).cast("int")) != 0
-    return F.when(F.abs(F.size(a) - F.size(b)) > edits, False).when(F.size(b) == 0, True).otherwise(near)
+#: Letters whose counts tell most lines apart before any edit distance is computed.
+COMMON_LETTERS = "etaoinshrdlu"
 
 
-def _next(state: Column, match: Column, edits: int, band: int) -> Column:
-    rows = [state["rows"][0].bitwiseAND(match)]
-    for e in range(1, edits + 1):
-        before = state["rows"][e - 1]
-        moved = state["rows"][e].bitwiseAND(match).bitwiseOR(before).bitwiseOR(F.shiftright(before, 1))
-        rows.append(moved.bitwiseOR(F.shiftleft(rows[-1], 1)).bitwiseAND(F.lit(band)))
-    return F.array(*rows)
+def letter_counts(line: Column) -> Column:
+    """How often a line holds each of some common letters; one edit changes two counts by one at most."""
+    return F.array(*[F.length(line) - F.length(F.translate(line, letter, "")) for letter in COMMON_LETTERS])
 
 
 def segment_keys(line: Column, size: Column, edits: int) -> Column:
@@ -83,15 +58,18 @@ def remove_repeated_lines(docs: DataFrame, edits: int = 2, least_length: int = 2
     shared = keyed.groupBy("key").agg(F.min("hash").alias("one"), F.max("hash").alias("other")).where("one <> other").select("key")
     shared = materialize(shared, "shared-segments")
     alike = join_small(keyed, shared, "key", "inner").groupBy("key", "hash").agg(F.min("place").alias("place"), F.first("line").alias("line"))
-    alike = materialize(alike.withColumn("characters", F.split("line", "")).drop("line"), "similar-lines")
+    alike = materialize(alike.withColumn("letters", letter_counts(F.col("line"))), "similar-lines")
     later, earlier = alike.alias("later"), alike.alias("earlier")
+    moved = [F.abs(F.col("later.letters")[i] - F.col("earlier.letters")[i]) for i in range(len(COMMON_LETTERS))]
     near = later.join(
         earlier,
         (F.col("later.key") == F.col("earlier.key")) & (F.col("later.place") > F.col("earlier.place"))
-        & (F.abs(F.size("later.characters") - F.size("earlier.characters")) <= edits)
-        & within_edits(F.col("later.characters"), F.col("earlier.characters"), edits),
+        & (F.abs(F.length("later.line") - F.length("earlier.line")) <= edits)
+        & (sum(moved[1:], moved[0]) <= 2 * edits)
+        & (F.levenshtein("later.line", "earlier.line", edits) >= 0),
         "left_semi",
     ).select("hash").distinct().withColumn("first", F.lit(None).cast(repeated.schema["first"].dataType))
+    near = materialize(near, "near-lines")
     gone = materialize(repeated.join(near.select("hash"), "hash", "left_anti").unionByName(near), "lines-to-remove")
 
     drops = join_small(lines.select("hash", "place"), gone, "hash", "inner").where("first is null or place <> first")
