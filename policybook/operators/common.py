@@ -21,13 +21,15 @@ def match_scalar(df: DataFrame, column: str, sub: DataFrame) -> DataFrame:
     return df.where(F.col(column) == sub.scalar())
 
 
-def distinct_sales(book: Book) -> DataFrame:
+def distinct_sales(book: Book, rows: DataFrame | None = None) -> DataFrame:
     """Sales with exact copies removed (copies share their purchase_id).
 
     Removing copies shuffles the whole fact table by purchase_id, so it is skipped
     when the book knows the table's keys are unique (a validated load, extended
-    only with fresh keys).
+    only with fresh keys).  ``rows`` limits it to some of the sales; copies are equal
+    rows, so filtering first gives the same result and shuffles less.
     """
+    rows = book.sales if rows is None else rows
     if book.has_unique_keys(SALES):
-        return book.sales
-    return book.sales.dropDuplicates(["purchase_id"])
+        return rows
+    return rows.dropDuplicates(["purchase_id"])

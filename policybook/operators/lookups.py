@@ -57,7 +57,8 @@ def sales_by_agent(book: Book, agent_id: int | None) -> DataFrame:
     """All distinct sales recorded for one agent id."""
     if agent_id is None:
         return list_sales(book).limit(0)
-    return list_sales(book).where(F.col("agent_id") == F.lit(agent_id).cast("long"))
+    found = book.sales.where(F.col("agent_id") == F.lit(agent_id).cast("long"))
+    return distinct_sales(book, found).select(*SALE_COLUMNS)
 
 
 def policies_of_type(book: Book, type_: str | None) -> DataFrame:
@@ -80,9 +81,8 @@ def agents_near_client(book: Book, client_name: str | None, strict: bool = False
 def sales_in_client_city(book: Book, city: str, strict: bool = False) -> DataFrame:
     """Distinct sales whose client lives in the city; the agent's city plays no part."""
     clients = book.clients.where(text_equals("c_city", city)).select(F.col("c_id").alias("client_id"))
-    sales = distinct_sales(book)
-    found = match_scalar(sales, "client_id", clients) if strict else sales.join(clients, "client_id", "left_semi")
-    return found.select(*SALE_COLUMNS)
+    found = match_scalar(book.sales, "client_id", clients) if strict else book.sales.join(clients, "client_id", "left_semi")
+    return distinct_sales(book, found).select(*SALE_COLUMNS)
 
 
 def policies_sold_by_agent(book: Book, agent_id: int | None, strict: bool = False) -> DataFrame:
@@ -90,7 +90,7 @@ def policies_sold_by_agent(book: Book, agent_id: int | None, strict: bool = Fals
     if agent_id is None:
         return book.policy.select("name", "type", "commission_percentage").limit(0)
     sold = book.sales.where(F.col("agent_id") == F.lit(agent_id).cast("long")).select("policy_id")
-    found = match_scalar(book.policy, "policy_id", sold) if strict else book.policy.join(sold, "policy_id", "left_semi")
+    found = match_scalar(book.policy, "policy_id", sold) if strict else book.policy.join(sold.distinct(), "policy_id", "left_semi")
     return found.select("name", "type", "commission_percentage")
 
 

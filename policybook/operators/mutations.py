@@ -127,7 +127,8 @@ def _number(df: DataFrame, ok: Column, order_by: list[str], first: int, name: st
 def assign_ids(book: Book, requests: DataFrame, start: int = 150) -> DataFrame:
     """Consecutive client ids for the valid add-client requests, in request_id order."""
     reqs = requests_of(requests, "add_client").withColumn("person_status", person_status())
-    first = max(start, next_free_ids(book)[CLIENTS])
+    largest = book.key_history(CLIENTS).agg(F.max("c_id")).first()[0] or 0
+    first = max(start, largest + 1, book.next_ids.get(CLIENTS, 0))
     numbered = assign_consecutive(reqs.where(F.col("person_status") == OK).select("request_id"), ["request_id"], first, "c_id")
     return numbered.select("request_id", "c_id")
 

@@ -105,8 +105,8 @@ def policy_counts_for_city(book: Book, city: str, strict: bool = False) -> DataF
     subquery requires; more raise an error.
     """
     clients = book.clients.where(text_equals("c_city", city)).select(F.col("c_id").alias("client_id"))
-    sales = distinct_sales(book)
-    sales = match_scalar(sales, "client_id", clients) if strict else sales.join(clients, "client_id", "left_semi")
+    sales = match_scalar(book.sales, "client_id", clients) if strict else book.sales.join(clients, "client_id", "left_semi")
+    sales = distinct_sales(book, sales)
     counts = sales.where(F.col("policy_id").isNotNull()).groupBy("policy_id").agg(F.count(F.lit(1)).alias("num_sold"))
     return counts.join(book.policy.select("policy_id", "name", "type"), "policy_id", "inner").select(
         "num_sold", "name", "type"
@@ -237,16 +237,16 @@ def policy_line_share_by_city(book: Book) -> DataFrame:
     )
 
 
-def client_repeat_purchase_gaps(book: Book, accuracy: int = 10000) -> DataFrame:
+def client_repeat_purchase_gaps(book: Book) -> DataFrame:
     """Per client with a purchase: purchases, first and last date, and the days between consecutive purchases.
 
     A per-client ``lag`` window would place all of one client's sales in one task.
     Instead every distinct sale of an existing client gets its rank in (client,
     date, purchase_id) order - a range-partitioned ranking that splits a busy
     client over many tasks - and the previous purchase is the row ranked one
-    lower when it belongs to the same client: an equi-join on a unique key.  The
-    median is ``percentile_approx`` (a mergeable summary; exact while a client has
-    fewer than ``accuracy`` gaps), so no client's gaps are gathered in one place.
+    lower when it belongs to the same client: an equi-join on a unique key.  Equal
+    gaps of a client are counted first, so the exact median needs one row per
+    different gap.
     """
     clients = book.clients.select(F.col("c_id").alias("client_id"))
     sales = (
@@ -261,13 +261,17 @@ def client_repeat_purchase_gaps(book: Book, accuracy: int = 10000) -> DataFrame:
     )
     gap = F.when(F.col("_prev_client") == F.col("client_id"), F.datediff("date_purchased", "_prev_date"))
     with_gaps = ranked.join(previous, "pos", "left").select("client_id", "date_purchased", gap.alias("gap"))
-    return with_gaps.groupBy("client_id").agg(
-        F.count(F.lit(1)).alias("purchases"),
-        F.min("date_purchased").alias("first_purchase"),
-        F.max("date_purchased").alias("last_purchase"),
-        F.count("gap").alias("gaps"),
-        F.avg("gap").alias("mean_gap_days"),
-        F.percentile_approx("gap", 0.5, accuracy).alias("median_gap_days"),
+    counted = with_gaps.groupBy("client_id", "gap").agg(
+        F.count(F.lit(1)).alias("n"), F.min("date_purchased").alias("first"), F.max("date_purchased").alias("last")
+    )
+    gaps = F.coalesce(F.sum(F.when(F.col("gap").isNotNull(), F.col("n"))), F.lit(0))
+    return counted.groupBy("client_id").agg(
+        F.sum("n").alias("purchases"),
+        F.min("first").alias("first_purchase"),
+        F.max("last").alias("last_purchase"),
+        gaps.alias("gaps"),
+        F.try_divide(F.sum(F.col("gap") * F.col("n")), gaps).alias("mean_gap_days"),
+        F.percentile("gap", 0.5, F.col("n")).alias("median_gap_days"),
         F.max("gap").alias("max_gap_days"),
     ).select(F.col("client_id").alias("c_id"), "*").drop("client_id")
 
@@ -353,13 +357,13 @@ def cross_city_sales_by_agent(book: Book) -> DataFrame:
 
 def dormant_agents(book: Book) -> DataFrame:
     """Agents whose a_id appears in no sale."""
-    sold = book.sales.select(F.col("agent_id").alias("a_id")).where(F.col("a_id").isNotNull())
+    sold = book.sales.select(F.col("agent_id").alias("a_id")).where(F.col("a_id").isNotNull()).distinct()
     return book.agents.join(sold, "a_id", "left_anti").select("a_id", "a_name", "a_city")
 
 
 def unsold_policies(book: Book) -> DataFrame:
     """Products whose policy_id appears in no sale."""
-    sold = book.sales.select("policy_id").where(F.col("policy_id").isNotNull())
+    sold = book.sales.select("policy_id").where(F.col("policy_id").isNotNull()).distinct()
     return book.policy.join(sold, "policy_id", "left_anti").select(
         "policy_id", "name", "type", "commission_percentage"
     )

@@ -35,7 +35,6 @@ from policybook.session import materialize
 RISK_FEATURES = ("type", "year", "amount_bucket", "rate", "same_city", "refund")
 HOLD_OUT_MODULUS = 5
 # The largest id ALS accepts.
-_INT_MAX = 2**31 - 1
 
 
 @dataclass(frozen=True)
@@ -127,18 +126,14 @@ def policy_type_propensity(book: Book, top: int = 3, rank: int = 4, seed: int =
         "propensity-held",
     )
     stats = held.agg(
-        F.min("client_id").alias("lo"), F.max("client_id").alias("hi"), F.array_sort(F.collect_set("type")).alias("types")
+        F.array_sort(F.collect_set("type")).alias("types")
     ).first()
     if stats["types"] is None or not stats["types"]:
         return book.spark.createDataFrame([], "c_id bigint, rank int, type string, score double")
     lines = F.lit(list(stats["types"]))
     n_lines = len(stats["types"])
-    if 0 <= stats["lo"] and stats["hi"] <= _INT_MAX:
-        client_ids = None
-        users = held.withColumn("user", F.col("client_id").cast("int"))
-    else:
-        client_ids = assign_consecutive(held.select("client_id").distinct(), ["client_id"], 0, "user")
-        users = held.join(client_ids, "client_id")
+    client_ids = assign_consecutive(held.select("client_id").distinct(), ["client_id"], 0, "user")
+    users = held.join(client_ids, "client_id")
     # ALS reads its ratings once per pass; write them once rather than re-joining.
     ratings = materialize(
         users.select(
@@ -160,10 +155,7 @@ def policy_type_propensity(book: Book, top: int = 3, rank: int = 4, seed: int =
     out = ranked.select("user", F.posexplode("best").alias("pos", "b")).select(
         "user", (F.col("pos") + 1).alias("rank"), F.col("b.item").alias("item"), F.col("b.score").alias("score")
     )
-    if client_ids is None:
-        out = out.withColumn("client_id", F.col("user").cast("long"))
-    else:
-        out = out.join(client_ids, "user")
+    out = out.join(client_ids, "user")
     return out.select(
         F.col("client_id").alias("c_id"), "rank", F.element_at(lines, F.col("item") + 1).alias("type"), "score"
     )

@@ -8,7 +8,7 @@ WITH sales AS (
   FROM sales
 )
 SELECT client_id AS c_id, count(*) AS purchases, min(date_purchased) AS first_purchase, max(date_purchased) AS last_purchase,
-       count(gap) AS gaps, avg(gap) AS mean_gap_days, CAST(quantile_disc(gap, 0.5) AS INTEGER) AS median_gap_days,
+       count(gap) AS gaps, avg(gap) AS mean_gap_days, quantile_cont(gap, 0.5) AS median_gap_days,
        CAST(max(gap) AS INTEGER) AS max_gap_days
 FROM gaps
 GROUP BY client_id

@@ -1,4 +1,3 @@
-SELECT p.policy_id, p.name, p.type, p.commission_percentage,
-       (SELECT count(DISTINCT t.commission_percentage) FROM policy_catalog t
-        WHERE p.commission_percentage <= t.commission_percentage) AS commission_rank
-FROM policy_catalog p
+SELECT policy_id, name, type, commission_percentage,
+       dense_rank() OVER (ORDER BY commission_percentage DESC) AS commission_rank
+FROM policy_catalog

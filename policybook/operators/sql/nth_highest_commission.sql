@@ -1,5 +1,7 @@
-SELECT arg_min(name, policy_id) AS name, arg_min(type, policy_id) AS type,
-       max(commission_percentage) AS commission_percentage
-FROM policy_catalog p
-WHERE 2 = (SELECT count(DISTINCT t.commission_percentage) FROM policy_catalog t
-           WHERE p.commission_percentage <= t.commission_percentage)
+WITH rates AS (
+  SELECT DISTINCT commission_percentage FROM policy_catalog
+  ORDER BY commission_percentage DESC LIMIT 1 OFFSET 1
+)
+SELECT name, type, commission_percentage
+FROM policy_catalog JOIN rates USING (commission_percentage)
+ORDER BY policy_id LIMIT 1

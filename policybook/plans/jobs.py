@@ -21,6 +21,9 @@ from policybook.operators import lookups, reports
 from policybook.schema import LOOKUPS
 from policybook.sources.parquet import read_feed
 
+#: Default of parameters for which None is a value, namely SQL's NULL.
+NOT_GIVEN = object()
+
 
 def _book(spark: SparkSession, folder: str) -> Book:
     return read_book(spark, folder)
@@ -195,17 +198,17 @@ def clients_in_city(spark: SparkSession, folder: str, city: str | None = None) -
     return lookups.clients_in_city(book, city if city is not None else default_city(book))
 
 
-def find_agent(spark: SparkSession, folder: str, name: str | None = None, city: str | None = None) -> DataFrame:
+def find_agent(spark: SparkSession, folder: str, name: str | None = NOT_GIVEN, city: str | None = NOT_GIVEN) -> DataFrame:
     book = _book(spark, folder)
-    if name is None and city is None:
+    if name is NOT_GIVEN and city is NOT_GIVEN:
         name = _smallest(book.agents, "a_id", "a_name")
         city = default_city(book)
-    return lookups.find_agent(book, name, city)
+    return lookups.find_agent(book, None if name is NOT_GIVEN else name, None if city is NOT_GIVEN else city)
 
 
-def sales_by_agent(spark: SparkSession, folder: str, agent_id: int | None = None) -> DataFrame:
+def sales_by_agent(spark: SparkSession, folder: str, agent_id: int | None = NOT_GIVEN) -> DataFrame:
     book = _book(spark, folder)
-    return lookups.sales_by_agent(book, agent_id if agent_id is not None else default_agent_id(book))
+    return lookups.sales_by_agent(book, default_agent_id(book) if agent_id is NOT_GIVEN else agent_id)
 
 
 def policies_of_type(spark: SparkSession, folder: str, type_: str | None = None) -> DataFrame:

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from policybook.book import read_book, table_path, write_book
+from policybook.book import MANIFEST, read_book, table_path, write_book
 from policybook.operators.snapshot import load_snapshot
 from policybook.schema import SALES
-from policybook.session import fresh_dir
+from policybook.session import fresh_dir, path_exists
 from policybook.sources.parquet import rows_written, save_tables, scan_table
 from policybook.sources.sql import run_sql as run_bound_sql
 
@@ -28,7 +28,9 @@ def save_book(spark: SparkSession, folder: str, target: str | None = None, mode:
 
 
 def scan_book(spark: SparkSession, folder: str, table: str = SALES) -> DataFrame:
-    """Every row of one stored table, typed by its declared schema."""
+    """Every row of one table, from extracts or a written book version, typed by its declared schema."""
+    if path_exists(spark, f"{folder.rstrip('/')}/{MANIFEST}"):
+        return read_book(spark, folder).df(table)
     return scan_table(spark, table_path(folder, table), table)
 
 

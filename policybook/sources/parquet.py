@@ -89,7 +89,7 @@ def save_tables(book: Book, folder: str, mode: str = "errorifexists") -> dict[st
         raise ValueError(f"mode must be one of {SAVE_MODES}")
     targets = {t: table_path(folder, t) for t in BOOK_TABLES}
     if mode == "overwrite":
-        sources = {qualified(book.spark, p) for t in BOOK_TABLES for p in book.tables[t].paths}
+        sources = {qualified(book.spark, p) for t in BOOK_TABLES for s in book.tables[t].segments for p in (*s.paths, *s.removed)}
         clash = [t for t, p in targets.items() if qualified(book.spark, p) in sources]
         if clash:
             raise ValueError(f"refusing to overwrite {clash}: the same job reads them")
