@@ -17,6 +17,8 @@ from tokenizers import Tokenizer
 
 MARK = "\x1f"
 GATHER = 200_000
+#: Texts whose pieces are held at once.
+TEXTS = 4000
 #: White space around which a cut at a space would change what the tokenizer sees.
 UNSAFE = r"\s (\s|$)|\x1f"
 _encoders: dict[str, "PieceEncoder"] = {}
@@ -32,7 +34,7 @@ def encoder(path: str) -> "PieceEncoder":
 class PieceEncoder:
     """Encodes texts by a tokenizer file of word pieces, either with word ends or with leading spaces."""
 
-    def __init__(self, path: str, max_pieces: int = 1_000_000):
+    def __init__(self, path: str, max_pieces: int = 800_000):
         self.tokenizer = Tokenizer.from_file(path)
         with open(path, encoding="utf-8") as f:
             suffix = json.load(f)["model"].get("end_of_word_suffix")
@@ -53,6 +55,13 @@ class PieceEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, and where each text's ids begin; the last entry is the total.  Null is empty."""
+        parts = [self._encode_some(texts.slice(i, TEXTS)) for i in range(0, len(texts), TEXTS)]
+        pa.default_memory_pool().release_unused()
+        starts = np.cumsum([0, *(bounds[-1] for _, bounds in parts)])
+        bounds = [own[:-1] + start for (_, own), start in zip(parts, starts)]
+        return np.concatenate([np.zeros(0, np.uint32), *(ids for ids, _ in parts)]), np.concatenate([*bounds, starts[-1:]])
+
+    def _encode_some(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
         whole = None
         if self.keeps_spaces:

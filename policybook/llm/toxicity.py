@@ -100,9 +100,7 @@ class Lexicon:
 
 def _clause_totals(lexicon: Lexicon, keep: list[str]):
     def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in (b.slice(i, 2000) for b in batches for i in range(0, b.num_rows, 2000)):
             words, bounds = split_words(pa.chunked_array([batch.column("text")]))
             coded = words.dictionary_encode()
             found = [lexicon.look_up(w) for w in coded.dictionary.to_pylist()]
@@ -124,6 +122,8 @@ def _clause_totals(lexicon: Lexicon, keep: list[str]):
                         kinds.append(END)
                         weights.append(0.0)
                 total[i] = score_events(kinds, weights)
+            del words, coded
+            pa.default_memory_pool().release_unused()
             yield pa.record_batch([*(batch.column(c) for c in keep), pa.array(total)], names=[*keep, "score"])
 
     return totals
