@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from policybook.llm.shared import ship_package
-from policybook.llm.tokens import PieceEncoder, as_binary, encoder
+from policybook.llm.tokens import PieceEncoder, as_binary, encoder, text_groups
 
 PIECE_SCHEMA = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
 #: Penalties, in padding tokens, for a cut inside a document: at a sentence's end, and elsewhere.
@@ -79,7 +79,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, length: int = 1
     before it), ``length``, ``doc_tokens``, ``sequence_id``, ``offset`` within the sequence,
     and ``ids`` as little-endian unsigned 32-bit integers.  Each text is followed by
     ``end_id``; a null or empty text is that id alone.  Rows keep the order in which a task
-    reads them, so no shuffle is needed; a sequence never spans two read batches.
+    reads them, so no shuffle is needed.  A task packs a few megabytes of text at a time, and a
+    sequence never spans two such groups.
     """
     ship_package(docs.sparkSession)
 
@@ -87,9 +88,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, length: int = 1
         pieces = encoder(tokenizer)
         ends_sentence = sentence_end_ids(pieces)
         sequence = TaskContext.get().partitionId() << 36
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in (whole.slice(*group) for whole in batches for group in text_groups(whole.column(1))):
             ids, bounds = pieces.encode(batch.column(1))
             sentence_ends = np.flatnonzero(ends_sentence[ids]) + 1
             sentence_ends += np.searchsorted(bounds[1:], sentence_ends, "left")  # end ids that come before

@@ -17,8 +17,8 @@ from tokenizers import Tokenizer
 
 MARK = "\x1f"
 GATHER = 200_000
-#: Texts whose pieces are held at once.
-TEXTS = 4000
+#: Bytes of text whose pieces are held at once; one longer text is held alone.
+TEXT_BYTES = 6_000_000
 #: White space around which a cut at a space would change what the tokenizer sees.
 UNSAFE = r"\s (\s|$)|\x1f"
 _encoders: dict[str, "PieceEncoder"] = {}
@@ -31,6 +31,13 @@ def encoder(path: str) -> "PieceEncoder":
     return _encoders[path]
 
 
+def text_groups(texts: pa.Array) -> list[tuple[int, int]]:
+    """Neighbouring texts in groups of about ``TEXT_BYTES``: the first place and number of each group."""
+    size = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    edges = [0, *(np.flatnonzero(np.diff(size // TEXT_BYTES)) + 1).tolist(), len(texts)]
+    return [(a, b - a) for a, b in zip(edges, edges[1:]) if b > a]
+
+
 class PieceEncoder:
     """Encodes texts by a tokenizer file of word pieces, either with word ends or with leading spaces."""
 
@@ -55,7 +62,7 @@ class PieceEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, and where each text's ids begin; the last entry is the total.  Null is empty."""
-        parts = [self._encode_some(texts.slice(i, TEXTS)) for i in range(0, len(texts), TEXTS)]
+        parts = [self._encode_some(texts.slice(*group)) for group in text_groups(texts)]
         pa.default_memory_pool().release_unused()
         starts = np.cumsum([0, *(bounds[-1] for _, bounds in parts)])
         bounds = [own[:-1] + start for (_, own), start in zip(parts, starts)]
