@@ -25,6 +25,8 @@ from policybook.schema import BOOK_TABLES, KEYS, SCHEMAS
 from policybook.session import path_exists
 
 MANIFEST = "_book.parquet"
+#: The next free ids stored beside plain table extracts.
+COUNTERS = "_next_ids.parquet"
 MANIFEST_SCHEMA = (
     "table_name string, segment int, paths array<string>, removed array<string>, next_id bigint, unique_keys boolean"
 )
@@ -174,6 +176,14 @@ def table_path(folder: str, table: str) -> str:
     return f"{folder.rstrip('/')}/{table}.parquet"
 
 
+def stored_counters(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The next free ids saved with a folder of extracts; none if nobody saved them."""
+    path = f"{folder.rstrip('/')}/{COUNTERS}"
+    if not path_exists(spark, path):
+        return {}
+    return {r[0]: r[1] for r in spark.read.parquet(path).groupBy("table_name").agg(F.max("next_id")).collect()}
+
+
 def read_book(spark: SparkSession, folder: str) -> Book:
     """Open a book: a written version (with a manifest) or a folder of table extracts."""
     manifest = f"{folder.rstrip('/')}/{MANIFEST}"
@@ -190,7 +200,7 @@ def read_book(spark: SparkSession, folder: str) -> Book:
             if r["segment"] == 0 and "unique_keys" in r.asDict():
                 unique[r["table_name"]] = bool(r["unique_keys"])
         return Book(spark, {t: StoredTable(tuple(segments[t]), unique_keys=unique[t]) for t in BOOK_TABLES}, next_ids)
-    return Book(spark, {t: StoredTable((Segment((table_path(folder, t),)),)) for t in BOOK_TABLES})
+    return Book(spark, {t: StoredTable((Segment((table_path(folder, t),)),)) for t in BOOK_TABLES}, stored_counters(spark, folder))
 
 
 def write_book(book: Book, folder: str, mode: str = "errorifexists") -> Book:

@@ -3,7 +3,8 @@
 Each operator validates a whole table of requests with joins, numbers the valid ones
 consecutively in request order (``operators.ids``), and returns an ``Outcome``: the
 new book (stored folders reused, new rows pending a write) and one outcome row per
-request.  Nothing is written until ``book.write_book`` is called.
+request.  The judged requests are written once, as both the outcome and the new rows come
+from them; the book itself changes only when ``book.write_book`` is called.
 
 Request tables hold exact copies of some rows; copies share their request_id and
 count once.
@@ -26,6 +27,7 @@ from policybook.operators.common import distinct_sales
 from policybook.operators.ids import assign_consecutive, next_free_ids
 from policybook.operators.integrity import DOMAIN, FOREIGN_KEY, NOT_NULL, PRIMARY_KEY, domain_flags, parent_flags
 from policybook.schema import AGENTS, CLIENTS, DEFAULT_MAX_AMOUNT, FOREIGN_KEYS, KEYS, MAX_TEXT_LENGTH, SALES, SCHEMAS, required_columns
+from policybook.session import materialize
 
 OK = "OK"
 NOT_FOUND = "NOT_FOUND"
@@ -52,9 +54,9 @@ def insert_rows(book: Book, table: str, rows: DataFrame, max_amount: str | Decim
     ``rows`` holds the table's columns, typed or as text; text is parsed to the
     declared types.  Exact copies count once.  Each distinct row is accepted (OK) or
     refused with the first rule it breaks, in the order NOT_NULL, DOMAIN (text that
-    does not parse or is too long, an amount out of range), PRIMARY_KEY (another row
-    of the batch holds its key, or the key is stored already) and FOREIGN_KEY (a sale
-    naming a missing agent, client or product).  The outcome has one row per
+    does not parse or is too long, an amount out of range), FOREIGN_KEY (a sale naming a missing
+    agent, client or product) and PRIMARY_KEY (another row of the batch holds its key, or
+    the key is stored already).  The outcome has one row per
     distinct row: its columns and ``status``.
     """
     key = KEYS[table]
@@ -91,11 +93,11 @@ def insert_rows(book: Book, table: str, rows: DataFrame, max_amount: str | Decim
     status = (
         F.when(has_null, NOT_NULL)
         .when(bad_value, DOMAIN)
-        .when(F.coalesce(F.col("_shared"), F.lit(False)) | F.col("_stored").isNotNull(), PRIMARY_KEY)
         .when(orphan, FOREIGN_KEY)
+        .when(F.coalesce(F.col("_shared"), F.lit(False)) | F.col("_stored").isNotNull(), PRIMARY_KEY)
         .otherwise(OK)
     )
-    out = judged.select(*SCHEMAS[table].fieldNames(), status.alias("status"))
+    out = materialize(judged.select(*SCHEMAS[table].fieldNames(), status.alias("status")), "inserts")
     accepted = out.where(F.col("status") == OK).drop("status")
     return Outcome(book.append(table, accepted, fresh_keys=True), out)
 
@@ -136,7 +138,7 @@ def assign_ids(book: Book, requests: DataFrame, start: int = 150) -> DataFrame:
 def _add_people(book: Book, requests: DataFrame, kind: str, table: str, prefix: str) -> Outcome:
     reqs = _with_person(requests_of(requests, kind))
     first = next_free_ids(book)[table]
-    numbered = _number(reqs, F.col("person_status") == OK, ["request_id"], first, f"{prefix}_id")
+    numbered = materialize(_number(reqs, F.col("person_status") == OK, ["request_id"], first, f"{prefix}_id"), "judged")
     ok = F.col("person_status") == OK
     out = numbered.select(
         "request_id",
@@ -221,7 +223,7 @@ def purchase_policies(
     with_client = reqs.join(clients, "client_id", "left").withColumn("_known", F.col("_client_city").isNotNull())
     checked = _purchase_status(book, with_client, F.col("_client_city"), F.col("_known"), max_amount)
     first = next_free_ids(book)[SALES]
-    numbered = _number(checked, F.col("purchase_status") == OK, ["request_id"], first, "purchase_id")
+    numbered = materialize(_number(checked, F.col("purchase_status") == OK, ["request_id"], first, "purchase_id"), "judged")
     out = numbered.select(
         "request_id",
         F.col("purchase_status").alias("status"),
@@ -246,7 +248,7 @@ def onboard_and_purchase(
     checked = _purchase_status(
         book, with_client, F.col("new_city"), F.col("person_status") == OK, max_amount
     ).withColumn("purchase_status", F.when(F.col("person_status") != OK, "NO_CLIENT").otherwise(F.col("purchase_status")))
-    numbered = _number(checked, F.col("purchase_status") == OK, ["request_id"], ids[SALES], "purchase_id")
+    numbered = materialize(_number(checked, F.col("purchase_status") == OK, ["request_id"], ids[SALES], "purchase_id"), "judged")
     out = numbered.select(
         "request_id",
         F.col("person_status").alias("client_status"),
@@ -274,9 +276,8 @@ def cancel_purchases(book: Book, requests: DataFrame) -> Outcome:
     named = reqs.select("purchase_id").where(F.col("purchase_id").isNotNull()).distinct()
     stored = book.sales.select("purchase_id").join(named, "purchase_id", "left_semi").distinct()
     judged = _first_claims(reqs, "purchase_id", stored)
-    out = judged.select(
-        "request_id", "purchase_id", F.when(F.col("_wins"), REMOVED).otherwise(NOT_FOUND).alias("status")
-    )
+    status = F.when(F.col("_wins"), REMOVED).otherwise(NOT_FOUND).alias("status")
+    out = materialize(judged.select("request_id", "purchase_id", status), "judged")
     removed = out.where(F.col("status") == REMOVED).select("purchase_id")
     return Outcome(book.remove(SALES, removed), out)
 
@@ -284,11 +285,9 @@ def cancel_purchases(book: Book, requests: DataFrame) -> Outcome:
 def cancel_by_policy(book: Book, requests: DataFrame) -> Outcome:
     """Delete every sale of each product named by a cancel-policy request; the product stays."""
     reqs = requests_of(requests, "cancel_policy").select("request_id", "policy_id")
-    per_policy = (
-        distinct_sales(book).where(F.col("policy_id").isNotNull()).groupBy("policy_id").agg(
-            F.count(F.lit(1)).alias("_sales")
-        )
-    )
+    named = reqs.select("policy_id").where(F.col("policy_id").isNotNull()).distinct()
+    sales = distinct_sales(book, book.sales.join(named, "policy_id", "left_semi"))
+    per_policy = sales.groupBy("policy_id").agg(F.count(F.lit(1)).alias("_sales"))
     judged = _first_claims(reqs, "policy_id", per_policy.select("policy_id")).join(per_policy, "policy_id", "left")
     out = judged.select(
         "request_id",
@@ -296,6 +295,7 @@ def cancel_by_policy(book: Book, requests: DataFrame) -> Outcome:
         F.when(F.col("_wins"), REMOVED).otherwise(NOT_FOUND).alias("status"),
         F.when(F.col("_wins"), F.col("_sales")).otherwise(F.lit(0)).cast("long").alias("sales_removed"),
     )
+    out = materialize(out, "judged")
     removed_policies = out.where(F.col("status") == REMOVED).select("policy_id")
     removed = book.sales.join(removed_policies, "policy_id", "left_semi").select("purchase_id")
     return Outcome(book.remove(SALES, removed), out)

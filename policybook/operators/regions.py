@@ -3,7 +3,8 @@
 Nodes are normalised cities and zip values; every agent and client row is an edge
 (city, zip).  Labels start at each city's smallest zip and are propagated by
 alternating minimum-joins - city to zip, zip to city - until no city's label
-changes.  Each round is two joins and two grouped minimums over the distinct edges,
+changes.  A label is itself a zip, so each city also takes over its label's own label;
+the distance covered doubles with each round, and a long chain needs few.  Each round is three joins and two grouped minimums over the distinct edges,
 and its result is written to the shared folder so the lineage does not grow with the number of
 rounds.  The final label of a city is the smallest zip of its component.
 """
@@ -34,9 +35,9 @@ def zip_city_regions(book: Book) -> DataFrame:
     labels = materialize(edges.groupBy("city").agg(F.min("zip").alias("label")), "regions")
     while True:
         zip_labels = edges.join(labels, "city").groupBy("zip").agg(F.min("label").alias("label"))
-        new = (
-            materialize(edges.join(zip_labels, "zip").groupBy("city").agg(F.min("label").alias("label")), "regions")
-        )
+        zip_labels = materialize(zip_labels, "regions")
+        near = edges.join(zip_labels, "zip").groupBy("city").agg(F.min("label").alias("near"))
+        new = materialize(near.join(zip_labels, F.col("near") == F.col("zip")).select("city", "label"), "regions")
         changed = new.join(labels.withColumnRenamed("label", "old"), "city").where(F.col("label") != F.col("old")).limit(1).count()
         labels = new
         if changed == 0:

@@ -20,6 +20,11 @@ from policybook.operators.ids import rank_in_order
 from policybook.schema import TOTAL_COMMISSION_TYPE
 
 
+def in_commission_order(report: DataFrame) -> DataFrame:
+    """Highest commission first, ties by purchase_id."""
+    return report.orderBy(F.desc("commission_earned_per_sale"), F.asc("purchase_id"))
+
+
 def sales_with_policy(book: Book) -> DataFrame:
     """Each distinct sale with its product's name, type and rate; unmatched products drop the sale."""
     policy = book.policy.select("policy_id", "name", "type", "commission_percentage")
@@ -36,14 +41,12 @@ def sales_detail(book: Book) -> DataFrame:
     )
 
 
-def commission_per_sale(book: Book, ordered: bool = True) -> DataFrame:
+def commission_per_sale(book: Book) -> DataFrame:
     """Commission earned on every sale with the agent's name, highest first, ties by purchase_id."""
     detail = sales_detail(book).select(
         "purchase_id", "a_name", commission("commission_percentage", "amount").alias("commission_earned_per_sale")
     )
-    if ordered:
-        detail = detail.orderBy(F.col("commission_earned_per_sale").desc(), F.col("purchase_id").asc())
-    return detail.select("a_name", "commission_earned_per_sale")
+    return in_commission_order(detail)
 
 
 def _sold_counts(book: Book) -> DataFrame:
@@ -405,12 +408,15 @@ def zip_city_conflicts(book: Book) -> DataFrame:
 
 
 def possible_duplicate_clients(book: Book) -> DataFrame:
-    """Groups of two or more clients sharing normalised name, city and zip."""
-    groups = (
-        book.clients.select(
-            normalize_text("c_name").alias("c_name"), normalize_text("c_city").alias("c_city"), "c_zip", "c_id"
-        )
-        .groupBy("c_name", "c_city", "c_zip")
-        .agg(F.count(F.lit(1)).alias("clients"), F.array_sort(F.collect_list("c_id")).alias("c_ids"))
-    )
-    return groups.where(F.col("clients") >= 2)
+    """Groups of two or more clients sharing normalised name, city and zip.
+
+    Groups are counted first, so ids are gathered only for those that are returned.
+    """
+    person = F.struct(normalize_text("c_name").alias("c_name"), normalize_text("c_city").alias("c_city"), "c_zip")
+    clients = book.clients.select(person.alias("person"), "c_id")
+    shared = clients.groupBy("person").agg(F.count(F.lit(1)).alias("clients")).where(F.col("clients") >= 2)
+    same = clients["person"].eqNullSafe(shared["person"])
+    groups = clients.join(shared, same, "left_semi").groupBy("person").agg(
+        F.count(F.lit(1)).alias("clients"), F.array_sort(F.collect_list("c_id")).alias("c_ids")
+    )
+    return groups.select("person.*", "clients", "c_ids")

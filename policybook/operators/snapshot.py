@@ -14,12 +14,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from policybook.book import Book, book_from_frames, table_path
+from policybook.book import MANIFEST, Book, book_from_frames, read_book, table_path
 from policybook.functions.text import normalize_text
+from policybook.operators.ids import next_free_ids
 from policybook.operators.integrity import DOMAIN, FOREIGN_KEY, NOT_NULL, PRIMARY_KEY
 from policybook.schema import AGENTS, BOOK_TABLES, CLIENTS, FOREIGN_KEYS, KEYS, MAX_TEXT_LENGTH, POLICY, SALES, SCHEMAS, TEXT_COLUMNS, required_columns
-from policybook.session import materialize
-from policybook.sources.parquet import check_schema, scan_table
+from policybook.session import materialize, path_exists
+from policybook.sources.parquet import check_schema
 
 
 @dataclass(frozen=True)
@@ -66,12 +67,12 @@ def _judge(table: str, raw: DataFrame, parents: dict[str, DataFrame]) -> DataFra
 
 
 def load_snapshot(spark: SparkSession, folder: str) -> Snapshot:
-    """Validate the four extracts in ``folder`` into a book of clean tables."""
-    raws = {}
-    for t in BOOK_TABLES:
-        path = table_path(folder, t)
-        check_schema(spark, path, t)
-        raws[t] = scan_table(spark, path, t)
+    """Validate the four tables in ``folder``, extracts or a written version, into a book of clean tables."""
+    stored = read_book(spark, folder)
+    if not path_exists(spark, f"{folder.rstrip('/')}/{MANIFEST}"):
+        for t in BOOK_TABLES:
+            check_schema(spark, table_path(folder, t), t)
+    raws = {t: stored.df(t) for t in BOOK_TABLES}
     judged: dict[str, DataFrame] = {}
     loaded: dict[str, DataFrame] = {}
     for t in (POLICY, AGENTS, CLIENTS, SALES):
@@ -94,4 +95,4 @@ def load_snapshot(spark: SparkSession, folder: str) -> Snapshot:
             kept.select(F.lit(t).alias("table_name"), "rows_loaded", "rows_quarantined"), "table_name"
         )
         counts = row if counts is None else counts.unionByName(row)
-    return Snapshot(book_from_frames(spark, loaded, unique_keys=True), quarantine, counts)
+    return Snapshot(book_from_frames(spark, loaded, next_free_ids(stored), unique_keys=True), quarantine, counts)

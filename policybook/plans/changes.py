@@ -5,21 +5,25 @@ folder: the new book version (``book/``), the per-request outcome
 (``outcome.parquet``) and, where requests are refused, the refused rows with their
 reasons.  It returns the outcome read back from what it wrote, so the caller's
 DataFrame no longer depends on the job's lineage.
+
+``feed`` names the folder holding the requests (default: the book's own), and ``target`` the
+new folder to write to.  So a later job can work on ``<target>/book``.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from policybook.book import Book, read_book, write_book
 from policybook.functions.text import normalize_text
-from policybook.operators import integrity, intake, mutations, request_log
+from policybook.operators import integrity, intake, mutations, request_log, retention
 from policybook.operators.ids import next_free_ids_table
-from policybook.schema import DEFAULT_MAX_AMOUNT, LOOKUPS, REQUESTS, SALE_INTAKE, SALES
+from policybook.schema import AGENTS, CLIENTS, DEFAULT_MAX_AMOUNT, KEYS, LOOKUPS, POLICY, REQUESTS, SALE_INTAKE, SALES, SCHEMAS, TEXT_COLUMNS
 from policybook.session import fresh_dir
 from policybook.sources.parquet import read_feed
 
@@ -33,10 +37,10 @@ def _written(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def commit(outcome: mutations.Outcome, label: str, refused_status: tuple[str, ...] = ()) -> tuple[DataFrame, Book, str]:
+def commit(outcome: mutations.Outcome, label: str, refused_status: tuple[str, ...] = (), target: str | None = None) -> tuple[DataFrame, Book, str]:
     """Write the outcome and the new book version; return the outcome as read back."""
     spark = outcome.book.spark
-    out_dir = fresh_dir(spark, label)
+    out_dir = target or fresh_dir(spark, label)
     result = _written(spark, outcome.outcome, f"{out_dir}/outcome.parquet")
     if refused_status:
         status_col = "status" if "status" in result.columns else result.columns[1]
@@ -119,53 +123,79 @@ def assign_ids(spark: SparkSession, folder: str, start: int = 150) -> DataFrame:
     return mutations.assign_ids(read_book(spark, folder), read_feed(spark, folder, REQUESTS), start)
 
 
-def add_clients(spark: SparkSession, folder: str) -> DataFrame:
+def add_clients(spark: SparkSession, folder: str, feed: str | None = None, target: str | None = None) -> DataFrame:
     book = read_book(spark, folder)
-    result, _, _ = commit(mutations.add_clients(book, read_feed(spark, folder, REQUESTS)), "add-clients", ("OK",))
+    result, _, _ = commit(mutations.add_clients(book, read_feed(spark, feed or folder, REQUESTS)), "add-clients", ("OK",), target)
     return result
 
 
-def add_agents(spark: SparkSession, folder: str) -> DataFrame:
+def add_agents(spark: SparkSession, folder: str, feed: str | None = None, target: str | None = None) -> DataFrame:
     """Add agents, and write the full agent listing of the new version beside the outcome."""
     from policybook.operators.lookups import list_agents
 
     book = read_book(spark, folder)
-    result, new_book, out_dir = commit(mutations.add_agents(book, read_feed(spark, folder, REQUESTS)), "add-agents", ("OK",))
+    result, new_book, out_dir = commit(mutations.add_agents(book, read_feed(spark, feed or folder, REQUESTS)), "add-agents", ("OK",), target)
     list_agents(new_book).write.parquet(f"{out_dir}/agents_listing.parquet")
     return result
 
 
-def purchase_policies(spark: SparkSession, folder: str, purchase_date: dt.date | None = None) -> DataFrame:
+def purchase_policies(
+    spark: SparkSession, folder: str, purchase_date: dt.date | None = None, feed: str | None = None, target: str | None = None
+) -> DataFrame:
     book = read_book(spark, folder)
-    change = mutations.purchase_policies(book, read_feed(spark, folder, REQUESTS), purchase_date or _today())
-    return commit(change, "purchase-policies", ("OK",))[0]
+    change = mutations.purchase_policies(book, read_feed(spark, feed or folder, REQUESTS), purchase_date or _today())
+    return commit(change, "purchase-policies", ("OK",), target)[0]
 
 
-def onboard_and_purchase(spark: SparkSession, folder: str, purchase_date: dt.date | None = None) -> DataFrame:
+def onboard_and_purchase(
+    spark: SparkSession, folder: str, purchase_date: dt.date | None = None, feed: str | None = None, target: str | None = None
+) -> DataFrame:
     book = read_book(spark, folder)
-    change = mutations.onboard_and_purchase(book, read_feed(spark, folder, REQUESTS), purchase_date or _today())
-    return commit(change, "onboard-and-purchase")[0]
+    change = mutations.onboard_and_purchase(book, read_feed(spark, feed or folder, REQUESTS), purchase_date or _today())
+    return commit(change, "onboard-and-purchase", target=target)[0]
 
 
-def cancel_purchases(spark: SparkSession, folder: str) -> DataFrame:
+def cancel_purchases(spark: SparkSession, folder: str, feed: str | None = None, target: str | None = None) -> DataFrame:
     book = read_book(spark, folder)
-    return commit(mutations.cancel_purchases(book, read_feed(spark, folder, REQUESTS)), "cancel-purchases", ("REMOVED",))[0]
+    return commit(mutations.cancel_purchases(book, read_feed(spark, feed or folder, REQUESTS)), "cancel-purchases", ("REMOVED",), target)[0]
 
 
-def cancel_by_policy(spark: SparkSession, folder: str) -> DataFrame:
+def cancel_by_policy(spark: SparkSession, folder: str, feed: str | None = None, target: str | None = None) -> DataFrame:
     book = read_book(spark, folder)
-    return commit(mutations.cancel_by_policy(book, read_feed(spark, folder, REQUESTS)), "cancel-by-policy", ("REMOVED",))[0]
+    return commit(mutations.cancel_by_policy(book, read_feed(spark, feed or folder, REQUESTS)), "cancel-by-policy", ("REMOVED",), target)[0]
 
 
-def apply_request_log(spark: SparkSession, folder: str, purchase_date: dt.date | None = None) -> DataFrame:
+def apply_request_log(
+    spark: SparkSession, folder: str, purchase_date: dt.date | None = None, feed: str | None = None, target: str | None = None
+) -> DataFrame:
     """Apply the log in request_id order; write the new book, the outcome and the refused requests."""
     book = read_book(spark, folder)
-    change = request_log.apply_request_log(book, read_feed(spark, folder, REQUESTS), purchase_date or _today())
-    return commit(change, "request-log", ("OK",))[0]
+    change = request_log.apply_request_log(book, read_feed(spark, feed or folder, REQUESTS), purchase_date or _today())
+    return commit(change, "request-log", ("OK",), target)[0]
 
 
-def request_outcome_summary(spark: SparkSession, folder: str, purchase_date: dt.date | None = None) -> DataFrame:
-    return request_log.outcome_summary(apply_request_log(spark, folder, purchase_date))
+def request_outcome_summary(
+    spark: SparkSession, folder: str, purchase_date: dt.date | None = None, feed: str | None = None, target: str | None = None
+) -> DataFrame:
+    return request_log.outcome_summary(apply_request_log(spark, folder, purchase_date, feed, target))
+
+
+def insert_rows(
+    spark: SparkSession, folder: str, batch: dict[str, DataFrame], max_amount: str | Decimal = DEFAULT_MAX_AMOUNT, target: str | None = None
+) -> DataFrame:
+    """Insert rows into any of the four tables as one new book version, sales last; report each row's status."""
+    book, reports = read_book(spark, folder), []
+    for table in (t for t in (POLICY, AGENTS, CLIENTS, SALES) if t in batch):
+        texts = {f.name: F.nullif(normalize_text(f.name), F.lit("")) for f in SCHEMAS[table].fields if f.name in TEXT_COLUMNS[table]}
+        change = mutations.insert_rows(book, table, batch[table].withColumns(texts), max_amount)
+        book = change.book
+        reports.append(change.outcome.select(F.lit(table).alias("table_name"), F.col(KEYS[table]).alias("row_key"), "status"))
+    outcome = reduce(DataFrame.unionByName, reports)
+    return commit(mutations.Outcome(book, outcome), "insert-rows", ("OK",), target)[0]
+
+
+def agent_retention_after_cancel(spark: SparkSession, folder: str) -> DataFrame:
+    return retention.agent_retention_after_cancel(read_book(spark, folder), read_feed(spark, folder, REQUESTS))
 
 
 def type_demand_gaps(spark: SparkSession, folder: str) -> DataFrame:

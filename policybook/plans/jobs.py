@@ -19,6 +19,7 @@ from policybook.book import Book, read_book
 from policybook.functions.text import normalize_text
 from policybook.operators import lookups, reports
 from policybook.schema import LOOKUPS
+from policybook.session import fresh_dir
 from policybook.sources.parquet import read_feed
 
 #: Default of parameters for which None is a value, namely SQL's NULL.
@@ -68,8 +69,11 @@ def default_type(book: Book) -> str | None:
 # Reports
 
 
-def commission_per_sale(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.commission_per_sale(_book(spark, folder))
+def commission_per_sale(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write the commission report in its order (to a fresh folder by default) and return it."""
+    target = target or fresh_dir(spark, "commission-report")
+    reports.commission_per_sale(_book(spark, folder)).write.parquet(target)
+    return reports.in_commission_order(spark.read.parquet(target)).select("a_name", "commission_earned_per_sale")
 
 
 def sales_with_policy(spark: SparkSession, folder: str) -> DataFrame:

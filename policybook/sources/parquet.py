@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from policybook.book import Book, table_path
+from policybook.book import COUNTERS, Book, table_path
 from policybook.functions.parse import coerce
+from policybook.operators.ids import next_free_ids_table
 from policybook.schema import BOOK_TABLES, SCHEMAS
-from policybook.session import qualified
+from policybook.session import path_exists, qualified
 
 SAVE_MODES = ("errorifexists", "overwrite", "append")
 
@@ -83,7 +84,8 @@ def save_tables(book: Book, folder: str, mode: str = "errorifexists") -> dict[st
 
     ``errorifexists`` fails if a target exists, ``overwrite`` replaces it and ``append``
     adds the rows.  Overwriting a folder the book itself reads is refused, since the
-    rows would be destroyed before they are read.
+    rows would be destroyed before they are read.  The next free ids are saved beside the
+    tables, so ids of cancelled sales are not handed out again.
     """
     if mode not in SAVE_MODES:
         raise ValueError(f"mode must be one of {SAVE_MODES}")
@@ -93,6 +95,11 @@ def save_tables(book: Book, folder: str, mode: str = "errorifexists") -> dict[st
         clash = [t for t, p in targets.items() if qualified(book.spark, p) in sources]
         if clash:
             raise ValueError(f"refusing to overwrite {clash}: the same job reads them")
+    if mode == "errorifexists":
+        taken = [p for p in targets.values() if path_exists(book.spark, p)]
+        if taken:
+            raise FileExistsError(f"already stored: {taken}")
+    next_free_ids_table(book).write.mode("overwrite" if mode == "overwrite" else "append").parquet(f"{folder.rstrip('/')}/{COUNTERS}")
     for t in BOOK_TABLES:
         load_table(book.df(t), t).write.mode(mode).parquet(targets[t])
     return targets

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 from decimal import Decimal
+from statistics import median
 
 import pytest
 from pyspark.sql import functions as F
@@ -127,12 +128,12 @@ def _expected_sale_status(book_rows, batch):
             status = "NOT_NULL"
         elif abs(amount) > Decimal("9999.99"):
             status = "DOMAIN"
-        elif holders[pid] >= 2 or pid in stored_sales:
-            status = "PRIMARY_KEY"
         elif (agent is not None and agent not in agents) or (client is not None and client not in clients) or (
             policy is not None and policy not in policies
         ):
             status = "FOREIGN_KEY"
+        elif holders[pid] >= 2 or pid in stored_sales:
+            status = "PRIMARY_KEY"
         else:
             status = "OK"
         want.append((*r, status))
@@ -152,6 +153,7 @@ def test_insert_sales_applies_rules_in_order(spark):
         (605, 1, 10, 100, d, Decimal("1.00")),  # key held by two different rows
         (605, 2, 11, 101, d, Decimal("2.00")),
         (500, 1, 10, 100, d, Decimal("1.00")),  # key already stored
+        (501, 9, 10, 100, d, Decimal("1.00")),  # key already stored, and a missing agent
         (None, 1, 10, 100, d, Decimal("1.00")),  # no key
     ]
     rows = spark.createDataFrame(batch, SCHEMAS[SALES])
@@ -250,7 +252,7 @@ def test_repeat_purchase_gaps_split_a_busy_client(spark):
         want[client] = (
             len(dates), dates[0][0], dates[-1][0], len(gaps),
             sum(gaps) / len(gaps) if gaps else None,
-            gaps[(len(gaps) + 1) // 2 - 1] if gaps else None,
+            median(gaps) if gaps else None,
             max(gaps) if gaps else None,
         )
     assert set(got) == set(want)

@@ -6,9 +6,12 @@ from policybook.book import book_from_frames, read_book, table_path, write_book
 from policybook.operators.approx import approx_top_selling_policies
 from policybook.operators.mutations import assign_ids
 from policybook.operators.reports import client_repeat_purchase_gaps
-from policybook.plans import jobs, storage
+from policybook.operators import regions
+from policybook.operators.ids import next_free_ids
+from policybook.plans import changes, jobs, storage
 from policybook.schema import SCHEMAS
 from policybook.session import fresh_dir
+from tests.sequential import apply_log
 
 
 def sales(spark, rows):
@@ -54,3 +57,70 @@ def test_saved_and_changed_books_are_scanned_whole(spark, small):
 def test_ids_start_where_asked(spark, small):
     requests = spark.read.parquet(table_path(small, "requests"))
     assert assign_ids(book_from_frames(spark, {}), requests, start=10).agg({"c_id": "min"}).first()[0] == 10
+
+
+def test_saved_book_never_reuses_a_cancelled_id(spark, small):
+    book = read_book(spark, small)
+    top = book.sales.agg({"purchase_id": "max"}).first()[0]
+    version, saved = fresh_dir(spark, "version"), fresh_dir(spark, "saved")
+    write_book(book.remove("policies_sold", book.sales.where(f"purchase_id = {top}")), version)
+    storage.save_book(spark, version, saved)
+    assert next_free_ids(read_book(spark, saved))["policies_sold"] == top + 1
+    assert storage.load_book_snapshot(spark, version).count() == 4
+
+
+def test_a_purchase_can_be_cancelled_in_the_version_it_wrote(spark, small):
+    bought, cancelled, feed = (fresh_dir(spark, x) for x in ("bought", "cancelled", "feed"))
+    new = changes.purchase_policies(spark, small, target=bought).where("status = 'OK'").orderBy("request_id").first().purchase_id
+    assert storage.scan_book(spark, f"{bought}/book").where(f"purchase_id = {new}").count() == 1
+    requests = spark.read.parquet(table_path(small, "requests"))
+    cancel = requests.limit(1).selectExpr("* except (kind, purchase_id)", "'cancel' kind", f"{new}L purchase_id")
+    cancel.write.parquet(table_path(feed, "requests"))
+    assert [r.status for r in changes.cancel_purchases(spark, f"{bought}/book", feed, cancelled).collect()] == ["REMOVED"]
+    assert storage.scan_book(spark, f"{cancelled}/book").where(f"purchase_id = {new}").count() == 0
+
+
+def test_commission_report_is_written_in_order(spark, small):
+    target = fresh_dir(spark, "report")
+    returned = [tuple(r) for r in jobs.commission_per_sale(spark, small, target).collect()]
+    parts = spark.read.parquet(target).selectExpr("*", "_metadata.file_name f", "_metadata.row_index i").collect()
+    assert [(r.a_name, r.commission_earned_per_sale) for r in sorted(parts, key=lambda r: (r.f, r.i))] == returned
+
+
+def test_a_long_chain_of_cities_needs_few_rounds(spark, monkeypatch):
+    chain = spark.range(65).selectExpr("id c_id", "'N' c_name", "concat('C', id div 2 + id % 2) c_city", "int(id div 2) c_zip")
+    stages, write = [], regions.materialize
+    monkeypatch.setattr(regions, "materialize", lambda df, label: stages.append(label) or write(df, label))
+    found = regions.zip_city_regions(book_from_frames(spark, {"policyholders": chain})).collect()
+    assert {(r.region_id, r.region_cities) for r in found} == {(0, 33)}
+    assert len(stages) < 20
+
+
+def test_outcome_summary_counts_each_request_once(spark, small):
+    want = {}
+    for row in apply_log(small)[0]:
+        want[row[1:3]] = want.get(row[1:3], 0) + 1
+    assert {(r.kind, r.status): r.requests for r in changes.request_outcome_summary(spark, small).collect()} == want
+
+
+def test_clients_who_returned_are_those_a_plain_loop_finds(spark, medium):
+    book, requests = read_book(spark, medium), spark.read.parquet(table_path(medium, "requests")).distinct()
+    sold = [r for r in book.sales.distinct().collect()]
+    agents, clients = ({r[0] for r in t.collect()} for t in (book.agents.select("a_id"), book.clients.select("c_id")))
+    accepted = {r.request_id for r in changes.purchase_policies(spark, medium).where("status = 'OK'").collect()}
+    asked = requests.selectExpr("*", "string(date(issued_at)) day").orderBy("request_id").collect()
+    first, again, of_client = {}, {}, {}
+    for r in asked:
+        if r.kind == "cancel":
+            first.setdefault(r.purchase_id, r)
+    for s in sold:
+        of_client.setdefault(s.client_id, []).append(s)
+    for s in sold:
+        c = first.get(s.purchase_id)
+        if c and s.agent_id in agents and s.client_id in clients:
+            back = any(r.request_id in accepted and r.client_id == s.client_id and r.request_id > c.request_id for r in asked)
+            back |= any(o != s and str(o.date_purchased) > c.day for o in of_client[s.client_id])
+            again.setdefault(s.agent_id, {}).setdefault(s.client_id, []).append(back)
+    want = {a: (len(m), sum(map(any, m.values()))) for a, m in again.items()}
+    got = changes.agent_retention_after_cancel(spark, medium).collect()
+    assert want and {r.a_id: (r.clients_cancelled, r.clients_returned) for r in got} == want
