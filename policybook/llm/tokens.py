@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 MARK = "\x1f"
 GATHER = 200_000
 #: Bytes of text whose pieces are held at once; one longer text is held alone.
-TEXT_BYTES = 6_000_000
+TEXT_BYTES = 2_000_000
 #: White space around which a cut at a space would change what the tokenizer sees.
 UNSAFE = r"\s (\s|$)|\x1f"
 _encoders: dict[str, "PieceEncoder"] = {}
@@ -41,7 +41,7 @@ def text_groups(texts: pa.Array) -> list[tuple[int, int]]:
 class PieceEncoder:
     """Encodes texts by a tokenizer file of word pieces, either with word ends or with leading spaces."""
 
-    def __init__(self, path: str, max_pieces: int = 800_000):
+    def __init__(self, path: str, max_pieces: int = 600_000):
         self.tokenizer = Tokenizer.from_file(path)
         with open(path, encoding="utf-8") as f:
             suffix = json.load(f)["model"].get("end_of_word_suffix")
@@ -79,7 +79,7 @@ class PieceEncoder:
             return ids, offsets
         parts = [ids[a:b] for a, b in zip(offsets[:-1], offsets[1:])]
         for i in whole:
-            parts[i] = np.array(self.tokenizer.encode(texts[i].as_py(), add_special_tokens=False).ids, np.uint32)
+            parts[i] = self._encode_whole(texts[i].as_py())
         return np.concatenate(parts), np.concatenate([[0], np.cumsum([len(p) for p in parts])]).astype(np.int64)
 
     def _pieces(self, texts: pa.Array) -> pa.Array:
@@ -142,10 +142,14 @@ class PieceEncoder:
         self.known.update(zip(words, range(n, n + len(words))))
         return np.arange(n, n + len(words))
 
+    def _encode_whole(self, text: str) -> np.ndarray:
+        """The ids of one text; the batch call leaves out each token's place, which takes time and memory."""
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+
     def _encode_joined(self, words: list[str]) -> tuple[np.ndarray, np.ndarray | None]:
         """The ids of many plain words from one call and each word's number of ids, or None if they can't be told apart."""
         text = "".join(words) if self.keeps_spaces else " ".join(words)
-        ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+        ids = self._encode_whole(text)
         edges = np.flatnonzero(self.edge[ids])
         if len(edges) != len(words) or (self.keeps_spaces and edges[0] != 0):
             return ids, None
