@@ -246,6 +246,31 @@ def compact(book: Book, table: str) -> Book:
     return book.with_next_ids(next_free_ids(book)).rewrite(table, book.df(table), book.has_unique_keys(table))
 
 
+def merge_small_segments(book: Book, most: int = 16) -> Book:
+    """A book whose tables have few segments and removal lists again when next written.
+
+    A table with more than ``most`` of either keeps its first segment, which holds the bulk
+    of its rows, where it is.  All later rows become one segment and all removed keys one
+    list, so the cost follows what changed since, not the size of the table.
+    """
+    long = [
+        t for t, stored in book.tables.items()
+        if len(stored.segments) > most or any(len(s.removed) > most for s in stored.segments)
+    ]
+    if not long:
+        return book
+    merged = book.with_next_ids(next_free_ids(book))
+    for t in long:
+        stored = book.tables[t]
+        first = stored.segments[0]
+        later = book._with(t, replace(stored, segments=stored.segments[1:])).df(t)
+        removed = [book._keys(t, first.removed)] if first.removed else []
+        if stored.pending_removed is not None:
+            removed.append(stored.pending_removed.select(KEYS[t]))
+        merged = merged._with(t, StoredTable((Segment(first.paths),), later, _union(removed) if removed else None, stored.unique_keys))
+    return merged
+
+
 def book_from_frames(
     spark: SparkSession, frames: dict[str, DataFrame], next_ids: dict[str, int] | None = None, unique_keys: bool = False
 ) -> Book:

@@ -130,13 +130,20 @@ def eligible_agents(book: Book, clients: DataFrame | None = None) -> DataFrame:
     )
 
 
-def agent_sales_status(book: Book, lookups: DataFrame) -> DataFrame:
-    """Per lookup and matching agent: HAS_SALES or NO_SALES; NOT_FOUND when no agent matches."""
+def selling_agents(book: Book) -> DataFrame:
+    """The ids of agents that have sold anything, each once."""
+    return book.sales.select(F.col("agent_id").alias("a_id")).where(F.col("a_id").isNotNull()).distinct()
+
+
+def agent_sales_status(book: Book, lookups: DataFrame, sellers: DataFrame | None = None) -> DataFrame:
+    """Per lookup and matching agent: HAS_SALES or NO_SALES; NOT_FOUND when no agent matches.
+
+    ``sellers`` gives the result of ``selling_agents`` if it is at hand.
+    """
     agents = book.agents.select(
         "a_id", normalize_text("a_name").alias("name_key"), normalize_text("a_city").alias("city_key")
     )
-    sellers = book.sales.select(F.col("agent_id").alias("a_id")).where(F.col("a_id").isNotNull()).distinct()
-    sellers = sellers.withColumn("has_sales", F.lit(True))
+    sellers = (selling_agents(book) if sellers is None else sellers).withColumn("has_sales", F.lit(True))
     asked = lookups.select(
         "request_id", normalize_text("name").alias("name_key"), normalize_text("city").alias("city_key")
     )

@@ -84,23 +84,25 @@ def labelled_sales(book: Book, requests: DataFrame) -> DataFrame:
 def fit_cancellation_model(data: DataFrame) -> RiskModel:
     """Fit on the rows of ``labelled_sales`` that are not held out.
 
-    The pipeline reads its input once per fitted stage and once per optimiser pass,
-    so ``data`` should be a written table rather than a chain of joins.
+    Once amounts are in buckets, sales take few different feature values.  Equal ones are
+    grouped and weighted by their number, so the optimiser's passes read a small table while
+    every sale still counts.  ``data`` is read twice and should be a written table.
     """
     train = data.where(F.col("purchase_id") % HOLD_OUT_MODULUS != 0)
+    buckets = QuantileDiscretizer(inputCol="amount", outputCol="amount_bucket", numBuckets=10, handleInvalid="keep").fit(train)
+    groups = buckets.transform(train).groupBy(*RISK_FEATURES, "label").agg(F.count(F.lit(1)).cast("double").alias("sales"))
     stages = [
-        # One indexer for both text features: one pass over the data, not two.
         StringIndexer(inputCols=["type", "year"], outputCols=["type_ix", "year_ix"], handleInvalid="keep"),
-        QuantileDiscretizer(inputCol="amount", outputCol="amount_bucket", numBuckets=10, handleInvalid="keep"),
         OneHotEncoder(
             inputCols=["type_ix", "year_ix", "amount_bucket"],
             outputCols=["type_vec", "year_vec", "amount_vec"],
             handleInvalid="keep",
         ),
         VectorAssembler(inputCols=["type_vec", "year_vec", "amount_vec", "rate", "same_city", "refund"], outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001),
+        LogisticRegression(featuresCol="features", labelCol="label", weightCol="sales", maxIter=50, regParam=0.001),
     ]
-    return RiskModel(Pipeline(stages=stages).fit(train), RISK_FEATURES)
+    learned = Pipeline(stages=stages).fit(materialize(groups, "risk-groups"))
+    return RiskModel(PipelineModel([buckets, *learned.stages]), RISK_FEATURES)
 
 
 def cancellation_risk_scores(data: DataFrame, model: RiskModel) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from policybook.book import Book, read_book
 from policybook.functions.text import normalize_text
-from policybook.operators import lookups, reports
+from policybook.operators import baskets, lookups, reports
 from policybook.schema import LOOKUPS
 from policybook.session import fresh_dir
 from policybook.sources.parquet import read_feed
@@ -252,3 +252,7 @@ def eligible_agents(spark: SparkSession, folder: str) -> DataFrame:
 
 def agent_sales_status(spark: SparkSession, folder: str) -> DataFrame:
     return lookups.agent_sales_status(_book(spark, folder), read_feed(spark, folder, LOOKUPS))
+
+
+def policies_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets.policies_bought_together(read_book(spark, folder))

@@ -13,13 +13,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "policybook") -> SparkSession:
-    """A session configured the way the jobs expect: AQE on, UTC, no web UI."""
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None, app: str = "policybook") -> SparkSession:
+    """A session configured the way the jobs expect: AQE on, UTC, stream state on disk, no web UI.
+
+    Without ``shuffle_partitions`` the cluster's own setting holds.
+    """
+    builder = SparkSession.builder.master(master).appName(app)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return (
-        SparkSession.builder.master(master)
-        .appName(app)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-        .config("spark.sql.adaptive.enabled", "true")
+        builder.config("spark.sql.adaptive.enabled", "true")
+        .config("spark.sql.streaming.stateStore.providerClass", "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")

@@ -20,12 +20,12 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from policybook.book import Book, read_book, write_book
+from policybook.book import Book, merge_small_segments, read_book, write_book
 from policybook.operators import intake
-from policybook.operators.lookups import agent_sales_status
+from policybook.operators.lookups import agent_sales_status, selling_agents
 from policybook.operators.request_log import OUTCOME_COLUMNS, apply_request_log
 from policybook.schema import DEFAULT_MAX_AMOUNT, LOOKUPS_SCHEMA, REQUESTS_SCHEMA, SALE_INTAKE_SCHEMA, SALES
-from policybook.session import path_exists
+from policybook.session import materialize, path_exists
 from policybook.streaming.common import all_batches, batch_path, earlier_batches, read_stream, run_to_end
 
 ARRIVAL_ORDER = ("received_at", "request_id")
@@ -49,7 +49,8 @@ def lookup_answers_stream(
     """Answer each arriving lookup against the fixed agents and sales; append to an answer table."""
     book = read_book(spark, book_folder)
     lookups = read_stream(spark, lookups_path, LOOKUPS_SCHEMA, max_files_per_trigger)
-    answers = agent_sales_status(book, lookups)
+    # Micro-batches read this short list instead of all sales.
+    answers = agent_sales_status(book, lookups, materialize(selling_agents(book), "selling-agents"))
     writer = answers.writeStream.format("parquet").outputMode("append").option("path", f"{out_dir}/answers")
     run_to_end(_start(writer, f"{out_dir}/checkpoint"))
     return spark.read.schema("request_id bigint, a_id bigint, status string").parquet(f"{out_dir}/answers")
@@ -106,14 +107,12 @@ def sale_intake_stream(
     by earlier batches count as stored.  A line already decided by an earlier batch
     (an exact copy arriving later) is skipped.
     """
-    base = read_book(spark, book_folder)
     feed = read_stream(spark, feed_path, SALE_INTAKE_SCHEMA, max_files_per_trigger)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         decided = earlier_batches(spark, out_dir, "outcome", batch_id)
         lines = batch if decided is None else batch.join(decided.select("request_id"), "request_id", "left_anti")
-        accepted_before = earlier_batches(spark, out_dir, "accepted", batch_id)
-        book = base if accepted_before is None else base.append(SALES, accepted_before.drop("batch_id"), fresh_keys=True)
+        book = merge_small_segments(_latest_version(spark, out_dir, batch_id, book_folder))
         validated = intake.validate_intake(book, lines, max_amount, order_by=ARRIVAL_ORDER)
         judged_path = batch_path(out_dir, "validated", batch_id)
         validated.write.mode("overwrite").parquet(judged_path)
@@ -122,9 +121,7 @@ def sale_intake_stream(
         judged.where(F.col("status") != intake.ACCEPTED).write.mode("overwrite").parquet(
             batch_path(out_dir, "quarantine", batch_id)
         )
-        version = base
-        for b in sorted({r[0] for r in spark.read.parquet(f"{out_dir}/accepted").where(F.col("batch_id") <= batch_id).select("batch_id").distinct().collect()}):
-            version = version.with_segment(SALES, (batch_path(out_dir, "accepted", b),), fresh_keys=True)
+        version = book.append(SALES, intake.accepted_sales(judged), fresh_keys=True)
         write_book(version, f"{out_dir}/versions/{batch_id}", mode="overwrite")
         judged.select("request_id", "purchase_id", "status").write.mode("overwrite").parquet(
             batch_path(out_dir, "outcome", batch_id)
@@ -168,7 +165,7 @@ def request_log_stream(
     def process(batch: DataFrame, batch_id: int) -> None:
         applied = earlier_batches(spark, out_dir, "outcome", batch_id)
         fresh = batch if applied is None else batch.join(applied.select("request_id"), "request_id", "left_anti")
-        book = _latest_version(spark, out_dir, batch_id, book_folder)
+        book = merge_small_segments(_latest_version(spark, out_dir, batch_id, book_folder))
         change = apply_request_log(book, fresh, purchase_date, order_by=ARRIVAL_ORDER)
         staged = batch_path(out_dir, "staged", batch_id)
         change.outcome.write.mode("overwrite").parquet(staged)

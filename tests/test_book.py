@@ -6,7 +6,7 @@ from dataclasses import replace
 
 from pyspark.sql import functions as F
 
-from policybook.book import compact, read_book, write_book
+from policybook.book import compact, merge_small_segments, read_book, write_book
 from policybook.operators import reports
 from policybook.operators.common import distinct_sales
 from policybook.operators.ids import next_free_ids
@@ -84,3 +84,19 @@ def test_change_jobs_keep_the_unique_mark_of_a_version(spark, odd):
     assert "HashAggregate" not in distinct_sales(book)._jdf.queryExecution().executedPlan().toString()
     removed = {r.purchase_id for r in change.outcome.where("status = 'REMOVED'").collect()}
     assert removed and book.sales.where(F.col("purchase_id").isin(list(removed))).count() == 0
+
+
+def test_many_small_changes_keep_few_segments(spark, small):
+    book = read_book(spark, small)
+    stored = book.sales.agg(F.count("*"), F.max("purchase_id")).first()
+    sample, keys = book.sales.limit(1), []
+    for i in range(5):
+        keys.append(stored[1] + 1 + i)
+        book = merge_small_segments(book, most=2).append(SALES, sample.withColumn("purchase_id", F.lit(keys[-1])), fresh_keys=True)
+        if i % 2:
+            book = book.remove(SALES, spark.createDataFrame([(keys.pop(0),)], "purchase_id long"))
+        book = write_book(book, fresh_dir(spark, "version"))
+        assert len(book.tables[SALES].segments) <= 3
+    assert {r[0] for r in book.sales.where(F.col("purchase_id") > stored[1]).select("purchase_id").collect()} == set(keys)
+    assert book.sales.count() == stored[0] + len(keys)
+    assert next_free_ids(book)[SALES] == stored[1] + 6

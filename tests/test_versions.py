@@ -7,6 +7,7 @@ from policybook.operators.approx import approx_top_selling_policies
 from policybook.operators.mutations import assign_ids
 from policybook.operators.reports import client_repeat_purchase_gaps
 from policybook.operators import regions
+from policybook.operators.versions import compare_versions
 from policybook.operators.ids import next_free_ids
 from policybook.plans import changes, jobs, storage
 from policybook.schema import SCHEMAS
@@ -124,3 +125,11 @@ def test_clients_who_returned_are_those_a_plain_loop_finds(spark, medium):
     want = {a: (len(m), sum(map(any, m.values()))) for a, m in again.items()}
     got = changes.agent_retention_after_cancel(spark, medium).collect()
     assert want and {r.a_id: (r.clients_cancelled, r.clients_returned) for r in got} == want
+
+
+def test_versions_differ_by_key(spark):
+    people = lambda rows: book_from_frames(spark, {"policyholders": spark.createDataFrame(rows, SCHEMAS["policyholders"])})
+    old = people([(1, "A", "X", 1), (2, "B", "X", None), (3, "C", "X", 3), (3, "C", "X", 3)])
+    new = people([(2, "B", "X", None), (3, "c", "X", 4), (4, "D", "X", 5)])
+    found = {(r.row_key, r.change): r.changed_columns for r in compare_versions(old, new).collect()}
+    assert found == {(1, "REMOVED"): None, (3, "CHANGED"): ["c_name", "c_zip"], (4, "ADDED"): None}
