@@ -58,10 +58,11 @@ def _top_k_block(ready: DataFrame, mine: F.Column, k: int, width: int, bound: in
     matrix = to_matrix(block["v"].combine_chunks(), width) if len(ids) else np.zeros((0, width))
     sent = spark.sparkContext.broadcast((ids, matrix))
     rows = ready.select("vec_id", "v")
-    low, step = np.full(len(ids), -bound), -(-(2 * bound + 1) // BINS)
+    low, span = np.full(len(ids), -bound), 2 * bound + 1
     above, full = np.zeros(len(ids), np.int64), np.ones(len(ids), bool)
     while len(ids):
-        counts = rows.mapInArrow(_histograms(sent, low, step, above, k), "query int, bin int, n bigint")
+        step = -(-span // BINS)
+        counts = rows.mapInArrow(_histograms(sent, low, span, step, above, k), "query int, bin int, n bigint")
         counts = counts.groupBy("query", "bin").agg(F.sum("n").alias("n"))
         higher = F.sum("n").over(Window.partitionBy("query").orderBy(F.desc("bin")))
         totals = counts.withColumn("upto", higher)
@@ -76,7 +77,7 @@ def _top_k_block(ready: DataFrame, mine: F.Column, k: int, width: int, bound: in
         above[at] += found["over"].to_numpy()
         if step == 1:
             break
-        step = -(-step // BINS)
+        span = step
     low[~full] = -bound  # fewer than k rows: all of them count
     ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     best = rows.mapInArrow(_best(sent, low, k), "query_id bigint, vec_id bigint, score bigint")
@@ -94,13 +95,15 @@ def _scores(sent, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarra
             yield own, scores, ids[:, None] != own[None, :]
 
 
-def _histograms(sent, low: np.ndarray, step: int, above: np.ndarray, k: int):
+def _histograms(sent, low: np.ndarray, span: int, step: int, above: np.ndarray, k: int):
+    """Counts, in bins of ``step``, of the ``span`` scores from ``low`` on; higher ones are in ``above`` already."""
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((len(low), BINS), np.int64)
         for _, scores, others in _scores(sent, batches):
-            bins = (scores - low[:, None]) // step
-            query, row = np.nonzero((bins >= 0) & (bins < BINS) & others)
-            total += np.bincount(query * BINS + bins[query, row], minlength=total.size).reshape(total.shape)
+            past = scores - low[:, None]
+            query, row = np.nonzero((past >= 0) & (past < span) & others)
+            total += np.bincount(query * BINS + past[query, row] // step, minlength=total.size).reshape(total.shape)
         # Bins under the one that holds this task's own k-th score can't hold the k-th of all.
         higher = np.cumsum(total[:, ::-1], axis=1)[:, ::-1] - total
         query, bin_ = np.nonzero((total > 0) & (higher < (k - above)[:, None]))

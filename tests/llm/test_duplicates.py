@@ -129,6 +129,13 @@ def test_top_k_matches_brute_force(spark, block):
     assert {tuple(r) for r in found.collect()} == expected
 
 
+def test_top_k_keeps_rows_whose_scores_lie_close_together(spark):
+    scores = [*range(900_000, 908_000, 1000), 355_745, 355_595, 200_000]
+    rows = [(0, [1000.0, 1.0], 1)] + [(i, [float(s // 1000), float(s % 1000)], 1) for i, s in enumerate(scores, 1)]
+    found = top_k(vectors(spark, rows), F.col("vec_id") == 0, k=10, scale=1).orderBy("rank").collect()
+    assert [r.score for r in found] == sorted(scores, reverse=True)[:10]
+
+
 def test_top_k_with_fewer_rows_than_asked(spark):
     rows = [(0, [1.0, 2.0], 1), (1, [-1.0], 1), (3, [0.5, 0.5], 1)]
     found = top_k(vectors(spark, rows), F.col("vec_id") == 0, k=5, scale=2).collect()
