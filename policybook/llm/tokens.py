@@ -19,8 +19,10 @@ MARK = "\x1f"
 GATHER = 200_000
 #: Bytes of text whose pieces are held at once; one longer text is held alone.
 TEXT_BYTES = 2_000_000
+#: All that the tokenizer takes for white space; ``\s`` alone stands for ASCII here and leaves out non-breaking spaces.
+SPACE = r"\s\x0b\x{85}\pZ"
 #: White space around which a cut at a space would change what the tokenizer sees.
-UNSAFE = r"\s (\s|$)|\x1f"
+UNSAFE = rf"[{SPACE}] ([{SPACE}]|$)|\x1f"
 _encoders: dict[str, "PieceEncoder"] = {}
 
 
@@ -86,7 +88,7 @@ class PieceEncoder:
         if self.keeps_spaces:
             texts = pc.replace_substring(texts, " ", MARK + " ")
             texts = pc.replace_substring_regex(texts, r"(\pL)([.,])([\s\x1f]|$)", MARK.join((r"\1", r"\2\3")))
-            texts = pc.replace_substring_regex(texts, r"([^\s\x1f])\n([^\s\x1f])", MARK.join((r"\1", r"\n", r"\2")).replace(r"\n", "\n"))
+            texts = pc.replace_substring_regex(texts, rf"([^{SPACE}\x1f])\n([^{SPACE}\x1f])", MARK.join((r"\1", r"\n", r"\2")).replace(r"\n", "\n"))
             return pc.split_pattern(texts, MARK)
         texts = pc.replace_substring(texts, "\n", " ")
         if not pc.any(pc.match_substring(texts, "<|")).as_py():

@@ -17,6 +17,7 @@ FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
 TEXTS = [
     "", None, "a", "  a  b ", "a \n b", "x\n\ny. Z, w", "foo,. bar", "<|endoftext|> hi. <|ENDOFTEXT|>", "it's  fine\t\t x", "\x1f a b",
     "Å é.", "日本語 テスト。", "a \n", "\n a", "... ,, x., y", "İstanbul Σας ΣΑΣ", "9,5 kg. 12. a1, b", " lead", "trail ", " \n", "a\r\n b", "x   y", "Word word. " * 400,
+    "a \u00a0 \u00a0 b", "a\u00a0 b \u00a0", "a\n\u00a0\u00a0b", "a\u2003 \u3000 b", "a\x0b \x85 b",
 ]
 
 
