@@ -28,6 +28,24 @@ def test_replies_find_the_messages_they_quote(spark):
     assert found[2].text == "Monday is fine." and found[5].text == ""
 
 
+def test_shared_lines_do_not_decide_whom_a_reply_answers(spark):
+    # Made-up messages for this test.
+    signature = ["Kind regards from all of us at the office", "Weekdays from nine to five, closed on holidays"]
+    text = lambda *lines: "\n".join(lines)
+    rows = [
+        (1, text("The plans are ready.", *signature)),
+        (2, text("Thanks.", "> The plans are ready.")),
+        (50, text("Yes, Tuesday.", *signature)),
+        (51, text("Good.", "> Yes, Tuesday.", *(f"> {x}" for x in signature))),
+        (52, text("Noted.", "> Yes, Tuesday.", f"> {signature[0]}")),
+        (53, text("Thanks.", "> Yes, Tuesday.")),
+        (54, text("Welcome.", "> Thanks.", "> > Yes, Tuesday.")),
+        (55, text("Which office?", f"> {signature[0]}")),
+    ]
+    found = link_quotes(spark.createDataFrame(rows, "message_id long, text string")).collect()
+    assert {r.message_id: r.parent_id for r in found} == {1: None, 2: 1, 50: None, 51: 50, 52: 50, 53: 50, 54: 53, 55: 1}
+
+
 def test_long_reply_chains_are_followed_to_the_start(spark):
     rows = [(i, f"message number {i}" + (f"\n> message number {i - 1}" if i else "")) for i in range(50)]
     found = link_quotes(spark.createDataFrame(rows, "message_id long, text string")).collect()
