@@ -7,11 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from policybook.llm.importance import draw_like_target
 from policybook.llm.lines import remove_repeated_lines
+from policybook.llm.merkle import prove_documents
 from policybook.llm.mixing import mix_sources
 from policybook.llm.packing import pack_documents
 from policybook.llm.shared import table
 from policybook.llm.simhash import simhash_groups
+from policybook.llm.suffixes import remove_repeated_strings
 from policybook.llm.topk import top_k
 from policybook.llm.toxicity import ToxicityModel, learn_toxicity
 from policybook.llm.vectors import near_vectors
@@ -86,3 +89,22 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def unrepeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Remove lines that repeat an earlier line of any document, up to two edits."""
     return remove_repeated_lines(table(spark, folder, "documents"))
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove strings of 400 bytes or more that the corpus holds more than once."""
+    cut = remove_repeated_strings(table(spark, folder, "documents"), length=400)
+    return cut.select("doc_id", "n_bytes", "n_removed", F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Check all documents against the root of their manifest, half of them as received without line breaks."""
+    stripped = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
+    received = F.when(stripped, F.replace(F.col("text"), F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    return prove_documents(table(spark, folder, "documents"), received).withColumn("proof_sha256", F.sha2("proof", 256)).drop("proof")
+
+
+def target_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw a tenth of the documents, preferring those that read like the benchmark."""
+    drawn = draw_like_target(table(spark, folder, "documents"), table(spark, folder, "benchmark"), percent=10, least_words=20)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
