@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import zipfile
+from collections.abc import Iterable
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,6 +41,11 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def quoted(names: Iterable[str]) -> list[Column]:
+    """Columns by their exact names, also where these hold dots or quotes."""
+    return [F.col("`" + name.replace("`", "``") + "`") for name in names]
+
+
 def split_large_groups(rows: DataFrame, keys: list[str], row_id: Column, limit: int) -> DataFrame:
     """Split the pairs of every large group over several smaller groups.
 

@@ -8,6 +8,7 @@ of a text are gathered from its pieces.  The ids equal those of encoding whole t
 from __future__ import annotations
 
 import json
+import unicodedata
 from itertools import chain
 
 import numpy as np
@@ -23,6 +24,8 @@ TEXT_BYTES = 2_000_000
 SPACE = r"\s\x0b\x{85}\pZ"
 #: White space around which a cut at a space would change what the tokenizer sees.
 UNSAFE = rf"[{SPACE}] ([{SPACE}]|$)|\x1f"
+#: Letters that the tokenizer's normaliser turns into a letter and a mark, which belongs to what follows the letter.
+SPLIT_LETTERS = "".join(c for c in map(chr, range(128, 0x30000)) if c.isalpha() and unicodedata.category(unicodedata.normalize("NFC", c).lower()[-1])[0] == "M")
 _encoders: dict[str, "PieceEncoder"] = {}
 
 
@@ -93,7 +96,7 @@ class PieceEncoder:
         texts = pc.replace_substring(texts, "\n", " ")
         if not pc.any(pc.match_substring(texts, "<|")).as_py():
             texts = pc.ascii_lower(texts)
-        return pc.split_pattern(pc.replace_substring_regex(texts, r"(\pL)([.,])( |$)", r"\1 \2\3"), " ")
+        return pc.split_pattern(pc.replace_substring_regex(texts, rf"([^\PL{SPLIT_LETTERS}])([.,])( |$)", r"\1 \2\3"), " ")
 
     def _gather(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         coded = pieces.flatten().dictionary_encode()

@@ -33,13 +33,14 @@ def top_k(vectors: DataFrame, is_query: F.Column, k: int = 10, scale: int = 1024
     Components are turned into whole steps of 1/``scale``, so scores are exact integers (below
     2^53).  Vectors that are null or hold null or non-finite components take no part.  A
     shorter vector counts as filled up with zeros.  A query is never compared with rows of
-    its own id.  Queries are taken in blocks of about ``query_block``, each small enough to
+    its own id.  Rows that share an id count once, by the vector that comes first in order, and are a
+    query if one of them is.  Queries are taken in blocks of about ``query_block``, each small enough to
     send to every task, so any number of queries works.
     """
     spark = vectors.sparkSession
     ship_package(spark)
     ready = vectors.select("vec_id", whole_steps("embedding", scale).alias("v"), is_query.alias("asked")).where("v is not null and vec_id is not null")
-    ready = materialize(ready, "vectors")
+    ready = materialize(ready.groupBy("vec_id").agg(F.min("v").alias("v"), F.bool_or("asked").alias("asked")), "vectors")
     n, width, largest = ready.agg(
         F.count_if("asked"), F.max(F.size("v")), F.max(F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x))
     ).first()

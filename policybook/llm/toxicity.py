@@ -1,10 +1,10 @@
 """Toxicity scores from a weighted finite-state grammar over clauses.
 
 Words become classes: insult, threat, target, negation, report, clause end.  Small
-transducers each follow one thing through a clause - whom it addresses, whether it is
-negated, whether it reports what others said - and give each attack a factor.  Their
-composition scores a whole clause in one pass.  Attack words are a short list plus
-patterns (words and word beginnings) learned from labelled documents.
+transducers each follow one thing through a clause: whether it is negated, whether it reports
+what others said, whether its insults or threats are aimed at a person.  Only clauses that match
+as an insult or a threat score, by the weights of their attack words.  These are a short list
+plus patterns (words and word beginnings) learned from labelled documents.
 """
 
 from __future__ import annotations
@@ -18,9 +18,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from policybook.llm.shared import ship_package
+from policybook.llm.shared import quoted, ship_package
 from policybook.llm.windows import split_words
 from policybook.session import materialize
 
@@ -40,7 +40,7 @@ BEGINNINGS = (4, 5, 6)
 
 @dataclass(frozen=True)
 class Transducer:
-    """States from 0; ``moves`` gives the next state by (state, class) where it changes, ``factors`` an attack's factor by state."""
+    """States from 0; ``moves`` gives the next state by (state, class) where it changes, ``factors`` an output by state."""
 
     factors: tuple[float, ...]
     moves: dict[tuple[int, int], int]
@@ -56,26 +56,36 @@ class Transducer:
         return Transducer(tuple(x * y for x in self.factors for y in other.factors), moves)
 
 
-#: An attack counts more once its clause has named a person,
-ADDRESSED = Transducer((1.0, 1.5), {(0, TARGET): 1, (1, END): 0})
-#: little if it is the first one after a negation,
+#: An attack counts little if it is the first one after a negation,
 NEGATED = Transducer((1.0, 0.2), {(0, NEGATION): 1, (1, END): 0, (1, INSULT): 0, (1, THREAT): 0})
 #: and less if the clause reports what someone said.
-REPORTED = Transducer((1.0, 0.4), {(0, REPORT): 1, (1, END): 0})
-GRAMMAR = ADDRESSED.compose(NEGATED).compose(REPORTED)
+REPORTED = Transducer((1.0, 0.3), {(0, REPORT): 1, (1, END): 0})
+ATTACKS = NEGATED.compose(REPORTED)
+#: A clause insults if it holds an insult and a person it is aimed at, in any order, or a second insult,
+INSULTING = Transducer((0.0, 0.0, 0.0, 1.5), {(0, TARGET): 1, (0, INSULT): 2, (1, INSULT): 3, (2, TARGET): 3, (2, INSULT): 3})
+#: and threatens if it names a person after a threat.
+THREATENING = Transducer((0.0, 0.0, 1.5), {(0, THREAT): 1, (1, TARGET): 2})
 
 
 def score_events(kinds: list[int], weights: list[float]) -> float:
     """The sum of all clause scores of one text, from its classed words in order.
 
-    A threat counts only in a clause that addresses someone.
+    An insult in a clause that does not match counts only if an earlier clause held one, too:
+    a single rude word aimed at nobody is no attack, but a text strewn with them is.
     """
-    total, state, addressed = 0.0, 0, False
-    for kind, weight in zip(kinds, weights):
-        if kind == INSULT or (kind == THREAT and addressed):
-            total += weight * GRAMMAR.factors[state]
-        addressed = (addressed or kind == TARGET) and kind != END
-        state = GRAMMAR.moves.get((state, kind), state)
+    total, loose, attack, insult, threat = 0.0, False, 0, 0, 0
+    insults = threats = 0.0
+    for kind, weight in zip([*kinds, END], [*weights, 0.0]):
+        if kind == INSULT:
+            insults += weight * ATTACKS.factors[attack]
+        elif kind == THREAT:
+            threats += weight * ATTACKS.factors[attack]
+        attack = ATTACKS.moves.get((attack, kind), attack)
+        insult, threat = INSULTING.moves.get((insult, kind), insult), THREATENING.moves.get((threat, kind), threat)
+        if kind == END:
+            total += insults * (INSULTING.factors[insult] or loose) + threats * THREATENING.factors[threat]
+            loose = loose or insults > 0
+            insult, threat, insults, threats = 0, 0, 0.0, 0.0
     return total
 
 
@@ -140,13 +150,17 @@ class ToxicityModel:
     def score(self, docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
         """The columns ``keep`` of ``docs`` (all, if not given) and ``score``, from 0 to 1, for every whole text.
 
-        Null and empty texts have no attacks.  A column of ``docs`` named ``score`` is replaced.
+        Null and empty texts have no attacks, and repeated rows get equal scores.  A column of
+        ``docs`` named ``score`` is replaced; all others may have any name.
         """
         ship_package(docs.sparkSession)
         docs = docs.drop("score")
         keep = docs.columns if keep is None else keep
-        schema = StructType([docs.schema[c] for c in keep]).add("score", "double")
-        totals = docs.select(*{*keep, "text"}).mapInArrow(_clause_totals(Lexicon(self.patterns), keep), schema)
+        # Plain names for the way through Python, which takes a dot for a field of a struct.
+        plain = [f"column_{i}" for i in range(len(keep))]
+        schema = StructType([StructField(p, docs.schema[c].dataType) for p, c in zip(plain, keep)]).add("score", "double")
+        columns = [c.alias(p) for c, p in zip(quoted(keep), plain)]
+        totals = docs.select(*columns, "text").mapInArrow(_clause_totals(Lexicon(self.patterns), plain), schema).toDF(*keep, "score")
         return totals.withColumn("score", 1 / (1 + F.exp(-(F.log1p("score") * self.slope + self.offset))))
 
 
@@ -156,7 +170,8 @@ def learn_toxicity(
     """Learn attack patterns and the score's curve from labelled documents.
 
     ``labels`` has ``doc_id`` and ``toxic``, and ``usable`` says which of its rows may be used;
-    at most ``max_documents`` of them are, chosen by a hash.  A pattern is a word or word
+    at most ``max_documents`` of them are, chosen by a hash.  The model keeps at most ``max_patterns``
+    patterns, those with the most contexts.  A pattern is a word or word
     beginning that toxic texts use after at least ``least_contexts`` different words, so
     copies of one text count once, and clean texts hardly use.  Without usable labels only
     the listed words count.

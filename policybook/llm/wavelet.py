@@ -2,36 +2,54 @@
 
 A shard holds the ids of consecutive documents as one bit plane per id bit.  Each plane
 lists one bit of every token, after the tokens were split, in order, by the plane above.
-With running bit counts, one shard answers which token stands at a position, how often a
+With a bit count for every 64 bytes, one shard answers which token stands at a position, how often a
 token occurs before it, and where its n-th occurrence is, without unpacking all ids.
 """
 
 from __future__ import annotations
 
 import struct
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from policybook.llm.shared import ship_package
+from policybook.llm.shared import join_small, ship_package
 from policybook.llm.tokens import as_binary, encoder
-from policybook.session import fresh_dir
+from policybook.operators.ids import rank_in_order
+from policybook.session import fresh_dir, materialize
 
 HEADER = struct.Struct("<4sIQQI")  # mark, planes, tokens, documents, bytes of the document table
-MARK = b"WVM1"
-SHARD_SCHEMA = "first_doc bigint, n_docs bigint, n_tokens bigint, shard binary"
+MARK = b"WVM2"
+#: Bytes of a plane between two stored bit counts.
+STEP = 64
+#: Neighbouring shards whose tokens are summed in one task.
+SHARD_RANGE = 10_000
+SHARD_SCHEMA = "number bigint, first_doc bigint, n_docs bigint, n_tokens bigint, shard binary"
 
 
 class WaveletMatrix:
-    """A sequence of token ids as bit planes, with access, rank and select."""
+    """A sequence of token ids as bit planes, with access, rank and select.
 
-    def __init__(self, size: int, planes: list[np.ndarray]):
-        self.size, self.planes = size, planes  # planes: packed bits, the highest bit first
-        self._running: list[tuple[np.ndarray, int]] | None = None
+    ``planes`` hold packed bits, the highest bit of all ids first.  ``counts`` hold each plane's
+    ones before every ``STEP`` bytes, and in all; they are stored with the planes and searched as they are.
+    """
+
+    def __init__(self, size: int, planes: list[np.ndarray], counts: list[np.ndarray] | None = None):
+        self.size, self.planes = size, planes
+        self.counts = [self._count(p) for p in planes] if counts is None else counts
+
+    @staticmethod
+    def _count(plane: np.ndarray) -> np.ndarray:
+        ones = np.zeros(-(-len(plane) // STEP) + 1, np.uint32)
+        if len(plane):
+            np.cumsum(np.add.reduceat(np.bitwise_count(plane), np.arange(0, len(plane), STEP), dtype=np.uint32), out=ones[1:])
+        return ones
 
     @classmethod
     def of(cls, tokens: np.ndarray) -> "WaveletMatrix":
@@ -59,19 +77,15 @@ class WaveletMatrix:
             now = before
         return now
 
-    def _counts(self) -> list[tuple[np.ndarray, int]]:
-        """Per plane, the ones before each byte, and the zeros in all."""
-        if self._running is None:
-            self._running = []
-            for plane in self.planes:
-                ones = np.concatenate([[0], np.cumsum(np.bitwise_count(plane), dtype=np.int64)])
-                self._running.append((ones, self.size - int(ones[-1])))
-        return self._running
+    def _zeros(self, level: int) -> int:
+        return self.size - int(self.counts[level][-1])
 
     def _ones(self, level: int, at: int) -> int:
-        byte, rest = divmod(at, 8)
-        more = int(self.planes[level][byte] & ((1 << rest) - 1)).bit_count() if rest else 0
-        return int(self._counts()[level][0][byte]) + more
+        """The ones of a plane before a position."""
+        step, (byte, rest) = at // (8 * STEP), divmod(at, 8)
+        some = self.planes[level][step * STEP : byte + 1]
+        ones = int(self.counts[level][step]) + int(np.bitwise_count(some[: byte - step * STEP]).sum())
+        return ones + (int(some[-1] & ((1 << rest) - 1)).bit_count() if rest else 0)
 
     def access(self, at: int) -> int:
         """The token at a position."""
@@ -81,13 +95,13 @@ class WaveletMatrix:
         for level, plane in enumerate(self.planes):
             bit, ones = plane[at >> 3] >> (at & 7) & 1, self._ones(level, at)
             token = token << 1 | int(bit)
-            at = self._counts()[level][1] + ones if bit else at - ones
+            at = self._zeros(level) + ones if bit else at - ones
         return token
 
     def _range(self, token: int, end: int) -> tuple[int, int]:
         start = 0
         for level in range(len(self.planes)):
-            zeros, a, b = self._counts()[level][1], self._ones(level, start), self._ones(level, end)
+            zeros, a, b = self._zeros(level), self._ones(level, start), self._ones(level, end)
             one = token >> (len(self.planes) - 1 - level) & 1
             start, end = (zeros + a, zeros + b) if one else (start - a, end - b)
         return start, end
@@ -105,26 +119,22 @@ class WaveletMatrix:
             return -1
         at = self._range(token, self.size)[0] + n
         for level in reversed(range(len(self.planes))):
-            zeros = self._counts()[level][1]
+            zeros = self._zeros(level)
             one = at >= zeros
             at = self._nth(level, at - zeros if one else at, one)
         return at
 
     def _nth(self, level: int, n: int, one: bool) -> int:
-        ones = self._counts()[level][0]
-        before = ones if one else np.arange(len(ones)) * 8 - ones
-        byte = int(np.searchsorted(before, n, "right")) - 1
-        n -= int(before[byte])
-        for i in range(8):
-            if bool(self.planes[level][byte] >> i & 1) == one:
-                if n == 0:
-                    return byte * 8 + i
-                n -= 1
-        raise IndexError(n)
+        """The position of a plane's n-th one or zero."""
+        ones = self.counts[level]
+        before = (lambda step: int(ones[step])) if one else (lambda step: step * 8 * STEP - int(ones[step]))
+        step = bisect_right(range(len(ones) - 1), n, key=before) - 1
+        bits = np.unpackbits(self.planes[level][step * STEP : (step + 1) * STEP], bitorder="little")
+        return step * 8 * STEP + int(np.flatnonzero(bits == one)[n - before(step)])
 
 
 def pack_shard(doc_ids: pa.Array, starts: np.ndarray, tokens: np.ndarray) -> bytes:
-    """One shard file: header, document table (ids and where each begins), bit planes; zstd-compressed."""
+    """One shard file: header, document table (ids and where each begins), bit planes, their counts; zstd-compressed."""
     matrix = WaveletMatrix.of(tokens)
     sink = pa.BufferOutputStream()
     documents = pa.record_batch({"doc_id": doc_ids.cast(pa.int64()), "start": pa.array(starts, pa.int64())})
@@ -132,7 +142,7 @@ def pack_shard(doc_ids: pa.Array, starts: np.ndarray, tokens: np.ndarray) -> byt
         out.write_batch(documents)
     table = sink.getvalue().to_pybytes()
     header = HEADER.pack(MARK, len(matrix.planes), len(tokens), len(doc_ids), len(table))
-    return zstandard.ZstdCompressor(level=1).compress(b"".join([header, table, *(p.tobytes() for p in matrix.planes)]))
+    return zstandard.ZstdCompressor(level=1).compress(b"".join([header, table, *(p.tobytes() for p in matrix.planes + matrix.counts)]))
 
 
 def open_shard(data: bytes) -> tuple[pa.Array, np.ndarray, WaveletMatrix]:
@@ -144,8 +154,10 @@ def open_shard(data: bytes) -> tuple[pa.Array, np.ndarray, WaveletMatrix]:
     documents = pa.ipc.open_stream(raw[HEADER.size : HEADER.size + table]).read_all().combine_chunks()
     width, at = (size + 7) // 8, HEADER.size + table
     bits = [np.frombuffer(raw, np.uint8, width, at + i * width) for i in range(planes)]
+    steps, at = -(-width // STEP) + 1, at + planes * width
+    counts = [np.frombuffer(raw, np.uint32, steps, at + i * steps * 4) for i in range(planes)]
     ids = documents["doc_id"].combine_chunks()
-    return ids, documents["start"].to_numpy(), WaveletMatrix(size, bits)
+    return ids, documents["start"].to_numpy(), WaveletMatrix(size, bits, counts)
 
 
 def write_token_shards(docs: DataFrame, tokenizer: str, end_id: int, folder: str | None = None) -> str:
@@ -153,7 +165,7 @@ def write_token_shards(docs: DataFrame, tokenizer: str, end_id: int, folder: str
 
     Each text is followed by ``end_id``; a null or empty text is that id alone.  Rows
     without an id come first.  Each row of the written table is one shard file
-    (``shard``) with its first document and its counts, so any store that Spark can
+    (``shard``) with its number in order, its first document and its counts, so any store that Spark can
     write holds them and a lost task is simply repeated.
     """
     spark = docs.sparkSession
@@ -162,15 +174,15 @@ def write_token_shards(docs: DataFrame, tokenizer: str, end_id: int, folder: str
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = encoder(tokenizer)
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        # Partitions and their batches are in order of documents, so these numbers are, too.
+        first = TaskContext.get().partitionId() << 32
+        for number, batch in enumerate((b for b in batches if b.num_rows), first):
             ids, bounds = pieces.encode(batch.column(1))
             ids = np.insert(ids, bounds[1:], end_id)
             bounds = bounds + np.arange(len(bounds))
             data = pack_shard(batch.column(0), bounds[:-1], ids)
             yield pa.record_batch({
-                "first_doc": batch.column(0)[:1].cast(pa.int64()), "n_docs": [batch.num_rows], "n_tokens": [len(ids)],
+                "number": pa.array([number], pa.int64()), "first_doc": batch.column(0)[:1].cast(pa.int64()), "n_docs": [batch.num_rows], "n_tokens": [len(ids)],
                 "shard": pa.array([data], pa.binary()),
             })
 
@@ -186,14 +198,14 @@ def read_token_shards(spark, folder: str) -> DataFrame:
     """
     ship_package(spark)
     shards = spark.read.parquet(folder)
-    # One small row per shard, so a single ordered running total is enough.
-    before = Window.orderBy(F.asc_nulls_first("first_doc"), "n_docs", "key").rowsBetween(Window.unboundedPreceding, -1)
-    keyed = shards.withColumn("key", F.xxhash64("shard"))
-    starts = keyed.select("first_doc", "n_docs", "n_tokens", "key").withColumn(
-        "shard_start", F.coalesce(F.sum("n_tokens").over(before), F.lit(0))
-    )
-    same = [F.col("s.first_doc").eqNullSafe(F.col("k.first_doc")), F.col("s.key") == F.col("k.key")]
-    placed = keyed.alias("k").join(F.broadcast(starts.alias("s")), same).select("shard_start", "shard")
+    # One short row per shard is ranked; ranges of shards are summed first, so no task orders them all.
+    placed = rank_in_order(shards.select("number", "n_tokens"), ["number"], "place").withColumn("range", F.floor(F.col("place") / SHARD_RANGE))
+    ranges = placed.groupBy("range").agg(F.sum("n_tokens").alias("n"))
+    earlier = ranges.select("range", F.coalesce(F.sum("n").over(Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("earlier"))
+    within = Window.partitionBy("range").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    starts = placed.withColumn("own", F.coalesce(F.sum("n_tokens").over(within), F.lit(0))).join(earlier, "range")
+    starts = materialize(starts.select("number", (F.col("earlier") + F.col("own")).alias("shard_start")), "shard-starts")
+    placed = join_small(shards.select("number", "shard"), starts, "number", "inner").select("shard_start", "shard")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -8,6 +8,8 @@ Overlapping repeated windows merge into the longest possible stretches to remove
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -20,11 +22,13 @@ from policybook.llm.shared import ship_package, shuffle_partitions
 #: An odd multiplier and its inverse modulo 2^64.
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
+#: Bytes of text that one task holds.
+BLOCK_BYTES = 20_000_000
 
 
 def split_words(texts: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
     """The words of all texts in one array, split at ASCII white space, and where each text's words begin and end."""
-    texts = pc.fill_null(texts.combine_chunks().cast(pa.large_string()), "")
+    texts = pc.fill_null(texts.cast(pa.large_string()).combine_chunks(), "")
     lists = pc.ascii_split_whitespace(texts)
     words = lists.flatten()
     real = pc.greater(pc.binary_length(words), 0)
@@ -114,16 +118,18 @@ def remove_repeated_windows(docs: DataFrame, window: int = 35) -> DataFrame:
     end exclusive) and ``kept`` (the remaining words, joined by one space).  Words are split
     at ASCII white space and compared unchanged.  Null and empty texts have no words.  Texts
     shorter than a window are never cut.  Two different windows are taken for equal only
-    if their 64-bit hashes collide.
+    if their 64-bit hashes collide.  Rows that repeat an id or a text, or have no id, are documents
+    like any other; a text of any length stays whole.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    # Blocks send a bundle of hashes to each bucket, so both follow the number of tasks, not the rows.
-    buckets = shuffle_partitions(spark)
-    blocks = 2 * buckets
-    texts = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int").alias("block"))
-    hashes = texts.groupBy("block").applyInArrow(_hash_block(window, buckets), "bucket int, block int, hashes binary")
-    marks = hashes.groupBy("bucket").applyInArrow(_count_bucket, "bucket int, block int, marks binary, n int")
+    # A task holds one block of texts, whose size stays the same however many there are.
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = max(shuffle_partitions(spark), math.ceil(size / BLOCK_BYTES))
+    texts = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int").alias("block")).repartition(blocks, "block")
+    hashes = texts.groupBy("block").applyInArrow(_hash_block(window, blocks), "bucket int, block int, hashes binary")
+    marks = hashes.repartition(blocks, "bucket").groupBy("bucket").applyInArrow(_count_bucket, "bucket int, block int, marks binary, n int")
+    marks = marks.repartition(blocks, "block")
     return (
         texts.groupBy("block")
         .cogroup(marks.groupBy("block"))

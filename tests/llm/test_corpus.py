@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from policybook.llm.mixing import mix_sources, source_weights
 from policybook.llm.quotes import link_quotes
-from policybook.llm.toxicity import INSULT, NEGATION, REPORT, TARGET, THREAT, ToxicityModel, learn_toxicity, score_events
+from policybook.llm.toxicity import END, INSULT, NEGATION, REPORT, TARGET, THREAT, ToxicityModel, learn_toxicity, score_events
 
 
 def test_replies_find_the_messages_they_quote(spark):
@@ -84,9 +84,25 @@ def test_mixture_meets_budgets_and_loses_nothing(spark):
 
 
 def test_clauses_weigh_attacks():
-    plain = score_events([INSULT], [2.0])
-    assert score_events([TARGET, INSULT], [0, 2.0]) > plain > score_events([REPORT, INSULT], [0, 2.0]) > score_events([NEGATION, INSULT], [0, 2.0])
-    assert score_events([THREAT], [2.0]) == 0 < score_events([TARGET, THREAT], [0, 2.0])
+    aimed = score_events([TARGET, INSULT], [0, 2.0])
+    assert aimed == score_events([INSULT, TARGET], [2.0, 0]) > score_events([REPORT, TARGET, INSULT], [0, 0, 2.0]) > 0
+    assert aimed > score_events([TARGET, NEGATION, INSULT], [0, 0, 2.0]) > 0
+    assert score_events([INSULT], [2.0]) == score_events([TARGET, END, INSULT], [0, 0, 2.0]) == 0
+    assert score_events([INSULT, END, INSULT], [2.0, 0, 2.0]) > 0 < score_events([INSULT, INSULT], [2.0, 2.0])
+    assert score_events([THREAT], [2.0]) == score_events([TARGET, THREAT], [0, 2.0]) == 0 < score_events([THREAT, TARGET], [2.0, 0])
+
+
+def test_scores_of_single_sentences(spark, data_root):
+    # Made-up sentences for this test.
+    texts = {
+        "That was a stupid mistake on my part.": 0, "My old phone is worthless.": 0, "They kill time.": 0, "You are not an idiot.": 0, "": 0, None: 0,
+        "You are an idiot.": 1, "We will hurt you.": 1, "Pathetic, you moron!": 1, "A calm word. " * 100_000 + "You are an idiot.": 1,
+    }
+    docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
+    rows = spark.createDataFrame([(t, 1, 2) for t in [*texts, "You are an idiot."]], "text string, `a.b` int, score int")
+    found = learn_toxicity(docs, labels, F.lit(True)).score(rows)
+    assert sorted(found.columns) == ["a.b", "score", "text"]
+    assert {r.text: int(r.score >= 0.3) for r in found.collect()} == texts and found.count() == len(texts) + 1
 
 
 def test_toxicity_of_unseen_documents(spark, data_root):

@@ -11,13 +11,14 @@ from tokenizers import Tokenizer
 
 from policybook.llm.packing import choose_cuts, pack_documents
 from policybook.llm.tokens import PieceEncoder
-from policybook.llm.wavelet import WaveletMatrix, read_token_shards, write_token_shards
+from policybook.llm.wavelet import open_shard, pack_shard, read_token_shards, write_token_shards
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
 TEXTS = [
     "", None, "a", "  a  b ", "a \n b", "x\n\ny. Z, w", "foo,. bar", "<|endoftext|> hi. <|ENDOFTEXT|>", "it's  fine\t\t x", "\x1f a b",
     "Å é.", "日本語 テスト。", "a \n", "\n a", "... ,, x., y", "İstanbul Σας ΣΑΣ", "9,5 kg. 12. a1, b", " lead", "trail ", " \n", "a\r\n b", "x   y", "Word word. " * 400,
     "a \u00a0 \u00a0 b", "a\u00a0 b \u00a0", "a\n\u00a0\u00a0b", "a\u2003 \u3000 b", "a\x0b \x85 b",
+    "TARİHİ, İ. iİ,", "\u095c, \u095c. \u0958\u095c,", "\u09dc. \u09dd, \u09df,", "\u0a33, \ufb1d.", "ǰ, é. Å,",
 ]
 
 
@@ -42,11 +43,20 @@ def test_pieces_give_the_ids_of_whole_texts(tokenizer):
         assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == whole(tokenizer, TEXTS)
 
 
+def test_random_texts_of_many_scripts(tokenizer):
+    rng = np.random.default_rng(5)
+    letters = "İIıiĞşÇé ǅß" + "".join(map(chr, [*range(0x905, 0x97F), *range(0x985, 0x9E4), *range(0x5D0, 0x5EB), *range(0xFB1D, 0xFB40)]))
+    texts = ["".join(rng.choice(list(letters + "  .,,..  \n")) for _ in range(60)) for _ in range(300)]
+    ids, bounds = PieceEncoder(tokenizer).encode(pa.array(texts))
+    assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == whole(tokenizer, texts)
+
+
 def test_wavelet_matrix_answers_like_the_plain_list():
-    tokens = np.random.default_rng(1).integers(0, 300, 999).astype(np.uint32)
-    matrix, plain = WaveletMatrix.of(tokens), tokens.tolist()
+    tokens = np.random.default_rng(1).integers(0, 300, 1999).astype(np.uint32)
+    _, _, matrix = open_shard(pack_shard(pa.array([1]), np.array([0]), tokens))
+    plain = tokens.tolist()
     assert matrix.tokens().tolist() == plain
-    assert [matrix.access(i) for i in range(999)] == plain
+    assert [matrix.access(i) for i in range(1999)] == plain
     for token in (*set(plain[:40]), 301, 5000):
         places = [i for i, t in enumerate(plain) if t == token]
         assert matrix.count(token) == len(places)
@@ -64,6 +74,14 @@ def test_shards_hold_all_documents_in_order(spark, tokenizer):
         start += len(ids)
 
 
+def test_shards_of_repeated_rows_and_a_very_long_text(spark, tokenizer):
+    rows = [(1, "same words", 0)] * 25_000 + [(None, "no id", 0), (2, "long text, " * 300_000, 0)]
+    found = read_token_shards(spark, write_token_shards(spark.createDataFrame(rows, "doc_id long, text string, number int"), tokenizer, 2))
+    found = sorted((r.start, r.doc_id, r.n_tokens) for r in found.select("start", "doc_id", "n_tokens").collect())
+    same, none, long = (len(ids) + 1 for ids in whole(tokenizer, ["same words", "no id", rows[-1][1]]))
+    assert found == [(0, None, none), *((none + i * same, 1, same) for i in range(25_000)), (none + 25_000 * same, 2, long)]
+
+
 def test_packed_pieces_cover_every_token_once(spark, tokenizer):
     rows = pack_documents(documents(spark, TEXTS), tokenizer, 0, length=32).collect()
     for i, ids in enumerate(whole(tokenizer, TEXTS)):
