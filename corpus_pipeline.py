@@ -13,7 +13,7 @@ from policybook.llm.jobs import TOXIC_FROM, tokenizer_file, toxicity_model
 from policybook.llm.lines import remove_repeated_lines
 from policybook.llm.mixing import mix_sources
 from policybook.llm.packing import pack_documents
-from policybook.llm.shared import join_small, table
+from policybook.llm.shared import join_small, quoted, table
 from policybook.llm.simhash import simhash_groups
 from policybook.session import materialize
 
@@ -21,7 +21,7 @@ from policybook.session import materialize
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Reject documents that score as toxic."""
     scored = toxicity_model(spark, sf_dir, docs).score(docs)
-    return scored.where(F.col("score") < TOXIC_FROM).select(*docs.columns)
+    return scored.where(F.col("score") < TOXIC_FROM).select(*quoted(docs.columns))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,13 +33,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Keep the first document of each group of near duplicates."""
     groups = simhash_groups(docs, shingle=3, max_bits=3)
     copies = materialize(groups.where("doc_id <> component_id").select("doc_id"), "copies")
-    return join_small(docs, copies, "doc_id", "left_anti").select(*docs.columns)
+    return join_small(docs, copies, "doc_id", "left_anti").select(*quoted(docs.columns))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Even out the sources by using small ones up to twice, and shuffle the result."""
     mixed = mix_sources(docs, max_repeats=2)
-    return mixed.repartitionByRange("mix_order").sortWithinPartitions("mix_order").select(*docs.columns)
+    return mixed.repartitionByRange("mix_order").sortWithinPartitions("mix_order").select(*quoted(docs.columns))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
