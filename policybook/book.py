@@ -28,7 +28,7 @@ MANIFEST = "_book.parquet"
 #: The next free ids stored beside plain table extracts.
 COUNTERS = "_next_ids.parquet"
 MANIFEST_SCHEMA = (
-    "table_name string, segment int, paths array<string>, removed array<string>, next_id bigint, unique_keys boolean"
+    "table_name string, segment int, paths array<string>, removed array<string>, next_id bigint, unique_keys boolean, counted boolean"
 )
 
 
@@ -67,6 +67,8 @@ class Book:
     spark: SparkSession
     tables: dict[str, StoredTable]
     next_ids: dict[str, int] = field(default_factory=dict)
+    #: Whether ``next_ids`` lie above every key written so far, so that no key needs to be read for them.
+    counted: bool = False
 
     def _keys(self, table: str, paths: tuple[str, ...]) -> DataFrame:
         key = KEYS[table]
@@ -163,6 +165,10 @@ class Book:
         """A new book whose ``table`` holds exactly ``rows``."""
         return self._with(table, StoredTable((), rows.select(*SCHEMAS[table].fieldNames()), unique_keys=unique_keys))
 
+    def with_counters(self) -> "Book":
+        """This book with the next free id of each table; its keys are read only if no version stored the ids."""
+        return replace(self, next_ids=next_free_ids(self), counted=True)
+
     def with_next_ids(self, next_ids: dict[str, int]) -> "Book":
         return replace(self, next_ids={**self.next_ids, **next_ids})
 
@@ -192,6 +198,7 @@ def read_book(spark: SparkSession, folder: str) -> Book:
         segments: dict[str, list[Segment]] = {t: [] for t in BOOK_TABLES}
         next_ids: dict[str, int] = {}
         unique = {t: False for t in BOOK_TABLES}
+        counted = "counted" in rows[0].asDict() and all(r["counted"] for r in rows)
         for r in rows:
             if r["paths"]:
                 segments[r["table_name"]].append(Segment(tuple(r["paths"]), tuple(r["removed"] or ())))
@@ -199,7 +206,7 @@ def read_book(spark: SparkSession, folder: str) -> Book:
                 next_ids[r["table_name"]] = r["next_id"]
             if r["segment"] == 0 and "unique_keys" in r.asDict():
                 unique[r["table_name"]] = bool(r["unique_keys"])
-        return Book(spark, {t: StoredTable(tuple(segments[t]), unique_keys=unique[t]) for t in BOOK_TABLES}, next_ids)
+        return Book(spark, {t: StoredTable(tuple(segments[t]), unique_keys=unique[t]) for t in BOOK_TABLES}, next_ids, counted)
     return Book(spark, {t: StoredTable((Segment((table_path(folder, t),)),)) for t in BOOK_TABLES}, stored_counters(spark, folder))
 
 
@@ -208,10 +215,14 @@ def write_book(book: Book, folder: str, mode: str = "errorifexists") -> Book:
 
     The folder should be new; folders of earlier versions are referenced, not copied,
     so the previous version stays intact and readable.  ``mode="overwrite"`` lets a
-    replayed step rewrite the same version with the same content.
+    replayed step rewrite the same version with the same content.  Every version stores the
+    next free ids; for them, only the keys of rows written here are read.
     """
     spark = book.spark
+    written = {t: replace(s, pending=None, pending_removed=None) for t, s in book.tables.items()}
+    next_ids = next_free_ids(replace(book, tables=written))
     tables: dict[str, StoredTable] = {}
+    new: dict[str, StoredTable] = {t: StoredTable() for t in BOOK_TABLES}
     for t in BOOK_TABLES:
         stored = book.tables[t]
         segments = list(stored.segments)
@@ -223,18 +234,20 @@ def write_book(book: Book, folder: str, mode: str = "errorifexists") -> Book:
             target = table_path(folder, t)
             stored.pending.select(*SCHEMAS[t].fieldNames()).write.mode(mode).parquet(target)
             segments.append(Segment((target,)))
+            new[t] = StoredTable((Segment((target,)),))
         tables[t] = StoredTable(tuple(segments), unique_keys=stored.unique_keys)
+    next_ids = next_free_ids(Book(spark, new, next_ids))
     rows = []
     for t in BOOK_TABLES:
         segs = tables[t].segments or (Segment(()),)
         for i, s in enumerate(segs):
             rows.append(
-                (t, i, list(s.paths), list(s.removed), book.next_ids.get(t) if i == 0 else None, tables[t].unique_keys)
+                (t, i, list(s.paths), list(s.removed), next_ids.get(t) if i == 0 else None, tables[t].unique_keys, True)
             )
     spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode(mode).parquet(
         f"{folder.rstrip('/')}/{MANIFEST}"
     )
-    return Book(spark, tables, dict(book.next_ids))
+    return Book(spark, tables, next_ids, counted=True)
 
 
 def compact(book: Book, table: str) -> Book:
@@ -243,7 +256,7 @@ def compact(book: Book, table: str) -> Book:
     Rewriting drops the removed rows for good, so the next free ids are stored
     first; later runs still never hand out a removed key.
     """
-    return book.with_next_ids(next_free_ids(book)).rewrite(table, book.df(table), book.has_unique_keys(table))
+    return book.with_counters().rewrite(table, book.df(table), book.has_unique_keys(table))
 
 
 def merge_small_segments(book: Book, most: int = 16) -> Book:
@@ -259,7 +272,7 @@ def merge_small_segments(book: Book, most: int = 16) -> Book:
     ]
     if not long:
         return book
-    merged = book.with_next_ids(next_free_ids(book))
+    merged = book.with_counters()
     for t in long:
         stored = book.tables[t]
         first = stored.segments[0]

@@ -14,12 +14,12 @@ from pyspark.sql import types as T
 
 from policybook.schema import AMOUNT_TYPE
 
-# A whole number written in digits only: no sign, exponent or separators.
-WHOLE_NUMBER = r"^[0-9]+$"
+# A whole number written in digits only: no sign, exponent, separators or final line break.
+WHOLE_NUMBER = r"^[0-9]+\z"
 # A plain decimal number: optional sign, digits, optional fraction.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 # Year-month-day with a four-digit year and one- or two-digit month and day.
-YEAR_MONTH_DAY = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+YEAR_MONTH_DAY = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -75,13 +75,14 @@ def _partition_summary(k: int):
 def approx_top_selling_policies(book: Book, share: float = 0.01, counters: int = 2000) -> DataFrame:
     """Products holding at least ``share`` of all distinct sales, from Misra-Gries summaries.
 
-    Each partition keeps at most ``counters`` counters, or 2/``share`` if that is more; the partition summaries are
+    Each partition keeps at most ``counters`` counters, or 2/``share`` if that is more (a ``share`` of 0 asks for no more); the partition summaries are
     summed per product and cut back to ``counters`` again.  Every estimate is below the
     true count by at most N/(counters+1), so reporting estimates of at least
     (share - 1/(counters+1)) * N finds every product at or above the share and none
     far below it.  The catalog is not consulted.
     """
-    counters = max(counters, math.ceil(2 / share))
+    if share > 0:
+        counters = max(counters, math.ceil(2 / share))
     sold = distinct_sales(book).select("policy_id").where(F.col("policy_id").isNotNull())
     total = sold.count()
     summaries = sold.mapInPandas(_partition_summary(counters), "policy_id long, n long")

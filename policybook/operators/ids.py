@@ -17,6 +17,7 @@ The order key must be unique, so that ties cannot reorder rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -78,27 +79,18 @@ def next_free_ids(book) -> dict[str, int]:
 
     Each is the larger of the first id, the largest key the table has held plus one
     (removed keys included, so a cancelled key is never handed out again) and the
-    counter stored with the book; the three maxima come from one job that reads only
-    the key columns.
+    counter stored with the book.  A written version's counters cover all its keys, so only
+    rows that still wait to be written are read; otherwise one job reads the key columns.
     """
-    tops = (
-        book.key_history(CLIENTS).select(F.lit(CLIENTS).alias("t"), F.col("c_id").alias("k"))
-        .unionByName(book.key_history(AGENTS).select(F.lit(AGENTS).alias("t"), F.col("a_id").alias("k")))
-        .unionByName(book.key_history(SALES).select(F.lit(SALES).alias("t"), F.col("purchase_id").alias("k")))
-        .groupBy("t")
-        .agg(F.max("k").alias("m"))
-        .collect()
-    )
-    top = {r["t"]: r["m"] for r in tops}
-    out = {}
+    parts = []
     for t in (CLIENTS, AGENTS, SALES):
-        candidates = [FIRST_IDS[t]]
-        if top.get(t) is not None:
-            candidates.append(int(top[t]) + 1)
-        if book.next_ids.get(t) is not None:
-            candidates.append(int(book.next_ids[t]))
-        out[t] = max(candidates)
-    return out
+        stored = book.tables[t]
+        waiting = stored.pending is not None
+        if waiting or not book.counted and (stored.segments or stored.pending_removed is not None):
+            keys = stored.pending if book.counted else book.key_history(t)
+            parts.append(keys.select(F.lit(t).alias("t"), F.col(KEYS[t]).alias("k")))
+    top = {r["t"]: r["m"] for r in reduce(DataFrame.unionByName, parts).groupBy("t").agg(F.max("k").alias("m")).collect()} if parts else {}
+    return {t: max(FIRST_IDS[t], (top.get(t) or 0) + 1, book.next_ids.get(t) or 0) for t in (CLIENTS, AGENTS, SALES)}
 
 
 def next_free_ids_table(book) -> DataFrame:

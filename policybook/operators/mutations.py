@@ -24,7 +24,7 @@ from policybook.book import Book
 from policybook.functions.parse import amount_within, clean, coerce, is_present, parse_amount, parse_zip
 from policybook.functions.text import is_missing, normalize_text, too_long
 from policybook.operators.common import distinct_sales
-from policybook.operators.ids import assign_consecutive, next_free_ids
+from policybook.operators.ids import assign_consecutive
 from policybook.operators.integrity import DOMAIN, FOREIGN_KEY, NOT_NULL, PRIMARY_KEY, domain_flags, parent_flags
 from policybook.schema import AGENTS, CLIENTS, DEFAULT_MAX_AMOUNT, FOREIGN_KEYS, KEYS, MAX_TEXT_LENGTH, SALES, SCHEMAS, required_columns
 from policybook.session import materialize
@@ -137,7 +137,8 @@ def assign_ids(book: Book, requests: DataFrame, start: int = 150) -> DataFrame:
 
 def _add_people(book: Book, requests: DataFrame, kind: str, table: str, prefix: str) -> Outcome:
     reqs = _with_person(requests_of(requests, kind))
-    first = next_free_ids(book)[table]
+    book = book.with_counters()
+    first = book.next_ids[table]
     numbered = materialize(_number(reqs, F.col("person_status") == OK, ["request_id"], first, f"{prefix}_id"), "judged")
     ok = F.col("person_status") == OK
     out = numbered.select(
@@ -222,7 +223,8 @@ def purchase_policies(
     clients = book.clients.select(F.col("c_id").alias("client_id"), normalize_text("c_city").alias("_client_city"))
     with_client = reqs.join(clients, "client_id", "left").withColumn("_known", F.col("_client_city").isNotNull())
     checked = _purchase_status(book, with_client, F.col("_client_city"), F.col("_known"), max_amount)
-    first = next_free_ids(book)[SALES]
+    book = book.with_counters()
+    first = book.next_ids[SALES]
     numbered = materialize(_number(checked, F.col("purchase_status") == OK, ["request_id"], first, "purchase_id"), "judged")
     out = numbered.select(
         "request_id",
@@ -243,7 +245,8 @@ def onboard_and_purchase(
     reqs = _with_person(
         requests_of(requests, "onboard").select("request_id", "name", "city", "zip", "type", "agent_id", "policy_id", "amount")
     )
-    ids = next_free_ids(book)
+    book = book.with_counters()
+    ids = book.next_ids
     with_client = _number(reqs, F.col("person_status") == OK, ["request_id"], ids[CLIENTS], "c_id")
     checked = _purchase_status(
         book, with_client, F.col("new_city"), F.col("person_status") == OK, max_amount

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from policybook.book import Book
 from policybook.functions.parse import amount_within, parse_amount
 from policybook.functions.text import normalize_text
-from policybook.operators.ids import assign_consecutive, next_free_ids
+from policybook.operators.ids import assign_consecutive
 from policybook.operators.mutations import OK, NOT_FOUND, Outcome, _with_person, requests_of
 from policybook.schema import AGENTS, CLIENTS, DEFAULT_MAX_AMOUNT, SALES
 from policybook.session import materialize
@@ -64,7 +64,8 @@ def apply_request_log(
     order = list(order_by)
     # The log is read by every branch below: deduplicate it once and keep the result.
     reqs = materialize(requests_of(requests, *LOG_KINDS).withColumn("_at", F.struct(*[F.col(c) for c in order])), "request-log")
-    ids = next_free_ids(book)
+    book = book.with_counters()
+    ids = book.next_ids
 
     # Agents: validity from the text alone; ids in log order.
     agent_reqs = _with_person(reqs.where(F.col("kind") == "add_agent"))

@@ -72,8 +72,9 @@ def repeated_sale_rows(spark: SparkSession, folder: str) -> DataFrame:
     return integrity.repeated_sale_rows(read_book(spark, folder))
 
 
-def next_free_ids(spark: SparkSession, folder: str) -> DataFrame:
-    return next_free_ids_table(read_book(spark, folder))
+def next_free_ids(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The next free ids, stored with a new version of the book from which later runs continue."""
+    return next_free_ids_table(write_book(read_book(spark, folder), f"{target or fresh_dir(spark, 'next-ids')}/book"))
 
 
 def book_integrity_audit(
@@ -85,8 +86,8 @@ def book_integrity_audit(
     return _written(spark, counts, f"{fresh_dir(spark, 'audit')}/audit_date={day}")
 
 
-def guard_delete(spark: SparkSession, folder: str) -> DataFrame:
-    return integrity.guard_delete(read_book(spark, folder), read_feed(spark, folder, REQUESTS))
+def guard_delete(spark: SparkSession, folder: str, feed: str | None = None) -> DataFrame:
+    return integrity.guard_delete(read_book(spark, folder), read_feed(spark, feed or folder, REQUESTS))
 
 
 # The partner sale feed
@@ -100,27 +101,31 @@ def check_domains(spark: SparkSession, folder: str, max_amount: str | Decimal =
     return intake.check_domains(read_feed(spark, folder, SALE_INTAKE), max_amount)
 
 
-def bulk_sale_load(spark: SparkSession, folder: str, max_amount: str | Decimal = DEFAULT_MAX_AMOUNT) -> DataFrame:
+def bulk_sale_load(
+    spark: SparkSession, folder: str, max_amount: str | Decimal = DEFAULT_MAX_AMOUNT, feed: str | None = None, target: str | None = None
+) -> DataFrame:
     """Validate the feed, append accepted sales as a new book version, quarantine the rest."""
     book = read_book(spark, folder)
-    validated = intake.validate_intake(book, read_feed(spark, folder, SALE_INTAKE), max_amount)
-    out_dir = fresh_dir(spark, "bulk-sale-load")
+    validated = intake.validate_intake(book, read_feed(spark, feed or folder, SALE_INTAKE), max_amount)
+    out_dir = target or fresh_dir(spark, "bulk-sale-load")
     judged = _written(spark, validated, f"{out_dir}/validated.parquet")
     judged.where(F.col("status") != intake.ACCEPTED).write.parquet(f"{out_dir}/quarantine.parquet")
     write_book(book.append(SALES, intake.accepted_sales(judged), fresh_keys=True), f"{out_dir}/book")
     return judged.select("request_id", "purchase_id", "status")
 
 
-def intake_quality_by_file(spark: SparkSession, folder: str, max_amount: str | Decimal = DEFAULT_MAX_AMOUNT) -> DataFrame:
+def intake_quality_by_file(
+    spark: SparkSession, folder: str, max_amount: str | Decimal = DEFAULT_MAX_AMOUNT, feed: str | None = None
+) -> DataFrame:
     book = read_book(spark, folder)
-    return intake.intake_quality_by_file(intake.validate_intake(book, read_feed(spark, folder, SALE_INTAKE), max_amount))
+    return intake.intake_quality_by_file(intake.validate_intake(book, read_feed(spark, feed or folder, SALE_INTAKE), max_amount))
 
 
 # Requests
 
 
-def assign_ids(spark: SparkSession, folder: str, start: int = 150) -> DataFrame:
-    return mutations.assign_ids(read_book(spark, folder), read_feed(spark, folder, REQUESTS), start)
+def assign_ids(spark: SparkSession, folder: str, start: int = 150, feed: str | None = None) -> DataFrame:
+    return mutations.assign_ids(read_book(spark, folder), read_feed(spark, feed or folder, REQUESTS), start)
 
 
 def add_clients(spark: SparkSession, folder: str, feed: str | None = None, target: str | None = None) -> DataFrame:

@@ -92,6 +92,6 @@ def _count(spark: SparkSession, url: str, table: str, options: dict | None) -> i
             "query", f"SELECT COUNT(*) AS n FROM {table}"
         ).load().first()[0]
     except Exception as err:
-        if "does not exist" in str(err).lower() or "not found" in str(err).lower():
+        if any(words in str(err).lower() for words in ("does not exist", "doesn't exist", "not found")):
             return 0
         raise

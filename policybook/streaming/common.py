@@ -41,15 +41,6 @@ def batch_path(out_dir: str, name: str, batch_id: int) -> str:
     return f"{out_dir}/{name}/batch_id={batch_id}"
 
 
-def earlier_batches(spark: SparkSession, out_dir: str, name: str, batch_id: int) -> DataFrame | None:
-    """Rows written by batches before ``batch_id`` under ``name``, or None if there are none."""
-    root = f"{out_dir}/{name}"
-    if not path_exists(spark, root):
-        return None
-    df = spark.read.parquet(root).where(F.col("batch_id") < batch_id)
-    return df
-
-
 def all_batches(spark: SparkSession, out_dir: str, name: str, schema: str) -> DataFrame:
     """Everything written under ``name`` by all batches (empty with ``schema`` if none ran)."""
     root = f"{out_dir}/{name}"

@@ -7,9 +7,10 @@ and can be stopped and restarted without losing or repeating an effect:
 * the running counts keep their deduplication state in the state store and write
   the updated counts of each micro-batch as a new, replay-safe batch folder;
 * the sale feed and the request log change the book, so each micro-batch reads the
-  state left by earlier batches (earlier outcome folders, the latest book version),
-  applies its own rows in arrival order and writes its outputs under its batch id.
-  A replayed batch reads the same earlier state and rewrites the same folders.
+  latest book version, applies its own rows in arrival order and writes its outputs
+  under its batch id.  The ids of requests already seen are in the state store, so a
+  late copy never comes up again and no batch reads earlier outcomes.  A replayed
+  batch starts from the same state and rewrites the same folders.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from policybook.operators.lookups import agent_sales_status, selling_agents
 from policybook.operators.request_log import OUTCOME_COLUMNS, apply_request_log
 from policybook.schema import DEFAULT_MAX_AMOUNT, LOOKUPS_SCHEMA, REQUESTS_SCHEMA, SALE_INTAKE_SCHEMA, SALES
 from policybook.session import materialize, path_exists
-from policybook.streaming.common import all_batches, batch_path, earlier_batches, read_stream, run_to_end
+from policybook.streaming.common import all_batches, batch_path, read_stream, run_to_end
 
 ARRIVAL_ORDER = ("received_at", "request_id")
 
@@ -107,11 +108,10 @@ def sale_intake_stream(
     by earlier batches count as stored.  A line already decided by an earlier batch
     (an exact copy arriving later) is skipped.
     """
-    feed = read_stream(spark, feed_path, SALE_INTAKE_SCHEMA, max_files_per_trigger)
+    feed = read_stream(spark, feed_path, SALE_INTAKE_SCHEMA, max_files_per_trigger).dropDuplicates(["request_id"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        decided = earlier_batches(spark, out_dir, "outcome", batch_id)
-        lines = batch if decided is None else batch.join(decided.select("request_id"), "request_id", "left_anti")
+        lines = materialize(batch, "arrived")  # the state store must see each batch once
         book = merge_small_segments(_latest_version(spark, out_dir, batch_id, book_folder))
         validated = intake.validate_intake(book, lines, max_amount, order_by=ARRIVAL_ORDER)
         judged_path = batch_path(out_dir, "validated", batch_id)
@@ -160,11 +160,10 @@ def request_log_stream(
     writes the next version with the next free ids, the outcome rows and the
     refused requests under its batch id.
     """
-    requests = read_stream(spark, requests_path, REQUESTS_SCHEMA, max_files_per_trigger)
+    requests = read_stream(spark, requests_path, REQUESTS_SCHEMA, max_files_per_trigger).dropDuplicates(["request_id"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        applied = earlier_batches(spark, out_dir, "outcome", batch_id)
-        fresh = batch if applied is None else batch.join(applied.select("request_id"), "request_id", "left_anti")
+        fresh = materialize(batch, "arrived")  # the state store must see each batch once
         book = merge_small_segments(_latest_version(spark, out_dir, batch_id, book_folder))
         change = apply_request_log(book, fresh, purchase_date, order_by=ARRIVAL_ORDER)
         staged = batch_path(out_dir, "staged", batch_id)

@@ -16,6 +16,7 @@ from policybook.plans import changes
 from policybook.schema import BOOK_TABLES, REQUESTS, SALES
 from policybook.session import fresh_dir
 from policybook.sources.parquet import read_feed
+from policybook.sources.sql import run_sql
 from tests.conftest import rows_of, same_rows
 
 
@@ -100,3 +101,13 @@ def test_many_small_changes_keep_few_segments(spark, small):
     assert {r[0] for r in book.sales.where(F.col("purchase_id") > stored[1]).select("purchase_id").collect()} == set(keys)
     assert book.sales.count() == stored[0] + len(keys)
     assert next_free_ids(book)[SALES] == stored[1] + 6
+
+
+def test_caller_sql_leaves_the_callers_views_alone(spark, small):
+    spark.range(3).createOrReplaceTempView("agents")
+    try:
+        found = run_sql(read_book(spark, small), "SELECT count(*) AS n FROM agents WHERE a_id > :low", {"low": 0}).first()["n"]
+        assert found == read_book(spark, small).agents.count() != 3
+        assert spark.table("agents").count() == 3
+    finally:
+        spark.catalog.dropTempView("agents")
