@@ -16,6 +16,8 @@ from policybook.session import materialize
 
 #: Letters whose counts tell most lines apart before any edit distance is computed.
 COMMON_LETTERS = "etaoinshrdlu"
+#: Any character that is neither white space nor a control or formatting mark.
+VISIBLE = r"[^\s\pZ\pC]"
 
 
 def letter_counts(line: Column) -> Column:
@@ -23,19 +25,24 @@ def letter_counts(line: Column) -> Column:
     return F.array(*[F.length(line) - F.length(F.translate(line, letter, "")) for letter in COMMON_LETTERS])
 
 
-def segment_keys(line: Column, size: Column, edits: int) -> Column:
-    """Hashes of a line's own segments and of every substring that may equal a segment of a line as long or shorter."""
-    parts, keys = edits + 1, []
+def with_segment_keys(lines: DataFrame, edits: int) -> DataFrame:
+    """One row for each of a line's ``key``s; the first ``edits + 1``, by ``number``, are its own segments.
+
+    The others are hashes of every substring that may equal a segment of a line as long or shorter.
+    The places of segments are columns of their own: one big expression would be too
+    long for the JVM to compile.
+    """
+    parts, own, others = edits + 1, [], []
+    lines = lines.withColumns({f"size_{shorter}": F.length("line") - shorter for shorter in range(edits + 1)})
+    lines = lines.withColumns({f"edge_{d}_{i}": F.expr(f"int(size_{d} * {i} div {parts})") for d in range(edits + 1) for i in range(parts + 1)})
     for shorter in range(edits + 1):
-        length = size - shorter
-        base, longer = F.floor(length / parts).cast("int"), (length % parts).cast("int")
         for i in range(1, parts + 1):
-            extra = F.greatest(F.lit(0), F.lit(i - 1 - parts) + longer)
-            start = (i - 1) * base + extra + 1
-            width = base + (F.lit(i) > parts - longer).cast("int")
+            start, end = F.col(f"edge_{shorter}_{i - 1}"), F.col(f"edge_{shorter}_{i}")
             first, last = max(1 - i, shorter - (parts - i)), min(i - 1, shorter + parts - i)
-            keys += [F.xxhash64(F.lit(i), length, F.substring(line, start + shift, width)) for shift in range(first, last + 1)]
-    return F.array(*keys)
+            for shift in range(first, last + 1):
+                key = F.xxhash64(F.lit(i), f"size_{shorter}", F.substring("line", start + (shift + 1), end - start))
+                (others if shorter or shift else own).append(key)
+    return lines.select("hash", "place", "line", F.posexplode(F.array(*own, *others)).alias("number", "key"))
 
 
 def remove_repeated_lines(docs: DataFrame, edits: int = 2, least_length: int = 20) -> DataFrame:
@@ -43,19 +50,22 @@ def remove_repeated_lines(docs: DataFrame, edits: int = 2, least_length: int = 2
 
     Lines are compared over the whole table in order of ``doc_id``, then place in the text.
     A line goes if an earlier line equals it, or, where both have ``least_length``
-    characters or more, lies within ``edits`` edits of it.  Blank lines stay.  A null text
+    characters or more, lies within ``edits`` edits of it.  Blank lines stay, also those that hold
+    white space or the carriage return of a Windows line end; such a line end is no difference
+    between lines.  A null text
     stays null, and a text whose lines all go becomes empty.  Rows without an id come last;
     rows that repeat an id and a text are treated alike.
     """
     ordered = F.struct(F.col("doc_id").isNull().alias("late"), "doc_id", F.xxhash64("text").alias("text_key"))
-    lines = docs.select(ordered.alias("doc"), F.posexplode(F.split("text", "\n")).alias("pos", "line")).where(F.trim("line") != "")
-    lines = lines.withColumn("hash", F.xxhash64("line")).withColumn("place", F.struct("doc", "pos"))
+    lines = docs.select(ordered.alias("doc"), F.posexplode(F.split("text", "\n")).alias("pos", "line")).where(F.col("line").rlike(VISIBLE))
+    lines = lines.withColumn("line", F.rtrim("line", F.lit("\r"))).withColumn("hash", F.xxhash64("line")).withColumn("place", F.struct("doc", "pos"))
     repeated = lines.groupBy("hash").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1").select("hash", "first")
     repeated = materialize(repeated, "repeated-lines")
 
-    size = F.length("line")
-    keyed = lines.where(size >= least_length).withColumn("key", F.explode(segment_keys(F.col("line"), size, edits)))
-    shared = keyed.groupBy("key").agg(F.min("hash").alias("one"), F.max("hash").alias("other")).where("one <> other").select("key")
+    keyed = with_segment_keys(lines.where(F.length("line") >= least_length), edits)
+    # Only keys that are some line's own segment and stand in another line, too, can bring two lines together.
+    shared = keyed.groupBy("key").agg(F.min("hash").alias("one"), F.max("hash").alias("other"), F.min("number").alias("number"))
+    shared = shared.where((F.col("one") != F.col("other")) & (F.col("number") <= edits)).select("key")
     shared = materialize(shared, "shared-segments")
     alike = join_small(keyed, shared, "key", "inner").groupBy("key", "hash").agg(F.min("place").alias("place"), F.first("line").alias("line"))
     alike = materialize(alike.withColumn("letters", letter_counts(F.col("line"))), "similar-lines")

@@ -61,6 +61,13 @@ def test_windows_match_brute_force(spark):
         assert sum(s.end - s.first for s in r.removed) == r.n_removed
 
 
+def test_windows_of_repeated_rows_and_a_very_long_text(spark):
+    long = " ".join(f"w{i}" for i in range(400_000))
+    rows = [(1, long), (None, " ".join(f"w{i}" for i in range(300, 350))), (None, "a b c"), (2, "p " * 40), (2, "p " * 40), (3, "q " * 35)]
+    found = remove_repeated_windows(spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id", "n_words", "n_removed").collect()
+    assert sorted((r.doc_id or 0, r.n_words, r.n_removed) for r in found) == [(0, 3, 0), (0, 50, 50), (1, 400_000, 50), (2, 40, 40), (2, 40, 40), (3, 35, 0)]
+
+
 def simhash_by_hand(text, n):
     words = "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "").split()
     if not words:
@@ -181,6 +188,19 @@ def test_lines_match_brute_force(spark, edits):
     assert {r.doc_id: r.text for r in found.collect()} == dict(enumerate(expected))
 
 
+def test_blank_lines_stay_with_any_line_end(spark):
+    texts = ["first one\r\n\r\nsecond one\r\n\t\r\n\u00a0\r\nthird", "third\r\n\r\n\r\nfourth\n \n \nsecond one", "a\n\n\nb"]
+    found = {r.doc_id: r.text for r in remove_repeated_lines(documents(spark, texts)).collect()}
+    assert found == {0: texts[0], 1: "\r\n\r\nfourth\n \n ", 2: texts[2]}
+
+
+def test_lines_of_missing_and_repeated_ids(spark):
+    rows = [(2, "one\ntwo"), (None, "two\nthree"), (None, "three\nfour"), (5, "four\nfive"), (5, "five\nsix"), (7, "x" * 3_000_000 + "\none")]
+    found = sorted(r.text for r in remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    lines = [line for text in found for line in text.split("\n") if line]
+    assert len(found) == 6 and sorted(lines) == sorted(["one", "two", "three", "four", "five", "six", "x" * 3_000_000])
+
+
 def test_empty_tables_give_no_rows(spark):
     docs, none = documents(spark, ["x"]).where("false"), vectors(spark, made_vectors()).where("false")
     for empty in (remove_repeated_windows(docs), simhash_groups(docs), remove_repeated_lines(docs), near_vectors(none), top_k(none, F.col("vec_id") == 1)):
