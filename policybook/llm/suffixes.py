@@ -66,10 +66,10 @@ class Positions:
         values = (np.arange(1, 257, dtype=np.uint64) * np.uint64(INVERSE)) ** np.uint64(3)
         self.sums = np.zeros(size + 1, np.uint64)
         np.cumsum(values[self.data] * down[:size], out=self.sums[1:])
-        # A phrase begins where a hash of the next bytes is small, about six times in each string of ``length`` bytes.
+        # A phrase begins where a hash of the next bytes is small, about eight times in each string of ``length`` bytes.
         padded = np.concatenate([self.data, np.zeros(MARKER, np.uint8)])
         ahead = np.ndarray(size, "<u8", padded, strides=(1,)) * np.uint64(BASE)
-        starts = np.flatnonzero(ahead >> np.uint64(40) < np.uint64((1 << 24) * min(1.0, 6 / length)))
+        starts = np.flatnonzero(ahead >> np.uint64(40) < np.uint64((1 << 24) * min(1.0, 8 / length)))
         self.text = np.searchsorted(ends, starts, "right")
         inside = starts + MARKER <= ends[self.text]
         self.starts, self.text = starts[inside], self.text[inside]
@@ -128,6 +128,10 @@ def holds(values: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return values[np.minimum(np.searchsorted(values, keys), len(values) - 1)] == keys
 
 
+def short(ranks: np.ndarray) -> np.ndarray:
+    return (ranks >> np.uint64(32)).astype(np.uint32)
+
+
 def twice_at_most(keys: list[np.ndarray]) -> np.ndarray:
     """Sorted keys; one that repeats is held twice, which is enough to know."""
     keys = np.sort(np.concatenate([np.zeros(0, np.uint64), *keys]))
@@ -135,29 +139,34 @@ def twice_at_most(keys: list[np.ndarray]) -> np.ndarray:
 
 
 class Answers:
-    """What earlier rounds found out about the ranks of one block of texts."""
+    """What earlier rounds found out about the ranks of one block of texts.
+
+    Repeated runs are known by half of their rank, which halves what travels.  Should a unique run
+    look repeated by it, more strings are compared later, with the same result.
+    """
 
-    def __init__(self, answers: pa.Table):
-        self.repeated, self.first = ({step: self._gather(answers, step, name) for step in set(answers["step"].to_pylist())} for name in ("repeated", "first"))
+    def __init__(self, answers: pa.Table, steps: int, rounds: int):
+        self.rounds = rounds
+        self.repeated, self.first = (
+            [self._gather(answers.filter(pc.equal(answers["step"], step))[name], step) for step in range(steps)] for name in ("repeated", "first")
+        )
 
-    @staticmethod
-    def _gather(answers: pa.Table, step: int, name: str) -> np.ndarray:
-        rows = answers.filter(pc.equal(answers["step"], step))[name]
-        return np.sort(np.concatenate([np.zeros(0, np.uint64), *(np.frombuffer(x.as_buffer(), np.uint64) for x in rows)]))
+    def _gather(self, rows: pa.ChunkedArray, step: int) -> np.ndarray:
+        kind = np.uint32 if step < self.rounds else np.uint64
+        return np.sort(np.concatenate([np.zeros(0, kind), *(np.frombuffer(x.as_buffer(), kind) for x in rows)]))
 
-    def positions(self, texts: pa.Array, length: int, rounds: int) -> Positions:
-        """The positions of some texts after the first rounds of doubling."""
+    def positions(self, texts: pa.Array, length: int) -> Positions:
+        """The positions of some texts after all rounds of doubling so far."""
         found = Positions(texts, length)
-        for step in range(rounds):
+        for step, repeated in enumerate(self.repeated[: self.rounds]):
             at, end, ranks = found.runs(1 << step)
-            unique = ~holds(self.repeated.get(step, np.zeros(0, np.uint64)), ranks)
+            unique = ~holds(repeated, short(ranks))
             found.drop(at[unique], end[unique])
         return found
 
-    def whole(self, rounds: int, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def whole(self, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which stretches are repeated as a whole, and which of these this block must show to others."""
-        nothing = np.zeros(0, np.uint64)
-        return holds(self.repeated.get(rounds, nothing), ranks), holds(self.first.get(rounds, nothing), ranks)
+        return holds(self.repeated[self.rounds], ranks), holds(self.first[self.rounds], ranks)
 
 
 def _groups(texts: pa.Table):
@@ -169,10 +178,10 @@ def _ask(length: int, rounds: int, step: int, buckets: int):
     """Each block's ranks of one round: runs of phrases, then whole stretches, then single strings."""
 
     def ask(key: tuple, texts: pa.Table, answers: pa.Table) -> pa.Table:
-        known, block = Answers(answers), key[0].as_py()
+        known, block = Answers(answers, step, rounds), key[0].as_py()
         asked, shown = [], []
         for _, group in _groups(texts):
-            found = known.positions(group, length, min(step, rounds))
+            found = known.positions(group, length)
             if step < rounds:
                 asked.append(found.runs(1 << step)[2])
                 continue
@@ -180,7 +189,7 @@ def _ask(length: int, rounds: int, step: int, buckets: int):
             if step == rounds:
                 asked.append(ranks)
                 continue
-            whole, show = known.whole(rounds, ranks)
+            whole, show = known.whole(ranks)
             for which, keys in ((~whole, asked), (show, shown)):
                 at = each_start(first[which], last[which])
                 keys.append(found.hashes(at, at + length))
@@ -190,51 +199,49 @@ def _ask(length: int, rounds: int, step: int, buckets: int):
         used = np.flatnonzero(np.diff(cuts[0]) + np.diff(cuts[1]))
         parts = [[keys[cut[b] : cut[b + 1]].tobytes() for b in used] for keys, cut in zip((asked, shown), cuts)]
         # Earlier answers travel along, so that the next round needs no other table.
-        past = answers.num_rows
         return pa.table({
-            "bucket": pa.array([*used, *[block % buckets] * past], pa.int32()),
-            "block": pa.array([block] * (len(used) + past), pa.int32()),
-            "step": pa.array([step] * len(used) + answers["step"].to_pylist(), pa.int32()),
-            "asked": pa.array(parts[0] + answers["repeated"].to_pylist(), pa.binary()),
-            "shown": pa.array(parts[1] + answers["first"].to_pylist(), pa.binary()),
+            "bucket": pa.array([*used, *[block % buckets] * step], pa.int32()),
+            "block": pa.array([block] * (len(used) + step), pa.int32()),
+            "step": pa.array([step] * len(used) + list(range(step)), pa.int32()),
+            "asked": pa.array(parts[0] + [x.tobytes() for x in known.repeated], pa.binary()),
+            "shown": pa.array(parts[1] + [x.tobytes() for x in known.first], pa.binary()),
         })
 
     return ask
 
 
-def _compare(step: int):
+def _compare(step: int, rounds: int):
     def compare(table: pa.Table) -> pa.Table:
-        """Tell each block which of the ranks it asked for are repeated, and for which of them it comes first."""
-        table = table.sort_by([("step", "ascending"), ("block", "ascending")])
-        asked, shown = ([np.frombuffer(x.as_buffer(), np.uint64) for x in table[c]] for c in ("asked", "shown"))
-        new = np.flatnonzero(table["step"].to_numpy() == step)
-        every = np.sort(np.concatenate([np.zeros(0, np.uint64), *(x[i] for x in (asked, shown) for i in new)]))
-        repeated = every[1:][every[1:] == every[:-1]]
-        repeated = repeated[np.append(True, repeated[1:] != repeated[:-1])[: len(repeated)]]
-        taken = np.zeros(len(repeated), bool)
-        for i in new:
-            own = np.unique(asked[i][holds(repeated, asked[i])])
-            at = np.searchsorted(repeated, own)
-            asked[i], shown[i] = own, own[~taken[at]]
-            taken[at] = True
-        return pa.table({
-            "block": table["block"], "step": table["step"],
-            "repeated": pa.array([x.tobytes() for x in asked], pa.binary()), "first": pa.array([x.tobytes() for x in shown], pa.binary()),
-        })
+        """Tell each block which of the ranks it asked for are repeated, and for which stretches it comes first."""
+        new = table.filter(pc.equal(table["step"], step)).sort_by("block")
+        asked, shown = ([np.frombuffer(x.as_buffer(), np.uint64) for x in new[c]] for c in ("asked", "shown"))
+        every = np.sort(np.concatenate([np.zeros(0, np.uint64), *asked, *shown]))
+        repeated = np.unique(every[1:][every[1:] == every[:-1]])
+        taken, answers, first = np.zeros(len(repeated), bool), [], []
+        for ranks in asked:
+            own = np.unique(ranks[holds(repeated, ranks)])
+            answers.append((short(own) if step < rounds else own).tobytes())
+            if step == rounds:
+                at = np.searchsorted(repeated, own)
+                first.append(own[~taken[at]].tobytes())
+                taken[at] = True
+        names = ["block", "step", "repeated", "first"]
+        told = pa.table([new["block"], new["step"], pa.array(answers, pa.binary()), pa.array(first or [b""] * len(answers), pa.binary())], names)
+        past = table.filter(pc.less(table["step"], step)).select(["block", "step", "asked", "shown"]).rename_columns(names)
+        return pa.concat_tables([told, past])
 
     return compare
 
 
 def _cut(length: int, rounds: int):
     def cut(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        known, out = Answers(answers), []
-        single = known.repeated.get(rounds + 1, np.zeros(0, np.uint64))
+        known, out = Answers(answers, rounds + 2, rounds), []
         for row, group in _groups(texts):
-            found = known.positions(group, length, rounds)
+            found = known.positions(group, length)
             first, last, ranks = found.stretches()
-            whole, _ = known.whole(rounds, ranks)
+            whole, _ = known.whole(ranks)
             at = each_start(first[~whole], last[~whole])
-            at = at[holds(single, found.hashes(at, at + length))]
+            at = at[holds(known.repeated[rounds + 1], found.hashes(at, at + length))]
             size, bounds = len(found.data), found.bounds
             edges = np.bincount(np.concatenate([first[whole], at]), minlength=size + 1)
             edges -= np.bincount(np.concatenate([last[whole], at]) + length, minlength=size + 1)
@@ -281,13 +288,15 @@ def remove_repeated_strings(docs: DataFrame, length: int = 400, block_bytes: int
     ship_package(spark)
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(shuffle_partitions(spark), math.ceil(size / block_bytes))
-    #: Runs of phrases double until they are longer than half a string.
+    # Each block sends one bundle of ranks to each bucket, so there are fewer buckets than blocks.
+    buckets = math.ceil(blocks / 4)
+    #: Runs of phrases double until they are about half as long as a string.
     rounds = 3
     texts = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int").alias("block")).repartition(blocks, "block")
     answers = spark.createDataFrame([], ANSWER)
     for step in range(rounds + 2):
-        asked = texts.groupBy("block").cogroup(answers.repartition(blocks, "block").groupBy("block")).applyInArrow(_ask(length, rounds, step, blocks), MESSAGE)
-        answers = asked.repartition(blocks, "bucket").groupBy("bucket").applyInArrow(_compare(step), ANSWER)
+        asked = texts.groupBy("block").cogroup(answers.repartition(blocks, "block").groupBy("block")).applyInArrow(_ask(length, rounds, step, buckets), MESSAGE)
+        answers = asked.repartition(buckets, "bucket").groupBy("bucket").applyInArrow(_compare(step, rounds), ANSWER)
     return (
         texts.groupBy("block")
         .cogroup(answers.repartition(blocks, "block").groupBy("block"))
