@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from policybook.llm.shared import quoted, ship_package
+from policybook.llm.tokens import text_groups
 from policybook.llm.windows import split_words
 from policybook.session import materialize
 
@@ -110,7 +111,7 @@ class Lexicon:
 
 def _clause_totals(lexicon: Lexicon, keep: list[str]):
     def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (b.slice(i, 2000) for b in batches for i in range(0, b.num_rows, 2000)):
+        for batch in (b.slice(*group) for b in batches for group in text_groups(b.column("text"))):
             words, bounds = split_words(pa.chunked_array([batch.column("text")]))
             coded = words.dictionary_encode()
             found = [lexicon.look_up(w) for w in coded.dictionary.to_pylist()]
