@@ -8,6 +8,7 @@ of a text are gathered from its pieces.  The ids equal those of encoding whole t
 from __future__ import annotations
 
 import json
+import os
 import unicodedata
 from itertools import chain
 
@@ -32,6 +33,8 @@ _encoders: dict[str, "PieceEncoder"] = {}
 def encoder(path: str) -> "PieceEncoder":
     """This process's encoder for a tokenizer file; later tasks of the same worker reuse its pieces."""
     if path not in _encoders:
+        # A task has one core, and the tokenizer's own threads would each hold memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         _encoders[path] = PieceEncoder(path)
     return _encoders[path]
 
@@ -46,7 +49,7 @@ def text_groups(texts: pa.Array) -> list[tuple[int, int]]:
 class PieceEncoder:
     """Encodes texts by a tokenizer file of word pieces, either with word ends or with leading spaces."""
 
-    def __init__(self, path: str, max_pieces: int = 600_000):
+    def __init__(self, path: str, max_pieces: int = 450_000):
         self.tokenizer = Tokenizer.from_file(path)
         with open(path, encoding="utf-8") as f:
             suffix = json.load(f)["model"].get("end_of_word_suffix")
