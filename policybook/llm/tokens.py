@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
-from itertools import chain
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -49,7 +49,7 @@ def text_groups(texts: pa.Array) -> list[tuple[int, int]]:
 class PieceEncoder:
     """Encodes texts by a tokenizer file of word pieces, either with word ends or with leading spaces."""
 
-    def __init__(self, path: str, max_pieces: int = 450_000):
+    def __init__(self, path: str, max_pieces: int = 250_000):
         self.tokenizer = Tokenizer.from_file(path)
         with open(path, encoding="utf-8") as f:
             suffix = json.load(f)["model"].get("end_of_word_suffix")
@@ -60,13 +60,20 @@ class PieceEncoder:
         for word, i in vocabulary.items():
             self.edge[i] = word.startswith("Ġ") if self.keeps_spaces else word.endswith(suffix)
         self.max_pieces = max_pieces
-        self._forget()
-
-    def _forget(self) -> None:
         self.known: dict[str, int] = {}
         self.pool = np.zeros(0, np.uint32)
         self.first = np.zeros(0, np.int32)
         self.length = np.zeros(0, np.int32)
+        self.uses = np.zeros(0, np.int32)
+
+    def _forget_rare(self) -> None:
+        """Keep the half of the pieces that most groups of texts held."""
+        kept = np.zeros(len(self.uses), bool)
+        kept[np.argsort(-self.uses, kind="stable")[: self.max_pieces // 2]] = True
+        self.known = {w: i for i, w in enumerate(compress(self.known, kept.tolist()))}
+        old, self.length, self.uses = self.first[kept], self.length[kept], self.uses[kept] // 2
+        self.first = np.cumsum(self.length, dtype=np.int32) - self.length
+        self.pool = self.pool[np.repeat(old - self.first, self.length) + np.arange(self.length.sum(), dtype=np.int32)]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, and where each text's ids begin; the last entry is the total.  Null is empty."""
@@ -105,12 +112,13 @@ class PieceEncoder:
         coded = pieces.flatten().dictionary_encode()
         words = coded.dictionary.to_pylist()
         if len(self.known) > self.max_pieces:
-            self._forget()
+            self._forget_rare()
         known = self.known
         at = np.fromiter((known.get(w, -1) for w in words), np.int64, len(words))
         missing = np.flatnonzero(at < 0)
         if len(missing):
             at[missing] = self._learn([words[i] for i in missing])
+        self.uses[at] += 1
         at = at[coded.indices.to_numpy(zero_copy_only=False)]
         length = self.length[at]
         ends = np.concatenate([[0], np.cumsum(length, dtype=np.int64)])
@@ -139,14 +147,18 @@ class PieceEncoder:
                 order.append(group)
                 found.append(ids)
         rest = np.flatnonzero(~plain)
-        alone = [e.ids for e in self.tokenizer.encode_batch_fast([words[i] for i in rest], add_special_tokens=False)]
+        alone = []
+        for i in range(0, len(rest), 1000):  # an encoding takes far more memory than its ids
+            batch = self.tokenizer.encode_batch_fast([words[j] for j in rest[i : i + 1000]], add_special_tokens=False)
+            alone.extend(np.array(e.ids, np.uint32) for e in batch)
         length[rest] = [len(x) for x in alone]
         order = np.concatenate([*order, rest]).astype(np.int64)
         first = np.empty(len(words), np.int32)
         first[order] = len(self.pool) + np.cumsum(length[order]) - length[order]
         n = len(self.length)
-        self.pool = np.concatenate([self.pool, *found, np.fromiter(chain.from_iterable(alone), np.uint32)])
+        self.pool = np.concatenate([self.pool, *found, *alone])
         self.first, self.length = np.concatenate([self.first, first]), np.concatenate([self.length, length])
+        self.uses = np.concatenate([self.uses, np.zeros(len(words), np.int32)])
         self.known.update(zip(words, range(n, n + len(words))))
         return np.arange(n, n + len(words))
 

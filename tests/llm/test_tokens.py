@@ -43,6 +43,14 @@ def test_pieces_give_the_ids_of_whole_texts(tokenizer):
         assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == whole(tokenizer, TEXTS)
 
 
+def test_forgetting_rare_pieces_changes_no_ids(tokenizer):
+    pieces = PieceEncoder(tokenizer, max_pieces=30)
+    texts = TEXTS * 3
+    for i in range(0, len(texts), 4):
+        ids, bounds = pieces.encode(pa.array(texts[i : i + 4], pa.string()))
+        assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == whole(tokenizer, texts[i : i + 4])
+
+
 def test_random_texts_of_many_scripts(tokenizer):
     rng = np.random.default_rng(5)
     letters = "İIıiĞşÇé ǅß" + "".join(map(chr, [*range(0x905, 0x97F), *range(0x985, 0x9E4), *range(0x5D0, 0x5EB), *range(0xFB1D, 0xFB40)]))
