@@ -1,12 +1,16 @@
 """Saving and scanning book versions, NULL parameters, and results that do not change with size."""
 
 import datetime as dt
+from collections import Counter
+
+import pytest
 
 from policybook.book import book_from_frames, read_book, table_path, write_book
 from policybook.operators.approx import approx_top_selling_policies
 from policybook.operators.mutations import assign_ids
 from policybook.operators.reports import client_repeat_purchase_gaps
 from policybook.operators import regions
+from policybook.operators.version_audit import audit_changes, changed_keys
 from policybook.operators.versions import compare_versions
 from policybook.operators.ids import next_free_ids
 from policybook.plans import changes, jobs, storage
@@ -133,3 +137,54 @@ def test_versions_differ_by_key(spark):
     new = people([(2, "B", "X", None), (3, "c", "X", 4), (4, "D", "X", 5)])
     found = {(r.row_key, r.change): r.changed_columns for r in compare_versions(old, new).collect()}
     assert found == {(1, "REMOVED"): None, (3, "CHANGED"): ["c_name", "c_zip"], (4, "ADDED"): None}
+
+
+def violations(book):
+    """Every violation of a version, found by plain loops."""
+    rows = {t: book.df(t).collect() for t in SCHEMAS if t in book.tables}
+    ids = {t: {r[0] for r in held} for t, held in rows.items()}
+    parents = {"agent_id": ids["agents"], "client_id": ids["policyholders"], "policy_id": ids["policy_catalog"]}
+    found = set()
+    for t, held in rows.items():
+        keys = [r[0] for r in held]
+        found |= {(t, k, held[0].__fields__[0], "PRIMARY_KEY") for k, n in Counter(keys).items() if k is not None and n > 1}
+        for r in held:
+            for c, v in r.asDict().items():
+                if t == "policies_sold" and c in parents:
+                    if v is not None and v not in parents[c]:
+                        found.add((t, r[0], c, "FOREIGN_KEY"))
+                elif v is None:
+                    found.add((t, r[0], c, "NOT_NULL"))
+                elif isinstance(v, str) and len(v.rstrip(" ")) > 50 or c == "amount" and abs(v) > 9999.99:
+                    found.add((t, r[0], c, "DOMAIN"))
+    return found
+
+
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_brought_and_cured_violations_are_those_of_two_full_audits(spark, folder, request):
+    first = read_book(spark, request.getfixturevalue(folder))
+    old = write_book(first.remove("policyholders", first.clients.where("c_id % 7 = 0")), fresh_dir(spark, "old"))
+    long_name = old.agents.where("a_id % 5 = 0").selectExpr("a_id", "repeat('x', 51) a_name", "a_city", "int(null) a_zip")
+    new = old.append("policies_sold", first.sales.where("purchase_id % 9 = 0").selectExpr("* except (amount)", "10000 amount"))
+    new = new.append("policyholders", first.clients.where("c_id % 14 = 0")).append("agents", long_name)
+    new = new.remove("policy_catalog", first.policy.where("policy_id % 6 = 1")).remove("policies_sold", first.sales.where("purchase_id % 4 = 0"))
+    stored = write_book(new, fresh_dir(spark, "new"))
+    before, after = violations(old), violations(stored)
+    want = {(*v, "NEW") for v in after - before} | {(*v, "CURED") for v in before - after}
+    found = [tuple(r) for r in audit_changes(old, stored).collect()]
+    assert len(found) == len(set(found)) and set(found) == want and {v[4] for v in want} == {"NEW", "CURED"}
+    back = {(*r[:4], {"NEW": "CURED", "CURED": "NEW"}[r[4]]) for r in audit_changes(stored, old).collect()}
+    assert back == want
+    rewritten = stored
+    for t in stored.tables:
+        rewritten = rewritten.rewrite(t, stored.df(t))
+    assert {tuple(r) for r in audit_changes(old, rewritten).collect()} == want
+
+
+def test_versions_that_share_files_are_compared_by_changed_keys_alone(spark, small):
+    old = read_book(spark, small)
+    gone = old.sales.agg({"purchase_id": "max"}).first()[0]
+    new = write_book(old.remove("policies_sold", old.sales.where(f"purchase_id = {gone}")), fresh_dir(spark, "less"))
+    assert [r.row_key for r in changed_keys(old, new, "policies_sold").collect()] == [gone]
+    assert changed_keys(old, new, "agents").count() == 0
+    assert audit_changes(old, old).count() == 0
