@@ -7,6 +7,7 @@ of a text are gathered from its pieces.  The ids equal those of encoding whole t
 
 from __future__ import annotations
 
+import ctypes
 import json
 import os
 import unicodedata
@@ -46,10 +47,18 @@ def text_groups(texts: pa.Array) -> list[tuple[int, int]]:
     return [(a, b - a) for a, b in zip(edges, edges[1:]) if b > a]
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system, which a worker process would otherwise hold while it waits for tasks."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
+    if trim:
+        trim(0)
+
+
 class PieceEncoder:
     """Encodes texts by a tokenizer file of word pieces, either with word ends or with leading spaces."""
 
-    def __init__(self, path: str, max_pieces: int = 250_000):
+    def __init__(self, path: str, max_pieces: int = 120_000):
         self.tokenizer = Tokenizer.from_file(path)
         with open(path, encoding="utf-8") as f:
             suffix = json.load(f)["model"].get("end_of_word_suffix")
@@ -78,7 +87,7 @@ class PieceEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, and where each text's ids begin; the last entry is the total.  Null is empty."""
         parts = [self._encode_some(texts.slice(*group)) for group in text_groups(texts)]
-        pa.default_memory_pool().release_unused()
+        release_memory()
         starts = np.cumsum([0, *(bounds[-1] for _, bounds in parts)])
         bounds = [own[:-1] + start for (_, own), start in zip(parts, starts)]
         return np.concatenate([np.zeros(0, np.uint32), *(ids for ids, _ in parts)]), np.concatenate([*bounds, starts[-1:]])

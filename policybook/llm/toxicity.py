@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from policybook.llm.shared import quoted, ship_package
-from policybook.llm.tokens import text_groups
+from policybook.llm.tokens import release_memory, text_groups
 from policybook.llm.windows import split_words
 from policybook.session import materialize
 
@@ -134,7 +134,7 @@ def _clause_totals(lexicon: Lexicon, keep: list[str]):
                         weights.append(0.0)
                 total[i] = score_events(kinds, weights)
             del words, coded
-            pa.default_memory_pool().release_unused()
+            release_memory()
             yield pa.record_batch([*(batch.column(c) for c in keep), pa.array(total)], names=[*keep, "score"])
 
     return totals
