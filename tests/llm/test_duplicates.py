@@ -7,7 +7,9 @@ import pytest
 import xxhash
 
 from policybook.llm.components import connected_components
+from policybook.llm import shared
 from policybook.llm.lines import remove_repeated_lines
+from policybook.llm.shared import join_small, split_by_keys
 from policybook.llm.simhash import simhash_groups
 from policybook.llm.topk import top_k
 from policybook.llm.vectors import near_vectors
@@ -205,3 +207,20 @@ def test_empty_tables_give_no_rows(spark):
     docs, none = documents(spark, ["x"]).where("false"), vectors(spark, made_vectors()).where("false")
     for empty in (remove_repeated_windows(docs), simhash_groups(docs), remove_repeated_lines(docs), near_vectors(none), top_k(none, F.col("vec_id") == 1)):
         assert empty.count() == 0
+
+
+def test_rows_without_partner_are_set_apart_before_a_join(spark):
+    left = spark.range(-20_000, 20_000).selectExpr("id AS key", "string(id) AS word").unionByName(spark.createDataFrame([(None, "none")], "key long, word string"))
+    right = spark.range(-3, 40_000, 997).selectExpr("id AS key", "id * 2 AS twice")
+    likely, alone = split_by_keys(left, right, ["key"])
+    assert likely.join(right, "key").count() == left.join(right, "key").count() == 21
+    assert likely.count() < 60 and likely.count() + alone.count() == left.count()
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_large_tables_join_like_small_ones(spark, monkeypatch, how):
+    left = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "d"), (5, "e")], "key long, word string")
+    right = spark.createDataFrame([(1, [7]), (5, [8]), (6, [9]), (None, [10])], "key long, drop array<int>")
+    small = sorted(map(str, join_small(left, right, "key", how).collect()))
+    monkeypatch.setattr(shared, "SMALL_ROWS", 0)
+    assert sorted(map(str, join_small(left, right, "key", how).collect())) == small
