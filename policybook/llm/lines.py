@@ -84,10 +84,10 @@ def remove_repeated_lines(docs: DataFrame, edits: int = 2, least_length: int = 2
 
     drops = join_small(lines.select("hash", "place"), gone, "hash", "inner").where("first is null or place <> first")
     drops = materialize(drops.groupBy("place.doc").agg(F.collect_set("place.pos").alias("drop")), "drops")
-    parts = F.split("text", "\n")
+    parts = F.split("row.text", "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), "drop")
     left = F.array_join(F.transform(kept, lambda i: F.get(parts, i)), "\n")
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
-    joined = join_small(docs.select(row.alias("row"), "text", F.xxhash64(ordered).alias("row_key")), drops.select(F.xxhash64("doc").alias("row_key"), "drop"), "row_key", "left")
-    text = F.when(F.col("drop").isNull(), F.col("text")).otherwise(left)
+    joined = join_small(docs.select(row.alias("row"), F.xxhash64(ordered).alias("row_key")), drops.select(F.xxhash64("doc").alias("row_key"), "drop"), "row_key", "left")
+    text = F.when(F.col("drop").isNull(), F.col("row.text")).otherwise(left)
     return joined.select(*[text.alias(c) if c == "text" else F.col(f"row.`{c}`").alias(c) for c in docs.columns])
