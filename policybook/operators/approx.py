@@ -24,10 +24,19 @@ from policybook.operators.common import distinct_sales
 QUANTILES = (0.25, 0.5, 0.75, 0.99)
 
 
-def approx_distinct_clients_per_agent(book: Book, rsd: float = 0.01) -> DataFrame:
-    """Per non-NULL agent_id: an estimate of its distinct non-NULL clients."""
+def approx_distinct_clients_per_agent(book: Book, rsd: float = 0.01, busy_sales: int = 1_000_000) -> DataFrame:
+    """Per non-NULL agent_id: an estimate of its distinct non-NULL clients.
+
+    One agent's summary takes about 13 KB, so sales are brought together by agent before
+    they are summed up: a task then holds the summaries of its own agents, not of all.
+    The sales of an agent with more than ``busy_sales`` are spread over several tasks by client.
+    """
+    sales = book.sales.where(F.col("agent_id").isNotNull()).select("agent_id", "client_id")
+    busy = sales.groupBy("agent_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > busy_sales)
+    part = F.when(F.col("n").isNotNull(), F.pmod(F.xxhash64("client_id"), F.lit(64))).otherwise(0)
+    spread = sales.join(F.broadcast(busy), "agent_id", "left").select("agent_id", "client_id", part.alias("part"))
     return (
-        book.sales.where(F.col("agent_id").isNotNull())
+        spread.repartition("agent_id", "part")
         .groupBy("agent_id")
         .agg(F.approx_count_distinct("client_id", rsd).alias("approx_clients"))
     )

@@ -31,6 +31,18 @@ def test_distinct_clients_within_error(spark, request, where):
     assert sum(e <= 0.05 for e in errors) >= 0.99 * len(errors)
 
 
+def test_distinct_clients_of_a_busy_agent(spark):
+    # Made-up sales: agent 1 sells twice to each of 1500 clients, 50 others to one or two clients each.
+    pairs = [(1, i % 1500) for i in range(3000)] + [(2 + i % 50, i % 75) for i in range(150)] + [(2, None), (None, 5)]
+    sales = spark.createDataFrame([(i, *pair) for i, pair in enumerate(pairs)], "purchase_id long, agent_id long, client_id long")
+    sales = sales.selectExpr("*", "1L AS policy_id", "date'2024-01-01' AS date_purchased", "CAST(1 AS decimal(12,2)) AS amount")
+    book = book_from_frames(spark, {"policies_sold": sales})
+    spread = approx.approx_distinct_clients_per_agent(book, busy_sales=1000)
+    got = dict(map(tuple, spread.collect()))
+    assert got == dict(map(tuple, approx.approx_distinct_clients_per_agent(book).collect()))
+    assert len(got) == 51 and abs(got[1] - 1500) <= 75
+
+
 @pytest.mark.parametrize("where", ["small", "odd"])
 def test_quantiles_within_rank_error(spark, request, where):
     folder = request.getfixturevalue(where)
