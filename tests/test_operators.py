@@ -102,6 +102,14 @@ CASES = [
 ]
 
 
+def test_eligible_agents_share_the_work_of_one_file(spark):
+    book = _book(spark)
+    clients = _people(spark, [(i, "DEE", "Tempe ", 85281) for i in range(200)]).toDF("c_id", "c_name", "c_city", "c_zip")
+    pairs = lookups.eligible_agents(book, clients.coalesce(1)).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((r.c_id, r.agents_id) for r in pairs) == [(i, a) for i in range(200) for a in (1, 3)]
+    assert len({r.task for r in pairs}) >= spark.sparkContext.defaultParallelism
+
+
 @pytest.mark.parametrize("text,dtype,want", CASES)
 def test_coerce_types_text_or_gives_null(spark, text, dtype, want):
     got = spark.createDataFrame([(text,)], "t string").select(coerce("t", dtype).alias("v")).first().v
