@@ -27,40 +27,56 @@ def choose_cuts(at: np.ndarray, penalty: np.ndarray, length: int) -> np.ndarray:
 
     A sequence costs ``length`` less its tokens, and a cut its penalty.  So the cost up to a
     cut, plus its position, is that of the best earlier cut in reach, plus ``length`` and
-    the penalty.
+    the penalty.  One earlier cut stays the best until it is out of reach.  All cuts up to there
+    are settled together, and of these only the last of each penalty can be a best one later.
     """
-    places, extra = at.tolist(), (penalty + length).tolist()
-    came, costs, queue, head = [0] * len(places), [0], [0], 0
-    for j in range(1, len(places)):
-        reach = places[j] - length
-        while places[queue[head]] < reach:
+    out_of_reach = np.searchsorted(at, at + length, "right").tolist()
+    cheaper = np.full(len(at), -1)  # the last earlier cut with a smaller penalty
+    for value in set(penalty.tolist()):
+        before = np.maximum.accumulate(np.where(penalty < value, np.arange(len(at)), -1))
+        cheaper[penalty == value] = before[penalty == value]
+    cheaper, extra = cheaper.tolist(), (penalty + length).tolist()
+    costs, queue, head, j = [0], [0], 0, 1
+    best, ends = [], [1]
+    while j < len(at):
+        while out_of_reach[queue[head]] <= j:
             head += 1
-        came[j] = queue[head]
-        cost = costs[head] + extra[j]
-        while len(costs) > head and costs[-1] >= cost:
+        end = out_of_reach[queue[head]]
+        best.append(queue[head])
+        ends.append(end)
+        useful = [end - 1]
+        while cheaper[useful[-1]] >= j:
+            useful.append(cheaper[useful[-1]])
+        base = costs[head]
+        least = base + extra[useful[-1]]
+        while costs[-1] >= least:
             costs.pop()
             queue.pop()
-        costs.append(cost)
-        queue.append(j)
-    cuts, j = [], len(places) - 1
+        for i in reversed(useful):
+            costs.append(base + extra[i])
+            queue.append(i)
+        j = end
+    came = np.repeat(np.array(best, np.int64), np.diff(ends))
+    cuts, j = [], len(at) - 1
     while j:
-        cuts.append(places[j])
-        j = came[j]
+        cuts.append(at[j])
+        j = came[j - 1]
     return np.array([0, *reversed(cuts)], np.int64)
 
 
 def candidate_cuts(doc_ends: np.ndarray, sentence_ends: np.ndarray, length: int, step: int = 64) -> tuple[np.ndarray, np.ndarray]:
     """Where cuts may lie, with their penalties: document ends, sentence ends, and every ``step`` tokens of a long sentence."""
-    at = np.union1d(np.append(doc_ends, 0), sentence_ends)
+    penalty = np.full(doc_ends[-1] + 1, -1)
+    penalty[0] = penalty[sentence_ends] = SENTENCE_CUT
+    penalty[doc_ends] = 0
+    at = np.flatnonzero(penalty >= 0)
     gaps = np.diff(at)
     long = np.flatnonzero(gaps > step)
     extra = (gaps[long] - 1) // step
     inner = np.repeat(at[long], extra) + step * (1 + np.arange(extra.sum()) - np.repeat(np.cumsum(extra) - extra, extra))
-    everywhere = np.union1d(at, inner)
-    penalty = np.full(len(everywhere), INNER_CUT)
-    penalty[np.searchsorted(everywhere, at)] = SENTENCE_CUT
-    penalty[np.searchsorted(everywhere, doc_ends)] = 0
-    return everywhere, penalty
+    penalty[inner] = INNER_CUT
+    everywhere = np.flatnonzero(penalty >= 0)
+    return everywhere, penalty[everywhere]
 
 
 def sentence_end_ids(pieces: PieceEncoder) -> np.ndarray:
@@ -95,7 +111,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, length: int = 1
             ids = np.insert(ids, bounds[1:], end_id)
             bounds = bounds + np.arange(len(bounds))
             cuts = choose_cuts(*candidate_cuts(bounds[1:], sentence_ends, length), length)
-            edges = np.union1d(bounds, cuts)
+            is_edge = np.zeros(len(ids) + 1, bool)
+            is_edge[bounds] = is_edge[cuts] = True
+            edges = np.flatnonzero(is_edge)
             begin, size = edges[:-1], np.diff(edges)
             doc = np.searchsorted(bounds, begin, "right") - 1
             window = np.searchsorted(cuts, begin, "right") - 1

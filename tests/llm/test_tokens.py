@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from policybook.llm import tokens
 from policybook.llm.packing import choose_cuts, pack_documents
 from policybook.llm.tokens import PieceEncoder
 from policybook.llm.wavelet import open_shard, pack_shard, read_token_shards, write_token_shards
@@ -51,6 +52,23 @@ def test_forgetting_rare_pieces_changes_no_ids(tokenizer):
         assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == whole(tokenizer, texts[i : i + 4])
 
 
+def test_pieces_with_equal_hashes_are_told_apart(tokenizer, monkeypatch):
+    monkeypatch.setattr(tokens, "word_hashes", lambda words: np.zeros(len(words), np.uint64))
+    pieces = PieceEncoder(tokenizer)
+    for _ in range(2):
+        ids, bounds = pieces.encode(pa.array(TEXTS))
+        assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == whole(tokenizer, TEXTS)
+
+
+def test_many_pieces_are_encoded_only_once(tokenizer, monkeypatch):
+    letters = "abcdefghijklmnopqrst"
+    texts = pa.array([" ".join(f"{a}{b}{c}{d}" for c in letters for d in letters) for a in letters for b in letters])
+    pieces = PieceEncoder(tokenizer)
+    ids, _ = pieces.encode(texts)
+    monkeypatch.setattr(pieces, "_learn", None)
+    assert (pieces.encode(texts)[0] == ids).all()
+
+
 def test_random_texts_of_many_scripts(tokenizer):
     rng = np.random.default_rng(5)
     letters = "İIıiĞşÇé ǅß" + "".join(map(chr, [*range(0x905, 0x97F), *range(0x985, 0x9E4), *range(0x5D0, 0x5EB), *range(0xFB1D, 0xFB40)]))
