@@ -16,13 +16,15 @@ client does not hold yet.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import add
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, QuantileDiscretizer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.ml.recommendation import ALS, ALSModel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from policybook.book import Book
@@ -34,7 +36,6 @@ from policybook.session import materialize
 # Columns the cancellation model sees, all derived from the sale, product, agent and client.
 RISK_FEATURES = ("type", "year", "amount_bucket", "rate", "same_city", "refund")
 HOLD_OUT_MODULUS = 5
-# The largest id ALS accepts.
 
 
 @dataclass(frozen=True)
@@ -114,50 +115,59 @@ def cancellation_risk_scores(data: DataFrame, model: RiskModel) -> DataFrame:
 def policy_type_propensity(book: Book, top: int = 3, rank: int = 4, seed: int = 0) -> DataFrame:
     """Per client with purchases: up to ``top`` lines of cover they hold no policy of, best first.
 
-    ALS needs int ids.  Client ids are used as they are when they all fit an int,
-    and numbered consecutively otherwise.  Lines of cover are numbered from the
-    sorted list of those bought, which is as short as the catalog's list of lines.
+    ALS needs int ids, so clients are numbered consecutively.  Lines of cover are numbered
+    from the sorted list of those bought, which is as short as the catalog's list of lines.
+    A client stays one row throughout, with at most that many lines in it.
     """
     types = book.policy.select("policy_id", normalize_text("type").alias("type"))
-    held = materialize(
+    # Counting per line first keeps a client with very many purchases out of a single list.
+    bought = (
         distinct_sales(book)
         .where(F.col("client_id").isNotNull())
         .join(types, "policy_id", "inner")
         .groupBy("client_id", "type")
-        .agg(F.count(F.lit(1)).cast("float").alias("bought")),
-        "propensity-held",
+        .agg(F.count(F.lit(1)).cast("float").alias("bought"))
     )
-    stats = held.agg(
-        F.array_sort(F.collect_set("type")).alias("types")
-    ).first()
-    if stats["types"] is None or not stats["types"]:
+    held = materialize(bought.groupBy("client_id").agg(F.collect_list(F.struct("type", "bought")).alias("held")), "propensity-held")
+    names = held.select(F.explode("held.type").alias("type")).agg(F.array_sort(F.collect_set("type"))).first()[0]
+    if not names:
         return book.spark.createDataFrame([], "c_id bigint, rank int, type string, score double")
-    lines = F.lit(list(stats["types"]))
-    n_lines = len(stats["types"])
-    client_ids = assign_consecutive(held.select("client_id").distinct(), ["client_id"], 0, "user")
-    users = held.join(client_ids, "client_id")
-    # ALS reads its ratings once per pass; write them once rather than re-joining.
-    ratings = materialize(
-        users.select(
-            F.col("user").cast("int").alias("user"), (F.array_position(lines, F.col("type")) - 1).cast("int").alias("item"), "bought"
-        ),
-        "propensity-ratings",
+    lines = F.lit(names)
+    clients = assign_consecutive(held, ["client_id"], 0, "user").withColumn("user", F.col("user").cast("int"))
+    ratings = clients.select("user", F.inline("held")).select(
+        "user", (F.array_position(lines, F.col("type")) - 1).cast("int").alias("item"), "bought"
     )
     als = ALS(
         userCol="user", itemCol="item", ratingCol="bought", implicitPrefs=True, rank=rank, seed=seed,
         coldStartStrategy="drop", nonnegative=True,
     )
-    model = als.fit(ratings)
-    recs = model.recommendForAllUsers(n_lines).select("user", F.explode("recommendations").alias("r"))
-    recs = recs.select("user", F.col("r.item").alias("item"), F.col("r.rating").cast("double").alias("score"))
-    owned = ratings.select("user", "item")
-    fresh = recs.join(owned, ["user", "item"], "left_anti")
-    # A user's candidates are at most the number of lines of cover.
-    ranked = fresh.groupBy("user").agg(F.slice(F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("neg"), "item", "score"))), 1, top).alias("best"))
-    out = ranked.select("user", F.posexplode("best").alias("pos", "b")).select(
-        "user", (F.col("pos") + 1).alias("rank"), F.col("b.item").alias("item"), F.col("b.score").alias("score")
+    return best_new_lines(clients, als.fit(ratings), lines, top)
+
+
+def best_new_lines(clients: DataFrame, model: ALSModel, lines: Column, top: int) -> DataFrame:
+    """Each client's ``top`` lines of cover by predicted preference, among those not in ``held``.
+
+    Every line is scored within the client's row.  ``recommendForAllUsers`` would shuffle
+    a row per client and line instead, and again to drop the lines already held.
+    """
+    learned = model.itemFactors.agg(
+        F.collect_list(F.struct(F.element_at(lines, F.col("id") + 1).alias("type"), "features")).alias("learned")
     )
-    out = out.join(client_ids, "user")
-    return out.select(
-        F.col("client_id").alias("c_id"), "rank", F.element_at(lines, F.col("item") + 1).alias("type"), "score"
+
+    def preference(line: Column) -> Column:
+        return reduce(add, [F.col("features")[k] * line["features"][k] for k in range(model.rank)])
+
+    new = F.filter("learned", lambda line: ~F.array_contains("held.type", line["type"]))
+    # Ascending, so the preference is negated; ties go to the first line by name.
+    ranked = F.sort_array(F.transform(new, lambda line: F.struct((-preference(line)).alias("neg"), line["type"].alias("type"))))
+    return (
+        clients.join(model.userFactors.withColumnRenamed("id", "user"), "user")
+        .crossJoin(F.broadcast(learned))
+        .select("client_id", F.posexplode(F.slice(ranked, 1, top)).alias("pos", "best"))
+        .select(
+            F.col("client_id").alias("c_id"),
+            (F.col("pos") + 1).alias("rank"),
+            F.col("best.type").alias("type"),
+            (-F.col("best.neg")).cast("double").alias("score"),
+        )
     )

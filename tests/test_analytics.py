@@ -8,6 +8,7 @@ from collections import Counter
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
 from policybook.book import book_from_frames, read_book
@@ -189,3 +190,29 @@ def test_propensity_maps_large_client_ids_back(spark):
         assert r.type in names.values()
         assert r.type not in {names[p] for p in held[r.c_id]}
     assert all(n == 2 for n in Counter(r.c_id for r in recs).values())
+
+
+def test_propensity_spreads_clients_over_rows_only_at_the_end(spark, small):
+    plan = analytics.policy_type_propensity(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Generate posexplode") == plan.count("Generate ") == 1
+    assert "LeftAnti" not in plan
+
+
+def test_best_new_lines_agree_with_the_model(spark):
+    # Made-up purchases: client c holds line i when the bits of c say so; client 15 holds them all.
+    names = ["AUTO", "BOAT", "HOME", "LIFE"]
+    held = {c: {i: float(1 + (c + i) % 3) for i in range(4) if c >> i & 1} for c in range(1, 16)}
+    ratings = spark.createDataFrame([(c, i, n) for c, h in held.items() for i, n in h.items()], "user int, item int, bought float")
+    model = ALS(userCol="user", itemCol="item", ratingCol="bought", implicitPrefs=True, rank=4, seed=0, nonnegative=True).fit(ratings)
+    clients = spark.createDataFrame(
+        [(2**40 + c, c, [(names[i], n) for i, n in h.items()]) for c, h in held.items()],
+        "client_id long, user int, held array<struct<type: string, bought: float>>",
+    )
+    got = {(r.c_id - 2**40, r.rank): (r.type, r.score) for r in scoring.best_new_lines(clients, model, F.lit(names), 2).collect()}
+    want = {}
+    for user, lines in model.recommendForAllUsers(4).collect():
+        new = sorted((-line.rating, names[line.item]) for line in lines if line.item not in held[user])
+        want |= {(user, k + 1): (name, -score) for k, (score, name) in enumerate(new[:2])}
+    assert set(got) == set(want) and 15 not in {c for c, _ in got}
+    for key, (name, score) in want.items():
+        assert got[key][0] == name and got[key][1] == pytest.approx(score, abs=1e-6)
